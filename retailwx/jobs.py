@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailwx.operators import feeds, ingest, products, reports, stores, weather
+from retailwx.operators import feeds, ingest, products, quality, reports, stats, stores, weather
 from retailwx.operators import regions as regions_ops
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.sources.extracts import Extracts
@@ -49,7 +49,7 @@ def transactions_load(spark: SparkSession, root: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Merged sales rows whose store or product was not loaded."""
     c = _chain(spark, root)
-    return ingest.orphan_transactions(c.x.till_lines, c.stores, c.products)
+    return ingest.orphan_transactions(c.x.till_lines, c.stores, c.products, c.small_dims)
 
 
 # weather
@@ -73,7 +73,7 @@ def weather_daily_replay(spark: SparkSession, root: str) -> DataFrame:
 def weather_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Each day's city weather attached to every store in that city."""
     c = _chain(spark, root)
-    return weather.weather_by_store(c.weather, c.stores)
+    return weather.weather_by_store(c.weather, c.stores, c.small_dims)
 
 
 # fact and reports
@@ -266,3 +266,76 @@ def forecast_digest(spark: SparkSession, root: str) -> DataFrame:
     """Readable forecast text per point."""
     c = _chain(spark, root)
     return feeds.forecast_digest(c.resolved_points, c.x.forecast_responses)
+
+
+# data quality
+def unmatched_sales_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, fact sales that found no weather, and why."""
+    c = _chain(spark, root)
+    return quality.unmatched_sales_diagnosis(c.fact, c.weather, c.small_dims)
+
+
+def store_city_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose city matches no weather location exactly."""
+    c = _chain(spark, root)
+    return quality.store_city_match_audit(c.stores, c.x.city_locations, c.small_locations)
+
+
+def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """City-days of the default span without usable weather."""
+    c = _chain(spark, root)
+    return quality.weather_coverage_gaps(c.x.weather_responses, c.x.city_locations, c.weather)
+
+
+def weather_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, how the stored weather calls fared."""
+    c = _chain(spark, root)
+    return quality.weather_fetch_quality(c.x.weather_responses, c.x.city_locations,
+                                         c.small_locations)
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, quantity and sales at each stage from till lines to the fact."""
+    c = _chain(spark, root)
+    return quality.load_reconciliation(
+        c.x.till_lines, c.transactions_parts, ingest.invoice_line_merge(c.x.till_lines), c.fact
+    )
+
+
+def sensitivity_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose sensitivity labels miss the exact spelling."""
+    return quality.sensitivity_label_audit(_chain(spark, root).products)
+
+
+def product_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Product names shared by several products."""
+    return quality.product_name_collisions(_chain(spark, root).products)
+
+
+def ingestion_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per sale date, how many till lines arrived late and how late."""
+    return quality.ingestion_lag_profile(Extracts(spark, root).till_lines)
+
+
+# statistics
+def approx_distinct_customers_region_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers by store region and rain flag."""
+    c = _chain(spark, root)
+    by_store = weather.weather_by_store(c.weather, c.stores, c.small_dims)
+    return stats.approx_distinct_customers_region_rain(c.transactions, c.stores, by_store,
+                                                       c.small_dims)
+
+
+def approx_store_day_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of store-day sales by store size and rain flag."""
+    return stats.approx_store_day_sales_quantiles(_chain(spark, root).store_daily)
+
+
+def approx_temperature_quantiles_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles of sale-day maximum temperature per region."""
+    return stats.approx_temperature_quantiles_by_region(_chain(spark, root).fact)
+
+
+def sales_weather_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, least squares of daily sales on rain and temperature."""
+    return stats.sales_weather_regression(_chain(spark, root).region_daily)

@@ -23,7 +23,11 @@ def daily_store_product_sales(transactions: DataFrame) -> DataFrame:
 
 
 def sales_weather_fact(
-    transactions: DataFrame, stores: DataFrame, products: DataFrame, weather: DataFrame
+    transactions: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    weather: DataFrame,
+    small_dims: bool | None = None,
 ) -> DataFrame:
     """One row per date, store and product sold, with the store city's weather.
 
@@ -32,17 +36,21 @@ def sales_weather_fact(
     same date.  Sales without weather keep null metrics and a null rain flag.
     Stores and the weather table are dimension-sized and are broadcast when the
     size check allows; products are broadcast under the same check.
+    ``small_dims`` is the caller's size verdict for all three (see
+    ``broadcast_if_small``); when None each side is counted.
     """
     daily = daily_store_product_sales(transactions)
     store_dim = broadcast_if_small(stores.select(
         "store_id", "location", "region", F.col("size").alias("store_size")
-    ))
-    product_dim = broadcast_if_small(products.select("product_id", "product_name", "category"))
+    ), small_dims)
+    product_dim = broadcast_if_small(
+        products.select("product_id", "product_name", "category"), small_dims
+    )
     wx = broadcast_if_small(weather.select(
         F.col("date").alias("_wx_date"), F.col("city").alias("_wx_city"),
         "temperature_max", "temperature_min", "rain_sum", "precipitation_hours",
         F.lit(True).alias("_wx_found"),
-    ))
+    ), small_dims)
     joined = (
         daily.join(store_dim, "store_id", "inner")
         .join(product_dim, "product_id", "inner")

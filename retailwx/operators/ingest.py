@@ -68,7 +68,8 @@ def label_dimension(conformed: DataFrame, key: str, limits: list[tuple[str, int]
     ``_versions`` counts the different rows that share the key; ``_too_long``
     names the first column, in table order, that exceeds its length limit.
     """
-    rows = conformed.distinct()
+    # one hash exchange by key serves both the de-duplication and the window
+    rows = conformed.repartition(key).distinct()
     too_long = F.coalesce(*[F.when(F.length(c) > n, F.lit(c)) for c, n in limits])
     return rows.withColumns({
         "_versions": F.count(F.lit(1)).over(Window.partitionBy(key)),
@@ -129,12 +130,17 @@ def dimension_violations(shop_sites: DataFrame, product_catalog: DataFrame) -> D
     return stores.unionByName(products)
 
 
-def drop_null_keys(lines: DataFrame) -> DataFrame:
-    """Till lines with all five merge keys present."""
+def merge_keys_present() -> F.Column:
+    """True when all five merge keys of a till line are present."""
     cond = F.lit(True)
     for k in MERGE_KEYS:
         cond = cond & F.col(k).isNotNull()
-    return lines.filter(cond)
+    return cond
+
+
+def drop_null_keys(lines: DataFrame) -> DataFrame:
+    """Till lines with all five merge keys present."""
+    return lines.filter(merge_keys_present())
 
 
 def invoice_line_merge(lines: DataFrame, cluster_by_invoice_product: bool = False) -> DataFrame:
@@ -159,16 +165,22 @@ def invoice_line_merge(lines: DataFrame, cluster_by_invoice_product: bool = Fals
     )
 
 
-def label_merged(merged: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def label_merged(
+    merged: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+) -> DataFrame:
     """Merged rows with a set-aside ``reason`` (null for acceptable rows) and ``sale_ts``.
 
     Reasons, first match wins: ``bad date``, ``unknown store``, ``unknown product``.
     The store and product id lists are broadcast when their size allows, which
     keeps the merged rows in their invoice-and-product partitioning.
+    ``small_dims`` is the caller's size verdict for both lists (see
+    ``broadcast_if_small``).
     """
-    store_ids = broadcast_if_small(stores.select("store_id").withColumn("_store_ok", F.lit(True)))
+    store_ids = broadcast_if_small(
+        stores.select("store_id").withColumn("_store_ok", F.lit(True)), small_dims
+    )
     product_ids = broadcast_if_small(
-        products.select("product_id").withColumn("_product_ok", F.lit(True))
+        products.select("product_id").withColumn("_product_ok", F.lit(True)), small_dims
     )
     ts = sale_timestamp(F.col("sale_time"))
     reason = (
@@ -209,10 +221,12 @@ class TransactionsLoad(NamedTuple):
     duplicates: DataFrame
 
 
-def transactions_load_parts(lines: DataFrame, stores: DataFrame, products: DataFrame) -> TransactionsLoad:
+def transactions_load_parts(
+    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+) -> TransactionsLoad:
     """Merge, validate and deduplicate till lines against loaded stores and products."""
     merged = invoice_line_merge(lines, cluster_by_invoice_product=True)
-    labelled = label_merged(merged, stores, products)
+    labelled = label_merged(merged, stores, products, small_dims)
     set_aside = labelled.filter(F.col("reason").isNotNull()).drop("sale_ts")
     ranked = rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
     accepted = as_transactions(ranked.filter(F.col("_rank") == 1))
@@ -225,9 +239,11 @@ def transactions_load(lines: DataFrame, stores: DataFrame, products: DataFrame)
     return transactions_load_parts(lines, stores, products).accepted
 
 
-def orphan_transactions(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def orphan_transactions(
+    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+) -> DataFrame:
     """Merged rows with a valid date whose store or product was not loaded, with the reason."""
-    labelled = label_merged(invoice_line_merge(lines), stores, products)
+    labelled = label_merged(invoice_line_merge(lines), stores, products, small_dims)
     return labelled.filter(F.col("reason").isin("unknown store", "unknown product")).select(
         "transaction_id", "sale_time", "store_id", "product_id", "customer_id", "quantity",
         "total_amount", "reason",

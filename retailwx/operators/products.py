@@ -21,7 +21,9 @@ from retailwx.session import broadcast_if_small
 HIGH = "High"
 
 
-def product_daily_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_daily_sales(
+    fact: DataFrame, products: DataFrame, small_products: bool | None = None
+) -> DataFrame:
     """Quantity and sales per product, day, rain flag and maximum temperature.
 
     A product-date splits into several rows when its stores had different weather.
@@ -29,7 +31,7 @@ def product_daily_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     labels = broadcast_if_small(products.select(
         "product_id", F.col("product_name").alias("_name"), F.col("category").alias("_cat"),
         "temperature_sensitivity", "rainfall_sensitivity",
-    ))
+    ), small_products)
     joined = fact.select("product_id", "date", "is_rainy", "temperature_max", "quantity",
                          "total_sales").join(labels, "product_id", "inner")
     return joined.groupBy(

@@ -84,9 +84,11 @@ def latest_success(responses: DataFrame) -> DataFrame:
     )
 
 
-def weather_collect_daily(responses: DataFrame, locations: DataFrame) -> DataFrame:
+def weather_collect_daily(
+    responses: DataFrame, locations: DataFrame, small_locations: bool | None = None
+) -> DataFrame:
     """One weather record per city and day with a successful response."""
-    regions = broadcast_if_small(locations.select("city", F.col("region")))
+    regions = broadcast_if_small(locations.select("city", F.col("region")), small_locations)
     decoded = latest_success(responses).select(
         F.col("request_date").alias("date"), "city",
         decode_daily_body(F.col("body")).alias("m"),
@@ -96,13 +98,15 @@ def weather_collect_daily(responses: DataFrame, locations: DataFrame) -> DataFra
     )
 
 
-def weather_by_store(weather: DataFrame, stores: DataFrame) -> DataFrame:
+def weather_by_store(
+    weather: DataFrame, stores: DataFrame, small_stores: bool | None = None
+) -> DataFrame:
     """Every store located in the weather city, with that day's metrics and rain flag.
 
     The match is exact: case and spaces matter.
     """
     located = broadcast_if_small(
-        stores.filter(F.col("location").isNotNull()).select("store_id", "location")
+        stores.filter(F.col("location").isNotNull()).select("store_id", "location"), small_stores
     )
     return weather.join(located, weather["city"] == located["location"], "inner").select(
         "date", "store_id", "city", "temperature_max", "temperature_min", "rain_sum",

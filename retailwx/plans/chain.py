@@ -22,6 +22,7 @@ from retailwx.operators import (
     stores,
     weather,
 )
+from retailwx.session import fits
 from retailwx.sources.extracts import Extracts
 
 
@@ -37,6 +38,22 @@ class SalesWeatherChain:
         self.x = Extracts(spark, root)
         self._weather_table = weather_table
 
+    # size checks
+    @cached_property
+    def small_dims(self) -> bool:
+        """Whether stores, products and weather may be broadcast.
+
+        Each loaded dimension has at most as many rows as its raw extract, so
+        the extracts' row counts (read from Parquet metadata) bound them.
+        """
+        return all(fits(df) for df in (
+            self.x.shop_sites, self.x.product_catalog, self.x.weather_responses
+        ))
+
+    @cached_property
+    def small_locations(self) -> bool:
+        return fits(self.x.city_locations)
+
     # loads
     @cached_property
     def stores_parts(self) -> ingest.Load:
@@ -56,7 +73,9 @@ class SalesWeatherChain:
 
     @cached_property
     def transactions_parts(self) -> ingest.TransactionsLoad:
-        return ingest.transactions_load_parts(self.x.till_lines, self.stores, self.products)
+        return ingest.transactions_load_parts(
+            self.x.till_lines, self.stores, self.products, self.small_dims
+        )
 
     @property
     def transactions(self) -> DataFrame:
@@ -67,12 +86,16 @@ class SalesWeatherChain:
     def weather(self) -> DataFrame:
         if self._weather_table is not None:
             return self._weather_table
-        return weather.weather_collect_daily(self.x.weather_responses, self.x.city_locations)
+        return weather.weather_collect_daily(
+            self.x.weather_responses, self.x.city_locations, self.small_locations
+        )
 
     # fact
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.sales_weather_fact(self.transactions, self.stores, self.products, self.weather)
+        return fact.sales_weather_fact(
+            self.transactions, self.stores, self.products, self.weather, self.small_dims
+        )
 
     # regions
     @cached_property
@@ -90,7 +113,7 @@ class SalesWeatherChain:
     # products
     @cached_property
     def product_daily(self) -> DataFrame:
-        return products.product_daily_sales(self.fact, self.products)
+        return products.product_daily_sales(self.fact, self.products, self.small_dims)
 
     @cached_property
     def band_means(self) -> DataFrame:

@@ -34,12 +34,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/retailwx/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, read with a bounded count."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The bound is checked with a bounded count (``limit(max_rows + 1)``), so the
-    check itself never scans more than ``max_rows + 1`` rows of output.  Above
-    the bound the frame is returned unchanged and the join shuffles both sides.
+
+def broadcast_if_small(
+    df: DataFrame, small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be bounded.
+
+    ``small`` is the caller's verdict, typically from the row count of the raw
+    extract the frame derives from (an upper bound that costs a metadata read).
+    When it is None the frame itself is counted, up to ``max_rows + 1`` rows.
+    Otherwise-sized frames are returned unchanged and the join shuffles by key.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if small is None:
+        small = fits(df, max_rows)
+    return F.broadcast(df) if small else df
