@@ -7,11 +7,17 @@ decide whether to collect, write or stream it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailwx.operators import feeds, ingest, products, quality, reports, stats, stores, weather
 from retailwx.operators import regions as regions_ops
+from retailwx.plans import runs
 from retailwx.plans.chain import SalesWeatherChain
+from retailwx.plans.incremental import FactStore
+from retailwx.session import fresh_dir
 from retailwx.sources.extracts import Extracts
 
 
@@ -339,3 +345,52 @@ def approx_temperature_quantiles_by_region(spark: SparkSession, root: str) -> Da
 def sales_weather_regression(spark: SparkSession, root: str) -> DataFrame:
     """Per region, least squares of daily sales on rain and temperature."""
     return stats.sales_weather_regression(_chain(spark, root).region_daily)
+
+
+# runs and incremental updates
+DEFAULT_RUN_DATE = dt.date(2025, 6, 30)
+DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def daily_sales_weather_run(spark: SparkSession, root: str,
+                            run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily run for one date in a fresh warehouse; returns its digest, dated that day."""
+    return runs.daily_sales_weather_run(spark, root, run_date, fresh_dir(spark, "daily-run"))
+
+
+def sales_weather_insights_run(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the fact, then run the insights job over the stored fact."""
+    c = _chain(spark, root)
+    warehouse = fresh_dir(spark, "insights-run")
+    runs.build_tables(c, warehouse)
+    runs.build_fact(spark, warehouse, c.weather, c.small_dims)
+    return runs.sales_weather_insights_run(
+        spark, f"{warehouse}/sales_weather_fact", f"{warehouse}/products", f"{warehouse}/insights"
+    )
+
+
+def sales_weather_fact_upsert(spark: SparkSession, root: str,
+                              cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Fact built from lines ingested before ``cutoff``, then merged with the later lines."""
+    c = _chain(spark, root)
+    store = FactStore(spark, fresh_dir(spark, "fact-upsert"), c.stores, c.products, c.small_dims)
+    lines = c.x.till_lines
+    store.build(lines.filter(F.col("ingested_at") < F.lit(cutoff)), c.weather)
+    store.merge_lines(lines.filter(F.col("ingested_at") >= F.lit(cutoff)))
+    return store.fact
+
+
+def fact_weather_late_refresh(spark: SparkSession, root: str,
+                              cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Fact built with weather fetched before ``cutoff``, then refreshed with later responses."""
+    c = _chain(spark, root)
+    store = FactStore(spark, fresh_dir(spark, "weather-refresh"), c.stores, c.products,
+                      c.small_dims)
+    responses = c.x.weather_responses
+    early = weather.weather_collect_daily(
+        responses.filter(F.col("fetched_at") < F.lit(cutoff)), c.x.city_locations,
+        c.small_locations,
+    )
+    store.build(c.x.till_lines, early)
+    store.refresh_weather(responses, c.x.city_locations, c.small_locations)
+    return store.fact
