@@ -61,3 +61,25 @@ def sales_weather_fact(
         *[c for c in schemas.FACT_COLUMNS if c != "is_rainy"],
         F.when(F.col("_wx_found"), rain_flag(F.col("rain_sum"))).alias("is_rainy"),
     )
+
+
+def daily_sales_within_lateness(lines: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Daily store-product sales of till lines that arrived in time (batch form).
+
+    A line counts when its sale time is valid, store and product are present
+    and it was ingested before midnight at the start of sale date + 1 +
+    ``lateness_days``.  Exact repeated rows count once.
+    """
+    from retailwx.functions.expressions import exact_sum, sale_date
+
+    dated = lines.withColumn("date", sale_date(F.col("sale_time"))).filter(
+        F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    deadline = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
+    on_time = dated.filter(F.col("ingested_at") < deadline).distinct()
+    return on_time.groupBy("date", "store_id", "product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+        F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)"))
+        .alias("total_sales"),
+        F.count(F.lit(1)).alias("line_count"),
+    )

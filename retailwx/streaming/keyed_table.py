@@ -1,0 +1,76 @@
+"""A Parquet table kept current by key, for streaming upserts.
+
+Rows are stored in hash buckets of a key prefix (``_bucket`` partitions).  An
+upsert rewrites only the buckets its keys fall in: it reads those buckets,
+drops the rows of the upserted keys, adds the new rows and overwrites the
+buckets (dynamic partition overwrite).  Upserts carry full current values, not
+increments, so repeating one (for example when a micro-batch is replayed after
+a restart) leaves the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from retailwx.sources.sinks import partitions_overwrite
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    """Rows of ``schema`` kept unique by ``keys`` under ``path``.
+
+    ``bucket_keys`` (a prefix of the key by default) decide the bucket, so all
+    rows that one upsert replaces together sit in the same buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 bucket_keys: list[str] | None = None, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.bucket_keys = bucket_keys or keys
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets))
+
+    def _stored(self) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        try:
+            return self.spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
+
+    def read(self) -> DataFrame:
+        """Current rows, without the bucket column."""
+        return self._stored().drop(BUCKET)
+
+    def upsert(self, rows: DataFrame, replace_keys: DataFrame | None = None) -> None:
+        """Replace every stored row whose key is in ``replace_keys`` by ``rows``.
+
+        ``replace_keys`` defaults to the keys of ``rows``; it must cover them.
+        It may name more keys than ``rows`` has, which deletes those keys.
+        """
+        rows = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket().cast("int"))
+        keys = replace_keys if replace_keys is not None else rows
+        keys = keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket().cast("int"))
+        keys = keys.checkpoint()
+        touched = sorted(r[BUCKET] for r in keys.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        current = self._stored().filter(F.col(BUCKET).isin(touched))
+        content = (
+            current.join(keys, self.keys + [BUCKET], "left_anti").unionByName(rows)
+        ).checkpoint()
+        partitions_overwrite(content, self.path, [BUCKET])
+        emptied = set(touched) - {r[BUCKET] for r in content.select(BUCKET).distinct().collect()}
+        for b in emptied:
+            # a bucket whose every row was removed is left with an empty file
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
+                f"{self.path}/{BUCKET}={b}"
+            )
