@@ -12,7 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailwx.operators import feeds, ingest, products, quality, reports, stats, stores, weather
+from retailwx.operators import (
+    feeds,
+    ingest,
+    modeling,
+    products,
+    quality,
+    reports,
+    stats,
+    stores,
+    weather,
+)
 from retailwx.operators import regions as regions_ops
 from retailwx.plans import runs
 from retailwx.plans.chain import SalesWeatherChain
@@ -394,3 +404,21 @@ def fact_weather_late_refresh(spark: SparkSession, root: str,
     store.build(c.x.till_lines, early)
     store.refresh_weather(responses, c.x.city_locations, c.small_locations)
     return store.fact
+
+
+# models
+def product_sensitivity_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Sensitivity labels learnt from sales response to weather, filling the missing ones."""
+    c = _chain(spark, root)
+    return modeling.product_sensitivity_classifier(c.product_daily, c.products)
+
+
+def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day daily sales forecast per store from its history and the weather."""
+    c = _chain(spark, root)
+    return modeling.store_sales_forecast(c.store_daily, c.weather)
+
+
+def store_weather_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Stores grouped by how their sales respond to rain and temperature."""
+    return modeling.store_weather_clusters(_chain(spark, root).store_daily)
