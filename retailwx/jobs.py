@@ -23,6 +23,7 @@ from retailwx.operators import (
     stores,
     weather,
 )
+from retailwx.operators import fact as fact_ops
 from retailwx.operators import regions as regions_ops
 from retailwx.plans import runs
 from retailwx.plans.chain import SalesWeatherChain
@@ -31,8 +32,8 @@ from retailwx.session import fresh_dir
 from retailwx.sources.extracts import Extracts
 
 
-def _chain(spark: SparkSession, root: str) -> SalesWeatherChain:
-    return SalesWeatherChain(spark, root)
+def _chain(spark: SparkSession, root: str, reuse_fact: bool = False) -> SalesWeatherChain:
+    return SalesWeatherChain(spark, root, reuse_fact=reuse_fact)
 
 
 # loads
@@ -200,7 +201,7 @@ def product_rain_findings(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sensitivity_insights(spark: SparkSession, root: str) -> DataFrame:
     """Both product findings lists in one table."""
-    c = _chain(spark, root)
+    c = _chain(spark, root, reuse_fact=True)
     return products.product_sensitivity_insights(c.temperature_findings, c.rain_findings())
 
 
@@ -243,12 +244,12 @@ def store_rain_impact(spark: SparkSession, root: str) -> DataFrame:
 # final report
 def findings_digest(spark: SparkSession, root: str) -> DataFrame:
     """All findings as one table, dated today."""
-    return _chain(spark, root).digest()
+    return _chain(spark, root, reuse_fact=True).digest()
 
 
 def findings_conclusions(spark: SparkSession, root: str) -> DataFrame:
     """Three written conclusions."""
-    return _chain(spark, root).conclusions()
+    return _chain(spark, root, reuse_fact=True).conclusions()
 
 
 # feeds
@@ -313,9 +314,12 @@ def weather_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows, quantity and sales at each stage from till lines to the fact."""
     c = _chain(spark, root)
-    return quality.load_reconciliation(
-        c.x.till_lines, c.transactions_parts, ingest.invoice_line_merge(c.x.till_lines), c.fact
+    # every stage reads the merged and ranked rows: compute them once
+    ranked = ingest.ranked_merge(c.x.till_lines, c.stores, c.products, c.small_dims).checkpoint()
+    fact_rows = fact_ops.sales_weather_fact(
+        ingest.split_ranked(ranked).accepted, c.stores, c.products, c.weather, c.small_dims
     )
+    return quality.load_reconciliation(c.x.till_lines, ranked, fact_rows)
 
 
 def sensitivity_label_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -221,19 +221,39 @@ class TransactionsLoad(NamedTuple):
     duplicates: DataFrame
 
 
-def transactions_load_parts(
+def ranked_merge(
     lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
-) -> TransactionsLoad:
-    """Merge, validate and deduplicate till lines against loaded stores and products."""
+) -> DataFrame:
+    """Merged rows with their set-aside ``reason`` and, for acceptable rows, ``_rank``.
+
+    ``_rank`` is 1 for the first-wins row of each invoice and product among the
+    acceptable rows and null for set-aside rows.  One hash exchange by invoice
+    and product serves the merge, the labels (broadcast joins) and the ranking.
+    """
     merged = invoice_line_merge(lines, cluster_by_invoice_product=True)
     labelled = label_merged(merged, stores, products, small_dims)
-    set_aside = labelled.filter(F.col("reason").isNotNull()).drop("sale_ts")
-    ranked = rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
+    ok = F.col("reason").isNull()
+    w = Window.partitionBy("transaction_id", "product_id", ok).orderBy(
+        "sale_time", "store_id", "customer_id"
+    )
+    return labelled.withColumn("_rank", F.when(ok, F.row_number().over(w)))
+
+
+def split_ranked(ranked: DataFrame) -> TransactionsLoad:
+    """Accepted, set-aside and displaced rows of a ``ranked_merge`` frame."""
+    set_aside = ranked.filter(F.col("reason").isNotNull()).drop("sale_ts", "_rank")
     accepted = as_transactions(ranked.filter(F.col("_rank") == 1))
     duplicates = ranked.filter(F.col("_rank") > 1).drop("_rank", "sale_ts", "reason")
     return TransactionsLoad(accepted, set_aside, duplicates)
 
 
+def transactions_load_parts(
+    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+) -> TransactionsLoad:
+    """Merge, validate and deduplicate till lines against loaded stores and products."""
+    return split_ranked(ranked_merge(lines, stores, products, small_dims))
+
+
 def transactions_load(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Transactions table keyed by invoice and product."""
     return transactions_load_parts(lines, stores, products).accepted

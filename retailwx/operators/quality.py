@@ -148,20 +148,21 @@ def _stage(df: DataFrame, stage: str, quantity: str, sales: str) -> DataFrame:
     )
 
 
-def load_reconciliation(
-    lines: DataFrame, load: ingest.TransactionsLoad, merged: DataFrame, fact: DataFrame
-) -> DataFrame:
+def load_reconciliation(lines: DataFrame, ranked: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows, quantity and sales at each stage from raw till lines to the fact.
 
-    Every stage is a global aggregate, combined map-side, and the stages are
-    unioned into one small table.
+    ``ranked`` is the ``ranked_merge`` of the lines (merged rows with reason and
+    rank); the fact should be built from its accepted rows.  Every stage is a
+    global aggregate, combined map-side, and the stages are unioned into one
+    small table.
     """
     dropped = lines.filter(~F.coalesce(ingest.merge_keys_present(), F.lit(False)))
+    load = ingest.split_ranked(ranked)
     set_aside = load.set_aside
     stages = [
         _stage(lines, "raw", "quantity", "line_total"),
         _stage(dropped, "null key", "quantity", "line_total"),
-        _stage(merged, "merged", "quantity", "total_amount"),
+        _stage(ranked, "merged", "quantity", "total_amount"),
         _stage(set_aside.filter(F.col("reason") == "bad date"), "bad date", "quantity",
                "total_amount"),
         _stage(set_aside.filter(F.col("reason") == "unknown store"), "unknown store", "quantity",

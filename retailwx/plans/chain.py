@@ -22,7 +22,7 @@ from retailwx.operators import (
     stores,
     weather,
 )
-from retailwx.session import fits
+from retailwx.session import fits_all
 from retailwx.sources.extracts import Extracts
 
 
@@ -33,26 +33,31 @@ class SalesWeatherChain:
     built from a stored weather table (for example one replayed up to a day).
     """
 
-    def __init__(self, spark: SparkSession, root: str, weather_table: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, weather_table: DataFrame | None = None,
+                 reuse_fact: bool = False):
         self.spark = spark
         self.x = Extracts(spark, root)
         self._weather_table = weather_table
+        self.reuse_fact = reuse_fact
 
     # size checks
     @cached_property
+    def _sizes(self) -> list[bool]:
+        return fits_all([self.x.shop_sites, self.x.product_catalog, self.x.weather_responses,
+                         self.x.city_locations])
+
+    @property
     def small_dims(self) -> bool:
         """Whether stores, products and weather may be broadcast.
 
         Each loaded dimension has at most as many rows as its raw extract, so
-        the extracts' row counts (read from Parquet metadata) bound them.
+        bounded counts of the extracts (one job for all of them) bound them.
         """
-        return all(fits(df) for df in (
-            self.x.shop_sites, self.x.product_catalog, self.x.weather_responses
-        ))
+        return all(self._sizes[:3])
 
-    @cached_property
+    @property
     def small_locations(self) -> bool:
-        return fits(self.x.city_locations)
+        return self._sizes[3]
 
     # loads
     @cached_property
@@ -93,9 +98,16 @@ class SalesWeatherChain:
     # fact
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.sales_weather_fact(
+        """The fact plan; with ``reuse_fact`` it is computed once and checkpointed.
+
+        Jobs that read the fact in several branches (the final report, the
+        product lists) set ``reuse_fact`` so the branches read the checkpoint
+        instead of each recomputing the sales load.
+        """
+        plan = fact.sales_weather_fact(
             self.transactions, self.stores, self.products, self.weather, self.small_dims
         )
+        return plan.checkpoint() if self.reuse_fact else plan
 
     # regions
     @cached_property

@@ -39,6 +39,21 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
+    """``fits`` for several frames, answered by one job of bounded counts."""
+    if not dfs:
+        return []
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(dfs)
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    return [counts[i] <= max_rows for i in range(len(dfs))]
+
+
 def broadcast_if_small(
     df: DataFrame, small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:

@@ -66,13 +66,16 @@ def csv_scan(
 
 
 class Extracts:
-    """The raw extracts of one folder, read lazily by name."""
+    """The raw extracts of one folder, read lazily by name, each read set up once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.EXTRACTS:
-            return read_extract(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in schemas.EXTRACTS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_extract(self.spark, self.root, name)
+        return self._frames[name]
