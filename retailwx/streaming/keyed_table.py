@@ -59,17 +59,18 @@ class KeyedTable:
         rows = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket().cast("int"))
         keys = replace_keys if replace_keys is not None else rows
         keys = keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket().cast("int"))
-        keys = keys.checkpoint()
         touched = sorted(r[BUCKET] for r in keys.select(BUCKET).distinct().collect())
         if not touched:
             return
         current = self._stored().filter(F.col(BUCKET).isin(touched))
+        # materialised before the buckets it was read from are overwritten
         content = (
             current.join(keys, self.keys + [BUCKET], "left_anti").unionByName(rows)
         ).checkpoint()
-        partitions_overwrite(content, self.path, [BUCKET])
-        emptied = set(touched) - {r[BUCKET] for r in content.select(BUCKET).distinct().collect()}
-        for b in emptied:
+        present = {r[BUCKET] for r in content.select(BUCKET).distinct().collect()}
+        if present:
+            partitions_overwrite(content, self.path, [BUCKET])
+        for b in set(touched) - present:
             # a bucket whose every row was removed is left with an empty file
             self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
                 f"{self.path}/{BUCKET}={b}"

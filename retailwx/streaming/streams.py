@@ -116,12 +116,13 @@ class TransactionsStream:
         self.merged.upsert(changed)
         touched = changed.select(*INVOICE_KEY).distinct()
         rows = self.merged.read().join(touched, INVOICE_KEY, "left_semi")
-        labelled = ingest.label_merged(rows, self.stores, self.products, self.small_dims)
+        labelled = ingest.label_merged(rows, self.stores, self.products,
+                                       self.small_dims).checkpoint()
         ranked = ingest.rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
         winners = ingest.as_transactions(ranked.filter(F.col("_rank") == 1))
         self.transactions.upsert(winners, touched)
         set_aside = labelled.filter(F.col("reason").isNotNull()).drop("sale_ts")
-        self.quarantine.upsert(set_aside, rows.select(*MERGED_KEY))
+        self.quarantine.upsert(set_aside, labelled.select(*MERGED_KEY))
 
     def run(self, source: str, checkpoint: str) -> None:
         lines = ingest.drop_null_keys(file_stream(self.spark, source, schemas.TILL_LINES))
