@@ -519,3 +519,122 @@ SELECT date, count(*) AS lines,
        max(date_diff('day', date, CAST(ingested_at AS DATE)))::INTEGER AS max_lag_days,
        min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
 FROM dated WHERE date IS NOT NULL GROUP BY date"""
+
+_ALERT_ITEMS = """
+WITH parsed AS (
+  SELECT response_id, area_code, fetched_at,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.features') END AS features
+  FROM alert_responses),
+items AS (
+  SELECT response_id, area_code, fetched_at, features,
+         unnest(range(json_array_length(features)::BIGINT)) AS i
+  FROM parsed WHERE json_type(features) = 'ARRAY'),
+flat AS (
+  SELECT response_id, area_code, fetched_at, (i + 1)::INTEGER AS position,
+    coalesce(json_extract_string(features, '$[' || i || '].properties.event'), 'Unknown')
+      AS event,
+    coalesce(json_extract_string(features, '$[' || i || '].properties.areaDesc'), 'Unknown')
+      AS area,
+    coalesce(json_extract_string(features, '$[' || i || '].properties.severity'), 'Unknown')
+      AS severity,
+    coalesce(json_extract_string(features, '$[' || i || '].properties.description'),
+             'No description available') AS description,
+    coalesce(json_extract_string(features, '$[' || i || '].properties.instruction'),
+             'No specific instructions provided') AS instruction
+  FROM items)"""
+
+ALERTS_FLATTEN = _ALERT_ITEMS + "\nSELECT * FROM flat"
+ALERT_EVENT_COUNTS = _ALERT_ITEMS + """
+SELECT area_code, event, severity, count(*) AS alerts, count(DISTINCT response_id) AS responses,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM flat GROUP BY area_code, event, severity"""
+ALERTS_DIGEST = _ALERT_ITEMS + """,
+blocks AS (
+  SELECT response_id,
+         string_agg(chr(10) || 'Event: ' || event || chr(10) || 'Area: ' || area || chr(10)
+                    || 'Severity: ' || severity || chr(10) || 'Description: ' || description
+                    || chr(10) || 'Instructions: ' || instruction || chr(10),
+                    chr(10) || '---' || chr(10) ORDER BY position) AS text
+  FROM flat GROUP BY response_id)
+SELECT a.response_id, a.area_code, a.fetched_at,
+  CASE WHEN a.body IS NULL OR NOT json_valid(a.body)
+            OR json_type(a.body) <> 'OBJECT'
+            OR NOT list_contains(json_keys(a.body), 'features')
+         THEN 'Unable to fetch alerts or no alerts found.'
+       WHEN json_type(a.body, '$.features') <> 'ARRAY'
+            OR json_array_length(a.body, '$.features') = 0
+         THEN 'No active alerts for this state.'
+       ELSE b.text END AS digest
+FROM alert_responses a LEFT JOIN blocks b ON a.response_id = b.response_id"""
+
+_RESOLVE = """
+WITH lp AS (
+  SELECT latitude, longitude, body FROM point_responses
+  QUALIFY row_number() OVER (PARTITION BY latitude, longitude
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+res AS (
+  SELECT latitude, longitude, body IS NULL AS no_body,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.properties.forecast') END
+           AS forecast_url
+  FROM lp),
+lf AS (
+  SELECT url, response_id, body FROM forecast_responses
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) = 1),
+resolved AS (
+  SELECT r.latitude, r.longitude, r.forecast_url, f.response_id AS forecast_response_id,
+    CASE WHEN r.no_body OR r.forecast_url IS NULL
+           THEN 'Unable to fetch forecast data for this location.'
+         WHEN f.response_id IS NULL OR f.body IS NULL
+           THEN 'Unable to fetch detailed forecast.' END AS failure,
+    f.body AS forecast_body
+  FROM res r LEFT JOIN lf f ON r.forecast_url = f.url),
+periods AS (
+  SELECT latitude, longitude,
+         CASE WHEN json_valid(forecast_body)
+              THEN json_extract(forecast_body, '$.properties.periods') END AS p
+  FROM resolved WHERE failure IS NULL),
+items AS (
+  SELECT latitude, longitude, p,
+         unnest(range(least(json_array_length(p), 5)::BIGINT)) AS i
+  FROM periods WHERE json_type(p) = 'ARRAY'),
+flat AS (
+  SELECT latitude, longitude, (i + 1)::INTEGER AS position,
+         json_extract_string(p, '$[' || i || '].name') AS name,
+         TRY_CAST(json_extract_string(p, '$[' || i || '].temperature') AS INTEGER) AS temperature,
+         json_extract_string(p, '$[' || i || '].temperatureUnit') AS temperature_unit,
+         json_extract_string(p, '$[' || i || '].windSpeed') AS wind_speed,
+         json_extract_string(p, '$[' || i || '].windDirection') AS wind_direction,
+         json_extract_string(p, '$[' || i || '].detailedForecast') AS detailed_forecast
+  FROM items)"""
+
+FORECAST_RESOLVE = _RESOLVE + """
+SELECT latitude, longitude, forecast_url, forecast_response_id, failure FROM resolved"""
+FORECAST_PERIODS = _RESOLVE + "\nSELECT * FROM flat"
+FORECAST_DIGEST = _RESOLVE + """,
+blocks AS (
+  SELECT latitude, longitude,
+         string_agg(chr(10) || coalesce(name, '') || ':' || chr(10) || 'Temperature: '
+                    || coalesce(CAST(temperature AS VARCHAR), '') || '°'
+                    || coalesce(temperature_unit, '') || chr(10) || 'Wind: '
+                    || coalesce(wind_speed, '') || ' ' || coalesce(wind_direction, '') || chr(10)
+                    || 'Forecast: ' || coalesce(detailed_forecast, '') || chr(10),
+                    chr(10) || '---' || chr(10) ORDER BY position) AS text
+  FROM flat GROUP BY latitude, longitude)
+SELECT r.latitude, r.longitude, coalesce(r.failure, b.text, '') AS forecast
+FROM resolved r LEFT JOIN blocks b ON r.latitude = b.latitude AND r.longitude = b.longitude"""
+
+WEATHER_REQUEST_PLAN = """
+SELECT city, region, latitude, longitude, replace(lower(city), ' ', '_') AS city_slug,
+       CAST(d AS DATE) AS date,
+       'https://api.open-meteo.com/v1/forecast?latitude=' || CAST(latitude AS VARCHAR)
+       || '&longitude=' || CAST(longitude AS VARCHAR)
+       || '&daily=temperature_2m_max,temperature_2m_min,rain_sum,precipitation_hours&timezone='
+       || timezone || '&start_date=' || strftime(d, '%Y-%m-%d')
+       || '&end_date=' || strftime(d, '%Y-%m-%d') AS url
+FROM city_locations,
+     generate_series(DATE '2024-01-01', DATE '2025-06-30', INTERVAL 1 DAY) g(d)"""
+WEATHER_DAILY_REPLAY = _with("""
+SELECT * FROM weather WHERE date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'
+UNION ALL
+SELECT DATE '2024-01-01', 'Unknown', 'Unknown', 25.0, 15.0, 0.0, 0.0
+WHERE NOT EXISTS (SELECT 1 FROM weather WHERE date = DATE '2024-01-01')""")
