@@ -90,7 +90,7 @@ def weather_daily_replay(spark: SparkSession, root: str) -> DataFrame:
 def weather_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Each day's city weather attached to every store in that city."""
     c = _chain(spark, root)
-    return weather.weather_by_store(c.weather, c.stores, c.small_dims)
+    return weather.weather_by_store(c.weather, c.stores, c.small_dims["stores"])
 
 
 # fact and reports
@@ -289,7 +289,7 @@ def forecast_digest(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_sales_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     """Per store, fact sales that found no weather, and why."""
     c = _chain(spark, root)
-    return quality.unmatched_sales_diagnosis(c.fact, c.weather, c.small_dims)
+    return quality.unmatched_sales_diagnosis(c.fact, c.weather, c.small_dims["weather"])
 
 
 def store_city_match_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -341,9 +341,9 @@ def ingestion_lag_profile(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_customers_region_rain(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers by store region and rain flag."""
     c = _chain(spark, root)
-    by_store = weather.weather_by_store(c.weather, c.stores, c.small_dims)
+    by_store = weather.weather_by_store(c.weather, c.stores, c.small_dims["stores"])
     return stats.approx_distinct_customers_region_rain(c.transactions, c.stores, by_store,
-                                                       c.small_dims)
+                                                       c.small_dims["stores"])
 
 
 def approx_store_day_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailwx import schemas
 from retailwx.functions.expressions import rain_flag
-from retailwx.session import broadcast_if_small
+from retailwx.session import broadcast_if_small, size_flag
 
 
 def daily_store_product_sales(transactions: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def sales_weather_fact(
     stores: DataFrame,
     products: DataFrame,
     weather: DataFrame,
-    small_dims: bool | None = None,
+    small_dims: bool | Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """One row per date, store and product sold, with the store city's weather.
 
@@ -36,21 +38,22 @@ def sales_weather_fact(
     same date.  Sales without weather keep null metrics and a null rain flag.
     Stores and the weather table are dimension-sized and are broadcast when the
     size check allows; products are broadcast under the same check.
-    ``small_dims`` is the caller's size verdict for all three (see
-    ``broadcast_if_small``); when None each side is counted.
+    ``small_dims`` is the caller's size verdict, one for all three or one per
+    dimension (``stores``, ``products``, ``weather``); when None each side is
+    counted.
     """
     daily = daily_store_product_sales(transactions)
     store_dim = broadcast_if_small(stores.select(
         "store_id", "location", "region", F.col("size").alias("store_size")
-    ), small_dims)
+    ), size_flag(small_dims, "stores"))
     product_dim = broadcast_if_small(
-        products.select("product_id", "product_name", "category"), small_dims
+        products.select("product_id", "product_name", "category"), size_flag(small_dims, "products")
     )
     wx = broadcast_if_small(weather.select(
         F.col("date").alias("_wx_date"), F.col("city").alias("_wx_city"),
         "temperature_max", "temperature_min", "rain_sum", "precipitation_hours",
         F.lit(True).alias("_wx_found"),
-    ), small_dims)
+    ), size_flag(small_dims, "weather"))
     joined = (
         daily.join(store_dim, "store_id", "inner")
         .join(product_dim, "product_id", "inner")

@@ -8,6 +8,7 @@ product, and keeps the first row per invoice and product.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retailwx import schemas
 from retailwx.functions.expressions import exact_sum, sale_timestamp
-from retailwx.session import broadcast_if_small
+from retailwx.session import is_small, size_flag
 
 MERGE_KEYS = ["invoice_id", "sale_time", "store_id", "product_id", "customer_id"]
 
@@ -166,35 +167,46 @@ def invoice_line_merge(lines: DataFrame, cluster_by_invoice_product: bool = Fals
 
 
 def label_merged(
-    merged: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+    merged: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    small_dims: bool | Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Merged rows with a set-aside ``reason`` (null for acceptable rows) and ``sale_ts``.
 
     Reasons, first match wins: ``bad date``, ``unknown store``, ``unknown product``.
     The store and product id lists are broadcast when their size allows, which
     keeps the merged rows in their invoice-and-product partitioning.
-    ``small_dims`` is the caller's size verdict for both lists (see
-    ``broadcast_if_small``).
+    ``small_dims`` is the caller's size verdict, one for both lists or one per
+    dimension (``stores``, ``products``).  When a list is too large to
+    broadcast, its join shuffles by that id, and the result is hash-partitioned
+    again by invoice and product: ranking must never run in partitions keyed by
+    product alone, where a popular product would gather a large share of rows.
     """
-    store_ids = broadcast_if_small(
-        stores.select("store_id").withColumn("_store_ok", F.lit(True)), small_dims
-    )
-    product_ids = broadcast_if_small(
-        products.select("product_id").withColumn("_product_ok", F.lit(True)), small_dims
-    )
+    store_ids = stores.select("store_id").withColumn("_store_ok", F.lit(True))
+    product_ids = products.select("product_id").withColumn("_product_ok", F.lit(True))
+    small_stores = is_small(store_ids, size_flag(small_dims, "stores"))
+    small_products = is_small(product_ids, size_flag(small_dims, "products"))
+    if small_stores:
+        store_ids = F.broadcast(store_ids)
+    if small_products:
+        product_ids = F.broadcast(product_ids)
     ts = sale_timestamp(F.col("sale_time"))
     reason = (
         F.when(F.col("sale_ts").isNull(), F.lit("bad date"))
         .when(F.col("_store_ok").isNull(), F.lit("unknown store"))
         .when(F.col("_product_ok").isNull(), F.lit("unknown product"))
     )
-    return (
+    labelled = (
         merged.withColumn("sale_ts", ts)
         .join(store_ids, "store_id", "left")
         .join(product_ids, "product_id", "left")
         .withColumn("reason", reason)
         .drop("_store_ok", "_product_ok")
     )
+    if not (small_stores and small_products):
+        labelled = labelled.repartition("transaction_id", "product_id")
+    return labelled
 
 
 def rank_within_invoice_product(rows: DataFrame) -> DataFrame:
@@ -222,7 +234,7 @@ class TransactionsLoad(NamedTuple):
 
 
 def ranked_merge(
-    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None
 ) -> DataFrame:
     """Merged rows with their set-aside ``reason`` and, for acceptable rows, ``_rank``.
 
@@ -248,19 +260,24 @@ def split_ranked(ranked: DataFrame) -> TransactionsLoad:
 
 
 def transactions_load_parts(
-    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None
 ) -> TransactionsLoad:
     """Merge, validate and deduplicate till lines against loaded stores and products."""
     return split_ranked(ranked_merge(lines, stores, products, small_dims))
 
 
-def transactions_load(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def transactions_load(
+    lines: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    small_dims: bool | Mapping[str, bool] | None = None,
+) -> DataFrame:
     """Transactions table keyed by invoice and product."""
-    return transactions_load_parts(lines, stores, products).accepted
+    return transactions_load_parts(lines, stores, products, small_dims).accepted
 
 
 def orphan_transactions(
-    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | None = None
+    lines: DataFrame, stores: DataFrame, products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None
 ) -> DataFrame:
     """Merged rows with a valid date whose store or product was not loaded, with the reason."""
     labelled = label_merged(invoice_line_merge(lines), stores, products, small_dims)

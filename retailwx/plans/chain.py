@@ -47,13 +47,13 @@ class SalesWeatherChain:
                          self.x.city_locations])
 
     @property
-    def small_dims(self) -> bool:
-        """Whether stores, products and weather may be broadcast.
+    def small_dims(self) -> dict[str, bool]:
+        """Whether stores, products and weather may each be broadcast.
 
         Each loaded dimension has at most as many rows as its raw extract, so
         bounded counts of the extracts (one job for all of them) bound them.
         """
-        return all(self._sizes[:3])
+        return dict(zip(["stores", "products", "weather"], self._sizes[:3]))
 
     @property
     def small_locations(self) -> bool:
@@ -125,7 +125,8 @@ class SalesWeatherChain:
     # products
     @cached_property
     def product_daily(self) -> DataFrame:
-        return products.product_daily_sales(self.fact, self.products, self.small_dims)
+        return products.product_daily_sales(self.fact, self.products,
+                                             self.small_dims["products"])
 
     @cached_property
     def band_means(self) -> DataFrame:

@@ -16,6 +16,8 @@ plan must not overwrite the files it reads.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ METRICS = ["temperature_max", "temperature_min", "rain_sum", "precipitation_hour
 
 
 def _winners(merged: DataFrame, stores: DataFrame, products: DataFrame,
-             small_dims: bool | None) -> DataFrame:
+             small_dims: bool | Mapping[str, bool] | None) -> DataFrame:
     labelled = ingest.label_merged(merged, stores, products, small_dims)
     ranked = ingest.rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
     return ingest.as_transactions(ranked.filter(F.col("_rank") == 1))
@@ -56,7 +58,7 @@ class FactStore:
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, stores: DataFrame,
-                 products: DataFrame, small_dims: bool | None = None):
+                 products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None):
         self.spark = spark
         self.warehouse = warehouse.rstrip("/")
         self.stores = stores

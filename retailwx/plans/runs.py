@@ -8,6 +8,7 @@ data (no long lineage) and a rerun of the same date rewrites the same files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,7 +157,7 @@ def build_tables(chain: SalesWeatherChain, warehouse: str) -> None:
 
 
 def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
-               small_dims: bool) -> DataFrame:
+               small_dims: bool | Mapping[str, bool] | None) -> DataFrame:
     """Fact from the stored loads and ``weather``, written as a full refresh and read back."""
     from retailwx.operators.fact import sales_weather_fact
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def fits_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[b
     return [counts[i] <= max_rows for i in range(len(dfs))]
 
 
+def size_flag(small: bool | Mapping[str, bool] | None, name: str) -> bool | None:
+    """The size verdict for dimension ``name`` from one verdict or a per-dimension mapping."""
+    if isinstance(small, Mapping):
+        return small.get(name)
+    return small
+
+
+def is_small(df: DataFrame, small: bool | None, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """``small`` when the caller knows it, else a bounded count of ``df``."""
+    return fits(df, max_rows) if small is None else small
+
+
 def broadcast_if_small(
     df: DataFrame, small: bool | None = None, max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
@@ -64,6 +77,4 @@ def broadcast_if_small(
     When it is None the frame itself is counted, up to ``max_rows + 1`` rows.
     Otherwise-sized frames are returned unchanged and the join shuffles by key.
     """
-    if small is None:
-        small = fits(df, max_rows)
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, small, max_rows) else df

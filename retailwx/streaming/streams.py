@@ -10,6 +10,8 @@ last committed micro-batch without losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,7 +101,7 @@ class TransactionsStream:
     """
 
     def __init__(self, spark: SparkSession, out: str, stores: DataFrame, products: DataFrame,
-                 small_dims: bool | None = None, buckets: int = 64):
+                 small_dims: bool | Mapping[str, bool] | None = None, buckets: int = 64):
         self.spark = spark
         self.stores = stores
         self.products = products

@@ -86,3 +86,26 @@ def test_size_is_text_and_labels_untouched(spark):
     assert rows_of(load.accepted) == [(1, " Padded ", None, None, "HIGH ", None)]
     stores = ingest.stores_load(shops(spark, [(1, "A", "x", "y", 12, "00042")])).accepted
     assert stores.first()["size"] == "12" and stores.first()["opening_date"] == "00042"
+
+
+def test_shuffle_path_gives_the_same_load_and_fact(spark, data_dir):
+    import os
+
+    from retailwx.operators.fact import sales_weather_fact
+    from retailwx.plans.chain import SalesWeatherChain
+
+    chain = SalesWeatherChain(spark, os.path.join(data_dir, "odd"))
+    lines, stores, products = chain.x.till_lines, chain.stores, chain.products
+    broadcast = ingest.transactions_load(lines, stores, products, True)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = ingest.transactions_load(lines, stores, products, False)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        assert rows_of(shuffled) == rows_of(broadcast)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    mixed = {"stores": True, "products": False, "weather": False}
+    assert rows_of(sales_weather_fact(broadcast, stores, products, chain.weather, mixed)) == \
+        rows_of(sales_weather_fact(broadcast, stores, products, chain.weather, True))
