@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailwx.operators.stats import least_squares_two
+from retailwx.session import ensure_checkpoint_dir
 
 LABELS = ["High", "medium", "low"]
 LABEL_COLUMNS = ["temperature_sensitivity", "rainfall_sensitivity"]
@@ -182,6 +183,7 @@ def store_weather_clusters(store_daily: DataFrame, k: int = 3, seed: int = 7) ->
     temperature relative to mean sales).  Features are standardised before
     clustering.  Stores without weather-matched days are left out.
     """
+    ensure_checkpoint_dir(store_daily.sparkSession)
     s = F.col("daily_sales").cast("double")
     rows = store_daily.filter(F.col("is_rainy").isNotNull())
     agg = rows.groupBy("store_id", "location", "store_size").agg(

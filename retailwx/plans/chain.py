@@ -22,7 +22,7 @@ from retailwx.operators import (
     stores,
     weather,
 )
-from retailwx.session import fits_all
+from retailwx.session import ensure_checkpoint_dir, fits_all
 from retailwx.sources.extracts import Extracts
 
 
@@ -36,6 +36,7 @@ class SalesWeatherChain:
     def __init__(self, spark: SparkSession, root: str, weather_table: DataFrame | None = None,
                  reuse_fact: bool = False):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.x = Extracts(spark, root)
         self._weather_table = weather_table
         self.reuse_fact = reuse_fact

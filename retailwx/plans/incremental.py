@@ -26,6 +26,7 @@ from retailwx.functions.expressions import rain_flag
 from retailwx.operators import ingest
 from retailwx.operators import weather as weather_ops
 from retailwx.operators.fact import sales_weather_fact
+from retailwx.session import ensure_checkpoint_dir
 from retailwx.sources import sinks
 
 FACT_KEY = ["date", "store_id", "product_id"]
@@ -60,6 +61,7 @@ class FactStore:
     def __init__(self, spark: SparkSession, warehouse: str, stores: DataFrame,
                  products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.warehouse = warehouse.rstrip("/")
         self.stores = stores
         self.products = products

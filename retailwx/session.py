@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -13,6 +14,31 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` when needed.
+
+    ``DataFrame.checkpoint`` and the streaming jobs need a folder that every
+    executor can reach.  It is taken from the SparkContext, else from the
+    ``spark.checkpoint.dir`` setting.  Only a local-mode session (a single
+    machine, as in tests) without either gets a fresh folder of its own; on a
+    cluster a missing setting is an error.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retailwx-checkpoints-"))
+    else:
+        raise RuntimeError(
+            "no shared work folder: set spark.checkpoint.dir to a location all executors can reach"
+        )
+    return sc.getCheckpointDir()
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder that jobs write intermediate tables and checkpoints to.
 
@@ -20,13 +46,9 @@ def work_root(spark: SparkSession) -> str:
     folder set with ``SparkContext.setCheckpointDir``), which on a cluster names
     storage that every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir to a location all executors can reach"
-        )
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     return root.rstrip("/")
 
 

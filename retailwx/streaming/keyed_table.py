@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailwx.session import ensure_checkpoint_dir
 from retailwx.sources.sinks import partitions_overwrite
 
 BUCKET = "_bucket"
@@ -30,6 +31,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
                  bucket_keys: list[str] | None = None, buckets: int = 64):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
