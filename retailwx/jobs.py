@@ -390,7 +390,8 @@ def sales_weather_fact_upsert(spark: SparkSession, root: str,
     store = FactStore(spark, fresh_dir(spark, "fact-upsert"), c.stores, c.products, c.small_dims)
     lines = c.x.till_lines
     store.build(lines.filter(F.col("ingested_at") < F.lit(cutoff)), c.weather)
-    store.merge_lines(lines.filter(F.col("ingested_at") >= F.lit(cutoff)))
+    store.merge_lines(lines.filter(F.col("ingested_at") >= F.lit(cutoff)),
+                      f"ingested-from-{cutoff.isoformat()}")
     return store.fact
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,10 @@ class FactStore:
     State: ``merged`` (till lines merged per invoice, time text, store, product
     and customer), ``daily`` (per date, store and product: quantity, sales and
     the number of transactions), ``weather`` and the ``sales_weather_fact``.
+    ``merged`` and ``daily`` are versioned: an update writes the next version
+    beside the current one and a small manifest, written last, names the
+    current version and the batches applied so far.  A batch already applied is
+    skipped, and an update that stops part-way is simply run again.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, stores: DataFrame,
@@ -73,6 +78,22 @@ class FactStore:
     def table(self, name: str) -> DataFrame:
         return sinks.table_scan(self.spark, self._path(name))
 
+    def _manifest(self) -> tuple[int, list[str]]:
+        try:
+            row = self.spark.read.schema("version int, batches array<string>").json(
+                self._path("manifest")).first()
+        except AnalysisException:
+            row = None
+        return (row["version"], list(row["batches"])) if row else (0, [])
+
+    def _write_manifest(self, version: int, batches: list[str]) -> None:
+        self.spark.createDataFrame([(version, batches)], "version int, batches array<string>") \
+            .coalesce(1).write.mode("overwrite").json(self._path("manifest"))
+
+    def _state(self, name: str, version: int | None = None) -> DataFrame:
+        v = self._manifest()[0] if version is None else version
+        return self.table(f"{name}/v={v}")
+
     @property
     def fact(self) -> DataFrame:
         return self.table("sales_weather_fact").select(*schemas.FACT_COLUMNS)
@@ -88,12 +109,13 @@ class FactStore:
     def build(self, lines: DataFrame, weather: DataFrame) -> None:
         """Full build of the state and the fact from ``lines`` and ``weather``."""
         merged = ingest.invoice_line_merge(lines, cluster_by_invoice_product=True)
-        sinks.table_overwrite(merged.drop("line_count"), self._path("merged"))
-        winners = _winners(self.table("merged"), self.stores, self.products, self.small_dims)
-        sinks.table_overwrite(_contributions(winners, 1), self._path("daily"))
+        sinks.table_overwrite(merged.drop("line_count"), self._path("merged/v=0"))
+        winners = _winners(self._state("merged", 0), self.stores, self.products, self.small_dims)
+        sinks.table_overwrite(_contributions(winners, 1), self._path("daily/v=0"))
         sinks.table_overwrite(weather.select(*schemas.WEATHER_COLUMNS), self._path("weather"))
-        fact = self._fact_rows(self.table("daily"), self.table("weather"))
+        fact = self._fact_rows(self._state("daily", 0), self.table("weather"))
         sinks.table_overwrite(fact, self._path("sales_weather_fact"), ["date"])
+        self._write_manifest(0, [])
 
     def _rewrite_fact_dates(self, replacement: DataFrame, affected: DataFrame) -> None:
         """Replace fact rows with keys in ``affected`` by ``replacement`` rows.
@@ -120,11 +142,19 @@ class FactStore:
         path = f"{self._path('sales_weather_fact')}/date={day.isoformat()}"
         empty.drop("date").write.mode("overwrite").parquet(path)
 
-    def merge_lines(self, new_lines: DataFrame) -> None:
-        """Merge till lines that arrived after the build into the state and the fact."""
+    def merge_lines(self, new_lines: DataFrame, batch_id: str) -> None:
+        """Merge a batch of till lines that arrived after the build into the state and fact.
+
+        ``batch_id`` names the batch; merging a batch already applied changes nothing.
+        """
+        version, applied = self._manifest()
+        if batch_id in applied:
+            return
+        merged_now = self._state("merged", version)
+        daily_now = self._state("daily", version)
         delta = ingest.invoice_line_merge(new_lines).drop("line_count")
         touched = delta.select(*INVOICE_KEY).distinct()
-        old = self.table("merged").join(touched, INVOICE_KEY, "left_semi")
+        old = merged_now.join(touched, INVOICE_KEY, "left_semi")
         combined = old.unionByName(delta).groupBy(*MERGED_KEY).agg(
             F.sum("quantity").cast("long").alias("quantity"),
             F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
@@ -139,23 +169,20 @@ class FactStore:
         ).checkpoint()
         affected = change.select(*FACT_KEY)
         daily = (
-            self.table("daily").join(affected, FACT_KEY, "left_semi").unionByName(change)
+            daily_now.join(affected, FACT_KEY, "left_semi").unionByName(change)
             .groupBy(*FACT_KEY).agg(
                 F.sum("quantity").cast("long").alias("quantity"),
                 F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"),
                 F.sum("transactions").cast("long").alias("transactions"),
             ).filter(F.col("transactions") > 0)
         ).checkpoint()
-        new_merged = (
-            self.table("merged").join(touched, INVOICE_KEY, "left_anti").unionByName(combined)
-        ).checkpoint()
-        new_daily = (
-            self.table("daily").join(affected, FACT_KEY, "left_anti").unionByName(daily)
-        ).checkpoint()
+        new_merged = merged_now.join(touched, INVOICE_KEY, "left_anti").unionByName(combined)
+        new_daily = daily_now.join(affected, FACT_KEY, "left_anti").unionByName(daily)
+        sinks.table_overwrite(new_merged, self._path(f"merged/v={version + 1}"))
+        sinks.table_overwrite(new_daily, self._path(f"daily/v={version + 1}"))
         self._rewrite_fact_dates(self._fact_rows(daily, self.table("weather")).checkpoint(),
                                  affected)
-        sinks.table_overwrite(new_merged, self._path("merged"))
-        sinks.table_overwrite(new_daily, self._path("daily"))
+        self._write_manifest(version + 1, applied + [batch_id])
 
     def refresh_weather(self, responses: DataFrame, locations: DataFrame,
                         small_locations: bool | None = None) -> None:

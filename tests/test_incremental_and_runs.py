@@ -26,8 +26,10 @@ def test_upsert_rerun_changes_nothing(spark, data_dir):
     lines = c.x.till_lines
     store.build(lines.filter(F.col("ingested_at") < cutoff), c.weather)
     late = lines.filter(F.col("ingested_at") >= cutoff)
-    store.merge_lines(late)
+    store.merge_lines(late, "late")
     once = rows_of(store.fact)
+    store.merge_lines(late, "late")                    # the same batch again: no change
+    assert rows_of(store.fact) == once
     store.refresh_weather(c.x.weather_responses, c.x.city_locations)
     assert rows_of(store.fact) == once
     assert once == rows_of(jobs.sales_weather_fact(spark, root))
