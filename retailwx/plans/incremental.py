@@ -114,7 +114,7 @@ class FactStore:
         sinks.table_overwrite(_contributions(winners, 1), self._path("daily/v=0"))
         sinks.table_overwrite(weather.select(*schemas.WEATHER_COLUMNS), self._path("weather"))
         fact = self._fact_rows(self._state("daily", 0), self.table("weather"))
-        sinks.table_overwrite(fact, self._path("sales_weather_fact"), ["date"])
+        sinks.table_overwrite(fact, self._path("sales_weather_fact"), ["date"], ["store_id"])
         self._write_manifest(0, [])
 
     def _rewrite_fact_dates(self, replacement: DataFrame, affected: DataFrame) -> None:
@@ -132,7 +132,8 @@ class FactStore:
         partitions = kept.unionByName(replacement.select(*schemas.FACT_COLUMNS)).checkpoint()
         emptied = dates.join(partitions.select("date").distinct(), "date", "left_anti").collect()
         if not partitions.isEmpty():
-            sinks.partitions_overwrite(partitions, self._path("sales_weather_fact"), ["date"])
+            sinks.partitions_overwrite(partitions, self._path("sales_weather_fact"), ["date"],
+                                       ["store_id"])
         for row in emptied:
             # a date whose every row disappeared keeps no rows
             self._drop_partition(row["date"])

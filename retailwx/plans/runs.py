@@ -151,7 +151,7 @@ def build_tables(chain: SalesWeatherChain, warehouse: str) -> None:
     sinks.table_overwrite(chain.stores_parts.set_aside, f"{warehouse}/stores_set_aside")
     sinks.table_overwrite(chain.products, f"{warehouse}/products")
     sinks.table_overwrite(chain.products_parts.set_aside, f"{warehouse}/products_set_aside")
-    sinks.table_overwrite(chain.transactions, f"{warehouse}/transactions", ["date"])
+    sinks.table_overwrite(chain.transactions, f"{warehouse}/transactions")
     sinks.table_overwrite(chain.transactions_parts.set_aside,
                           f"{warehouse}/transactions_set_aside")
 
@@ -165,8 +165,7 @@ def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
     products = sinks.table_scan(spark, f"{warehouse}/products")
     transactions = sinks.table_scan(spark, f"{warehouse}/transactions")
     fact = sales_weather_fact(transactions, stores, products, weather, small_dims)
-    sinks.table_overwrite(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/sales_weather_fact",
-                          ["date"])
+    sinks.table_overwrite(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/sales_weather_fact")
     return sinks.table_scan(spark, f"{warehouse}/sales_weather_fact").select(
         *schemas.FACT_COLUMNS
     )

@@ -1,8 +1,8 @@
 """The stored weather table, replaced one day at a time.
 
-The table is Parquet partitioned by ``date``.  Replacing a day rewrites only
-that day's folder, so a rerun of a day is idempotent and other days are never
-touched.  A progress record names the last completed day, so a replay that
+The table is Parquet partitioned by month.  Replacing a day rewrites only the
+folder of that day's month (its other days are carried over unchanged), so a
+rerun of a day is idempotent and other months are never touched.  A progress record names the last completed day, so a replay that
 stops can resume after it.
 """
 
@@ -19,6 +19,13 @@ from retailwx.operators import weather as weather_ops
 from retailwx.sources.sinks import WEATHER_DDL, partitions_overwrite
 
 
+MONTH = "month"
+
+
+def _month():
+    return F.date_format(F.col("date"), "yyyy-MM")
+
+
 class DuplicateCityDay(ValueError):
     """A weather batch holds two rows for one date and city."""
 
@@ -31,14 +38,15 @@ class WeatherTable:
         self.path = path.rstrip("/")
         self.progress_path = self.path + "_progress"
 
-    def read(self) -> DataFrame:
-        """The table, or an empty frame before the first write."""
+    def _stored(self) -> DataFrame:
         try:
-            return self.spark.read.schema(WEATHER_DDL).parquet(self.path).select(
-                *schemas.WEATHER_COLUMNS
-            )
+            return self.spark.read.schema(f"{WEATHER_DDL}, {MONTH} string").parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], WEATHER_DDL)
+            return self.spark.createDataFrame([], f"{WEATHER_DDL}, {MONTH} string")
+
+    def read(self) -> DataFrame:
+        """The table, or an empty frame before the first write."""
+        return self._stored().select(*schemas.WEATHER_COLUMNS)
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -56,7 +64,17 @@ class WeatherTable:
         )
 
     def _write_days(self, rows: DataFrame) -> None:
-        partitions_overwrite(rows.select(*schemas.WEATHER_COLUMNS), self.path, ["date"])
+        """Store ``rows`` in place of every stored row of the days they cover."""
+        rows = rows.select(*schemas.WEATHER_COLUMNS).withColumn(MONTH, _month())
+        days = rows.select("date").distinct()
+        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
+        kept = (
+            self._stored().filter(F.col(MONTH).isin(months))
+            .join(days, "date", "left_anti")
+        )
+        # materialised before the month folders it was read from are overwritten
+        content = kept.unionByName(rows).checkpoint()
+        partitions_overwrite(content, self.path, [MONTH])
 
     def replace_day(self, batch: DataFrame, day: dt.date) -> None:
         """Replace ``day`` with the batch's rows of that day.

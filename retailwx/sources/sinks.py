@@ -22,18 +22,36 @@ WEATHER_DDL = (
 )
 
 
-def table_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a Parquet table."""
-    writer = df.write.mode("overwrite")
+def _laid_out(df: DataFrame, partition_by: list[str], spread_by: list[str] | None) -> DataFrame:
+    """Lay rows out so that a partitioned write makes few files.
+
+    Without ``spread_by`` rows are hash-partitioned by the partition columns:
+    one task, hence one file, per partition value, which suits tables with a
+    small amount of data per value (such as a day of weather).  With
+    ``spread_by`` they are range-partitioned by the partition columns and then
+    ``spread_by``, so a large partition value spans several tasks while each
+    task still covers a contiguous run of values.
+    """
+    if spread_by:
+        return df.repartitionByRange(*partition_by, *spread_by)
+    return df.repartition(*partition_by)
+
+
+def table_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                    spread_by: list[str] | None = None) -> None:
+    """Full refresh of a Parquet table, optionally partitioned by columns."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _laid_out(df, partition_by, spread_by).write.mode("overwrite").partitionBy(
+            *partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
-def partitions_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def partitions_overwrite(df: DataFrame, path: str, partition_by: list[str],
+                         spread_by: list[str] | None = None) -> None:
     """Replace only the partitions that ``df`` has rows for; others are kept."""
     (
-        df.write.mode("overwrite")
+        _laid_out(df, partition_by, spread_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
