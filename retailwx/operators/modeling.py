@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from retailwx.operators.stats import least_squares_two
 from retailwx.session import ensure_checkpoint_dir
 
-LABELS = ["High", "medium", "low"]
 LABEL_COLUMNS = ["temperature_sensitivity", "rainfall_sensitivity"]
 FEATURES = ["temperature_response", "rain_response", "log_mean_sales"]
 

@@ -26,6 +26,12 @@ from retailwx.session import ensure_checkpoint_dir, fits_all
 from retailwx.sources.extracts import Extracts
 
 
+# Broadcast verdicts per (Spark application, folder of extracts).  They only
+# choose between a broadcast and a shuffled join, so one check per folder and
+# application is enough; a new application (a new run) checks again.
+_SIZE_VERDICTS: dict[tuple[str, str], list[bool]] = {}
+
+
 class SalesWeatherChain:
     """Loads, weather, fact and analyses over the extracts under ``root``.
 
@@ -44,8 +50,13 @@ class SalesWeatherChain:
     # size checks
     @cached_property
     def _sizes(self) -> list[bool]:
-        return fits_all([self.x.shop_sites, self.x.product_catalog, self.x.weather_responses,
-                         self.x.city_locations])
+        key = (self.spark.sparkContext.applicationId, self.x.root)
+        if key not in _SIZE_VERDICTS:
+            _SIZE_VERDICTS[key] = fits_all([
+                self.x.shop_sites, self.x.product_catalog, self.x.weather_responses,
+                self.x.city_locations,
+            ])
+        return _SIZE_VERDICTS[key]
 
     @property
     def small_dims(self) -> dict[str, bool]:

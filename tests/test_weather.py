@@ -108,3 +108,13 @@ def test_weather_by_store_is_exact(spark):
     wx = records(spark, [(D1, "Alder Bay", "East", 20.0, 10.0, None, 0.0)])
     got = rows_of(W.weather_by_store(wx, stores))
     assert [(r[1], r[-1]) for r in got] == [(1, False), (4, False)]
+
+
+def test_replace_day_operator(spark):
+    current = records(spark, [(D1, "A", "East", 20.0, 10.0, 0.0, 0.0),
+                              (D2, "A", "East", 21.0, 10.0, 0.0, 0.0)])
+    batch = records(spark, [(D2, "A", "East", 25.0, 10.0, 0.0, 0.0),
+                            (D1, "B", "West", 1.0, 1.0, 0.0, 0.0)])
+    got = rows_of(W.weather_replace_day(current, batch, D2))
+    assert got == [(D1, "A", "East", 20.0, 10.0, 0.0, 0.0), (D2, "A", "East", 25.0, 10.0, 0.0, 0.0)]
+    assert rows_of(W.weather_replace_day(current, records(spark, []), D2)) == rows_of(current)
