@@ -314,8 +314,7 @@ def weather_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows, quantity and sales at each stage from till lines to the fact."""
     c = _chain(spark, root)
-    # every stage reads the merged and ranked rows: compute them once
-    ranked = ingest.ranked_merge(c.x.till_lines, c.stores, c.products, c.small_dims).checkpoint()
+    ranked = ingest.ranked_merge(c.x.till_lines, c.stores, c.products, c.small_dims)
     fact_rows = fact_ops.sales_weather_fact(
         ingest.split_ranked(ranked).accepted, c.stores, c.products, c.weather, c.small_dims
     )
@@ -341,9 +340,8 @@ def ingestion_lag_profile(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_customers_region_rain(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers by store region and rain flag."""
     c = _chain(spark, root)
-    by_store = weather.weather_by_store(c.weather, c.stores, c.small_dims["stores"])
-    return stats.approx_distinct_customers_region_rain(c.transactions, c.stores, by_store,
-                                                       c.small_dims["stores"])
+    return stats.approx_distinct_customers_region_rain(c.transactions, c.stores, c.weather,
+                                                       c.small_dims)
 
 
 def approx_store_day_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:

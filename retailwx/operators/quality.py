@@ -139,44 +139,54 @@ def weather_fetch_quality(
     )
 
 
-def _stage(df: DataFrame, stage: str, quantity: str, sales: str) -> DataFrame:
-    return df.agg(
-        F.lit(stage).alias("stage"),
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(quantity), F.lit(0)).cast("long").alias("quantity"),
-        F.coalesce(exact_sum(F.col(sales)), F.lit(0).cast("decimal(18,2)")).alias("sales"),
-    )
+def _stages(df: DataFrame, stages: list[tuple[str, Column]], quantity: str,
+            sales: str) -> DataFrame:
+    """Rows, quantity and sales of several subsets of ``df`` in one aggregate pass.
+
+    ``stages`` pairs each stage name with the condition selecting its rows; the
+    one-row result is unpivoted into one row per stage.
+    """
+    q = F.coalesce(F.col(quantity).cast("long"), F.lit(0))
+    m = F.coalesce(F.col(sales).cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))
+    aggs = []
+    for i, (_, cond) in enumerate(stages):
+        aggs += [
+            F.count_if(cond).alias(f"r{i}"),
+            F.coalesce(F.sum(F.when(cond, q)), F.lit(0)).cast("long").alias(f"q{i}"),
+            F.coalesce(F.sum(F.when(cond, m)), F.lit(0)).cast("decimal(18,2)").alias(f"s{i}"),
+        ]
+    totals = df.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(f"r{i}").alias("rows"),
+                 F.col(f"q{i}").alias("quantity"), F.col(f"s{i}").alias("sales"))
+        for i, (name, _) in enumerate(stages)
+    ])
+    return totals.select(F.inline(rows))
 
 
 def load_reconciliation(lines: DataFrame, ranked: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows, quantity and sales at each stage from raw till lines to the fact.
 
     ``ranked`` is the ``ranked_merge`` of the lines (merged rows with reason and
-    rank); the fact should be built from its accepted rows.  Every stage is a
-    global aggregate, combined map-side, and the stages are unioned into one
-    small table.
+    rank) and ``fact`` the fact built from its accepted rows.  Three aggregate
+    passes (raw lines, merged rows, fact) give all nine stages; each is a
+    global aggregate combined map-side, so nothing is gathered in one place.
     """
-    dropped = lines.filter(~F.coalesce(ingest.merge_keys_present(), F.lit(False)))
-    load = ingest.split_ranked(ranked)
-    set_aside = load.set_aside
-    stages = [
-        _stage(lines, "raw", "quantity", "line_total"),
-        _stage(dropped, "null key", "quantity", "line_total"),
-        _stage(ranked, "merged", "quantity", "total_amount"),
-        _stage(set_aside.filter(F.col("reason") == "bad date"), "bad date", "quantity",
-               "total_amount"),
-        _stage(set_aside.filter(F.col("reason") == "unknown store"), "unknown store", "quantity",
-               "total_amount"),
-        _stage(set_aside.filter(F.col("reason") == "unknown product"), "unknown product",
-               "quantity", "total_amount"),
-        _stage(load.duplicates, "duplicate", "quantity", "total_amount"),
-        _stage(load.accepted, "accepted", "quantity", "total_amount"),
-        _stage(fact, "fact", "quantity", "total_sales"),
-    ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+    keys = F.coalesce(ingest.merge_keys_present(), F.lit(False))
+    reason = F.col("reason")
+    rank = F.col("_rank")
+    line_stages = _stages(lines, [("raw", F.lit(True)), ("null key", ~keys)],
+                          "quantity", "line_total")
+    merged_stages = _stages(ranked, [
+        ("merged", F.lit(True)),
+        ("bad date", F.coalesce(reason == "bad date", F.lit(False))),
+        ("unknown store", F.coalesce(reason == "unknown store", F.lit(False))),
+        ("unknown product", F.coalesce(reason == "unknown product", F.lit(False))),
+        ("duplicate", F.coalesce(rank > 1, F.lit(False))),
+        ("accepted", F.coalesce(rank == 1, F.lit(False))),
+    ], "quantity", "total_amount")
+    fact_stage = _stages(fact, [("fact", F.lit(True))], "quantity", "total_sales")
+    return line_stages.unionByName(merged_stages).unionByName(fact_stage)
 
 
 def sensitivity_label_audit(products: DataFrame) -> DataFrame:

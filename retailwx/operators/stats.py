@@ -8,10 +8,13 @@ per-group sums of centred cross products.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailwx.session import broadcast_if_small
+from retailwx.functions.expressions import rain_flag
+from retailwx.session import broadcast_if_small, size_flag
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps the error
 # well inside 5% while each sketch stays a few kilobytes.
@@ -23,13 +26,25 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_customers_region_rain(
     transactions: DataFrame,
     stores: DataFrame,
-    weather_by_store: DataFrame,
-    small: bool | None = None,
+    weather: DataFrame,
+    small: bool | Mapping[str, bool] | None = None,
 ) -> DataFrame:
-    """Transactions and approximate distinct customers by store region and rain flag."""
-    regions = broadcast_if_small(stores.select("store_id", "region"), small)
-    rain = weather_by_store.select("date", "store_id", "is_rainy")
-    rows = transactions.join(regions, "store_id", "left").join(rain, ["date", "store_id"], "left")
+    """Transactions and approximate distinct customers by store region and rain flag.
+
+    Each transaction takes its store's region and the rain flag of the store
+    city's weather that day (null without weather), exactly as the weather is
+    attached to stores.  Both joins go to dimension-sized tables (stores, and
+    weather keyed by city and day), which are broadcast when their size allows.
+    """
+    dims = broadcast_if_small(stores.select("store_id", "region", "location"),
+                              size_flag(small, "stores"))
+    wx = broadcast_if_small(weather.select(
+        F.col("date").alias("_wx_date"), F.col("city").alias("_wx_city"),
+        rain_flag(F.col("rain_sum")).alias("is_rainy"),
+    ), size_flag(small, "weather"))
+    rows = transactions.join(dims, "store_id", "left").join(
+        wx, (F.col("date") == F.col("_wx_date")) & (F.col("location") == F.col("_wx_city")), "left"
+    )
     return rows.groupBy("region", "is_rainy").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("distinct_customers"),

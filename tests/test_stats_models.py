@@ -55,9 +55,10 @@ def test_approximate_aggregates_within_tolerance(spark):
         [(i, dt.date(2024, 1, 1), 1, 1, 1, Decimal("1.00"), i % 3000) for i in range(20000)],
         "transaction_id long, date date, store_id long, product_id long, quantity long, "
         "total_amount decimal(18,2), customer_id long")
-    stores = spark.createDataFrame([(1, "North")], "store_id long, region string")
-    by_store = spark.createDataFrame([], "date date, store_id long, is_rainy boolean")
-    got = stats.approx_distinct_customers_region_rain(customers, stores, by_store).first()
+    stores = spark.createDataFrame([(1, "North", "A")], "store_id long, region string, "
+                                                        "location string")
+    weather = spark.createDataFrame([], "date date, city string, rain_sum double")
+    got = stats.approx_distinct_customers_region_rain(customers, stores, weather).first()
     assert got["transactions"] == 20000
     assert abs(got["distinct_customers"] - 3000) <= 150
 
@@ -113,3 +114,39 @@ def test_clusters_separate_response_groups(spark):
     forecast = modeling.store_sales_forecast(sd, wx, horizon_days=3)
     assert forecast.count() == 36
     assert forecast.filter("forecast_sales < 0").count() == 0
+
+
+def test_approximate_jobs_against_exact_counts_and_ranks(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from retailwx import jobs
+
+    root = os.path.join(data_dir, "odd")
+    approx = {(r["region"], r["is_rainy"]): r for r in
+              jobs.approx_distinct_customers_region_rain(spark, root).collect()}
+    chain_fact = jobs.sales_weather_fact(spark, root)
+    rain = chain_fact.select("date", "store_id", "is_rainy").distinct()
+    exact = (jobs.transactions_load(spark, root)
+             .join(jobs.stores_load(spark, root).select("store_id", "region"), "store_id", "left")
+             .join(rain, ["date", "store_id"], "left")
+             .groupBy("region", "is_rainy")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("d")))
+    for row in exact.collect():
+        got = approx[(row["region"], row["is_rainy"])]
+        assert got["transactions"] == row["n"]
+        assert abs(got["distinct_customers"] - row["d"]) <= 0.05 * row["d"]
+    assert len(approx) == exact.count()
+    temps = jobs.sales_weather_fact(spark, root).filter(
+        F.col("region").isNotNull() & F.col("temperature_max").isNotNull())
+    by_region = {}
+    for r in temps.select("region", "temperature_max").collect():
+        by_region.setdefault(r[0], []).append(r[1])
+    for row in jobs.approx_temperature_quantiles_by_region(spark, root).collect():
+        values = sorted(by_region[row["region"]])
+        assert row["rows"] == len(values)
+        for q, name in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
