@@ -638,3 +638,19 @@ SELECT * FROM weather WHERE date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'
 UNION ALL
 SELECT DATE '2024-01-01', 'Unknown', 'Unknown', 25.0, 15.0, 0.0, 0.0
 WHERE NOT EXISTS (SELECT 1 FROM weather WHERE date = DATE '2024-01-01')""")
+SALES_WEATHER_INSIGHTS_RUN = FINDINGS_DIGEST_TODAY
+
+_RUN_DAY = "DATE '2025-06-30'"
+DAILY_SALES_WEATHER_RUN = (
+    FINDINGS_DIGEST_TODAY
+    .replace("strftime(current_date, '%Y-%m-%d')", f"strftime({_RUN_DAY}, '%Y-%m-%d')")
+    .replace("LEFT JOIN weather w ON w.date = d.date AND w.city = s.location",
+             "LEFT JOIN weather_to_run_day w ON w.date = d.date AND w.city = s.location")
+    .replace("\ndaily AS (", f"""
+weather_to_run_day AS (
+  SELECT * FROM weather WHERE date BETWEEN DATE '2024-01-01' AND {_RUN_DAY}
+  UNION ALL
+  SELECT DATE '2024-01-01', 'Unknown', 'Unknown', 25.0, 15.0, 0.0, 0.0
+  WHERE NOT EXISTS (SELECT 1 FROM weather WHERE date = DATE '2024-01-01')),
+daily AS (""", 1)
+)
