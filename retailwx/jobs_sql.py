@@ -654,3 +654,43 @@ weather_to_run_day AS (
   WHERE NOT EXISTS (SELECT 1 FROM weather WHERE date = DATE '2024-01-01')),
 daily AS (""", 1)
 )
+
+
+def _signed_pct(region: str) -> str:
+    return (
+        f"coalesce((SELECT '{region}: ' || CASE WHEN sales_change_pct < 0 THEN '-' ELSE '+' END"
+        " || printf('%.2f', floor(abs(sales_change_pct) * 100 + 0.5) / 100)"
+        " || '% on rainy days. ' FROM region_impact"
+        f" WHERE region = '{region}' AND sales_change_pct IS NOT NULL), '')"
+    )
+
+
+FINDINGS_CONCLUSIONS = _with(f"""
+SELECT 'Weather Impact by Region' AS title,
+       'Regional analysis: ' || {_signed_pct('North')} || {_signed_pct('South')}
+       || {_signed_pct('Central')} AS content
+UNION ALL
+SELECT 'Weather-Sensitive Products',
+       'Weather-sensitive products: '
+       || coalesce((SELECT product || ' has the best sales in ' || best_temperature
+                    || ' conditions and the lowest in ' || worst_temperature
+                    || ' conditions, with a difference of ' || sales_difference_percentage
+                    || '. ' FROM temperature_findings WHERE position = 1), '')
+       || coalesce((SELECT product || ' performs better on ' || performs_better_on
+                    || ' with a difference of ' || sales_difference_percentage || '.'
+                    FROM rain_findings WHERE position = 1), '')
+UNION ALL
+SELECT 'Store Performance by Size in Different Weather Conditions',
+       'Store performance by size: '
+       || coalesce((SELECT 'Small stores have ' || s.rainy_days_impact
+                    || ' while large stores have ' || l.rainy_days_impact || '. '
+                    FROM size_findings s, size_findings l
+                    WHERE s.store_size = 'Small' AND l.store_size = 'Large'
+                      AND s.sales_change_pct IS NOT NULL AND l.sales_change_pct IS NOT NULL), '')
+       || coalesce((SELECT 'Small stores perform best in ' || s.best_temperature_range
+                    || ' temperature conditions, while large stores perform best in '
+                    || l.best_temperature_range || ' conditions.'
+                    FROM size_findings s, size_findings l
+                    WHERE s.store_size = 'Small' AND l.store_size = 'Large'
+                      AND s.best_temperature_range IS NOT NULL
+                      AND l.best_temperature_range IS NOT NULL), '')""")
