@@ -38,7 +38,7 @@ def sales_weather_fact(
     same date.  Sales without weather keep null metrics and a null rain flag.
     Stores and the weather table are dimension-sized and are broadcast when the
     size check allows; products are broadcast under the same check.
-    ``small_dims`` is the caller's size verdict, one for all three or one per
+    ``small_dims`` is the caller's size decision, one for all three or one per
     dimension (``stores``, ``products``, ``weather``); when None each side is
     counted.
     """

@@ -177,7 +177,7 @@ def label_merged(
     Reasons, first match wins: ``bad date``, ``unknown store``, ``unknown product``.
     The store and product id lists are broadcast when their size allows, which
     keeps the merged rows in their invoice-and-product partitioning.
-    ``small_dims`` is the caller's size verdict, one for both lists or one per
+    ``small_dims`` is the caller's size decision, one for both lists or one per
     dimension (``stores``, ``products``).  When a list is too large to
     broadcast, its join shuffles by that id, and the result is hash-partitioned
     again by invoice and product: ranking must never run in partitions keyed by

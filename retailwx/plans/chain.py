@@ -26,10 +26,10 @@ from retailwx.session import ensure_checkpoint_dir, fits_all
 from retailwx.sources.extracts import Extracts
 
 
-# Broadcast verdicts per (Spark application, folder of extracts).  They only
+# Broadcast decisions per (Spark application, folder of extracts).  They only
 # choose between a broadcast and a shuffled join, so one check per folder and
 # application is enough; a new application (a new run) checks again.
-_SIZE_VERDICTS: dict[tuple[str, str], list[bool]] = {}
+_SIZE_DECISIONS: dict[tuple[str, str], list[bool]] = {}
 
 
 class SalesWeatherChain:
@@ -51,12 +51,12 @@ class SalesWeatherChain:
     @cached_property
     def _sizes(self) -> list[bool]:
         key = (self.spark.sparkContext.applicationId, self.x.root)
-        if key not in _SIZE_VERDICTS:
-            _SIZE_VERDICTS[key] = fits_all([
+        if key not in _SIZE_DECISIONS:
+            _SIZE_DECISIONS[key] = fits_all([
                 self.x.shop_sites, self.x.product_catalog, self.x.weather_responses,
                 self.x.city_locations,
             ])
-        return _SIZE_VERDICTS[key]
+        return _SIZE_DECISIONS[key]
 
     @property
     def small_dims(self) -> dict[str, bool]:

@@ -78,7 +78,7 @@ def fits_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[b
 
 
 def size_flag(small: bool | Mapping[str, bool] | None, name: str) -> bool | None:
-    """The size verdict for dimension ``name`` from one verdict or a per-dimension mapping."""
+    """The size decision for dimension ``name`` from one decision or a per-dimension mapping."""
     if isinstance(small, Mapping):
         return small.get(name)
     return small
@@ -94,7 +94,7 @@ def broadcast_if_small(
 ) -> DataFrame:
     """Mark ``df`` for broadcast only when its size is known to be bounded.
 
-    ``small`` is the caller's verdict, typically from the row count of the raw
+    ``small`` is the caller's decision, typically from the row count of the raw
     extract the frame derives from (an upper bound that costs a metadata read).
     When it is None the frame itself is counted, up to ``max_rows + 1`` rows.
     Otherwise-sized frames are returned unchanged and the join shuffles by key.
