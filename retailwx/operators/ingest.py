@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailwx import schemas
-from retailwx.functions.expressions import exact_sum, sale_timestamp
+from retailwx.functions.expressions import exact_sum, money, sale_date, sale_timestamp
 from retailwx.session import is_small, size_flag
 
 MERGE_KEYS = ["invoice_id", "sale_time", "store_id", "product_id", "customer_id"]
@@ -131,17 +131,32 @@ def dimension_violations(shop_sites: DataFrame, product_catalog: DataFrame) -> D
     return stores.unionByName(products)
 
 
-def merge_keys_present() -> F.Column:
-    """True when all five merge keys of a till line are present."""
+def merge_keys_present(columns: list[str] | None = None) -> F.Column:
+    """True when every column in ``columns`` (the five merge keys by default) is present."""
     cond = F.lit(True)
-    for k in MERGE_KEYS:
+    for k in columns or MERGE_KEYS:
         cond = cond & F.col(k).isNotNull()
     return cond
 
 
-def drop_null_keys(lines: DataFrame) -> DataFrame:
-    """Till lines with all five merge keys present."""
-    return lines.filter(merge_keys_present())
+def drop_null_keys(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows with every column in ``columns`` present (the five merge keys by default)."""
+    return df.filter(merge_keys_present(columns))
+
+
+def transactions_conform(lines: DataFrame) -> DataFrame:
+    """Till lines as transactions-table columns, one row per line.
+
+    The raw sale time text is kept (merging compares it exactly) beside the
+    parsed calendar ``date``, which is null for text that is not a valid
+    ``yyyy-MM-dd`` date with an optional time.
+    """
+    return lines.select(
+        F.col("invoice_id").alias("transaction_id"), "sale_time",
+        sale_date(F.col("sale_time")).alias("date"), "store_id", "product_id",
+        F.col("quantity").cast("long").alias("quantity"),
+        money(F.col("line_total")).alias("total_amount"), "customer_id",
+    )
 
 
 def invoice_line_merge(lines: DataFrame, cluster_by_invoice_product: bool = False) -> DataFrame:

@@ -21,6 +21,11 @@ from retailwx.session import broadcast_if_small
 HIGH = "High"
 
 
+def high_sensitivity_filter(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose sensitivity label in ``column`` is exactly ``High`` (case and spaces matter)."""
+    return df.filter(F.col(column) == HIGH)
+
+
 def product_daily_sales(
     fact: DataFrame, products: DataFrame, small_products: bool | None = None
 ) -> DataFrame:
@@ -80,7 +85,7 @@ def product_rain_summary(product_daily: DataFrame) -> DataFrame:
 
 def product_band_means(product_daily: DataFrame) -> DataFrame:
     """Mean daily sales of temperature-``High`` products by name and band."""
-    banded = product_daily.filter(F.col("temperature_sensitivity") == HIGH).withColumn(
+    banded = high_sensitivity_filter(product_daily, "temperature_sensitivity").withColumn(
         "temperature_range", binned_band(F.col("temperature_max"), UNKNOWN)
     )
     return (
@@ -93,9 +98,8 @@ def product_band_means(product_daily: DataFrame) -> DataFrame:
 def product_rain_means(product_daily: DataFrame) -> DataFrame:
     """Mean daily sales of rainfall-``High`` products by name and rain flag."""
     return (
-        product_daily.filter(
-            (F.col("rainfall_sensitivity") == HIGH) & F.col("product_name").isNotNull()
-            & F.col("is_rainy").isNotNull()
+        high_sensitivity_filter(product_daily, "rainfall_sensitivity").filter(
+            F.col("product_name").isNotNull() & F.col("is_rainy").isNotNull()
         )
         .groupBy("product_name", "is_rainy")
         .agg((F.sum("total_sales").cast("double") / F.count(F.lit(1))).alias("avg_sales"))

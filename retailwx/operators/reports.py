@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from retailwx.functions.expressions import mean_of_money, report_band
 
 
+def report_sort(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending sort on ``keys`` with nulls last (false sorts before true)."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def sales_by_region_weather(fact: DataFrame) -> DataFrame:
     """Report 1: total and mean fact-row sales by region and rain flag; null groups kept."""
     return fact.groupBy("region", "is_rainy").agg(

@@ -71,6 +71,25 @@ def decode_daily_body(body: F.Column) -> F.Column:
     return F.struct(*fields)
 
 
+def weather_payload_decode(
+    responses: DataFrame, locations: DataFrame, small_locations: bool | None = None
+) -> DataFrame:
+    """Every status-200 response decoded: response id, date, city, region and metrics.
+
+    Other statuses give no row.  A body without the daily arrays, an empty
+    array or a null element gives null metrics.
+    """
+    regions = broadcast_if_small(locations.select("city", F.col("region")), small_locations)
+    decoded = responses.filter(F.col("status") == 200).select(
+        "response_id", "fetched_at", F.col("request_date").alias("date"), "city",
+        decode_daily_body(F.col("body")).alias("m"),
+    )
+    return decoded.join(regions, "city", "left").select(
+        "response_id", "fetched_at", "date", "city", "region",
+        *[F.col(f"m.{c}").alias(c) for c in METRICS],
+    )
+
+
 def latest_success(responses: DataFrame) -> DataFrame:
     """Per city and request date, the body of the latest status-200 response.
 
@@ -164,6 +183,24 @@ def placeholder_row(spark, day: dt.date) -> DataFrame:
     )
 
 
+def weather_placeholder(current: DataFrame, day: dt.date) -> DataFrame:
+    """The weather table with the placeholder for ``day`` added when the table is empty.
+
+    Used when a day's weather is missing: an empty table gets one ``Unknown``
+    record so that later steps have a row; a table with any rows is returned
+    unchanged.  The emptiness test is a one-row aggregate, not a driver action.
+    """
+    city, region, tmax, tmin, rain, hours = PLACEHOLDER
+    rows = current.select(*schemas.WEATHER_COLUMNS)
+    marker = rows.agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 0)
+    placeholder = marker.select(
+        F.lit(day).alias("date"), F.lit(city).alias("city"), F.lit(region).alias("region"),
+        F.lit(tmax).alias("temperature_max"), F.lit(tmin).alias("temperature_min"),
+        F.lit(rain).alias("rain_sum"), F.lit(hours).alias("precipitation_hours"),
+    )
+    return rows.unionByName(placeholder)
+
+
 def duplicate_city_days(batch: DataFrame) -> DataFrame:
     """Rows of a weather batch whose (date, city) occurs more than once."""
     counts = batch.groupBy("date", "city").count().filter(F.col("count") > 1).drop("count")

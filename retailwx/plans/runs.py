@@ -173,16 +173,17 @@ def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
 
 def write_reports(fact: DataFrame, out: str) -> None:
     """The three sales reports as sorted CSV files."""
-    sinks.report_csv_sink(report_ops.sales_by_region_weather(fact),
-                          f"{out}/sales_by_region_weather",
-                          [F.asc_nulls_last("region"), F.asc_nulls_last("is_rainy")])
-    sinks.report_csv_sink(report_ops.product_sales_by_temperature(fact),
-                          f"{out}/product_sales_by_temperature",
-                          [F.asc_nulls_last("category"), F.asc_nulls_last("product_name"),
-                           F.asc_nulls_last("temperature_range")])
-    sinks.report_csv_sink(report_ops.store_sales_by_size_weather(fact),
-                          f"{out}/store_sales_by_size_weather",
-                          [F.asc_nulls_last("store_size"), F.asc_nulls_last("is_rainy")])
+    sinks.report_csv_sink(
+        report_ops.report_sort(report_ops.sales_by_region_weather(fact), ["region", "is_rainy"]),
+        f"{out}/sales_by_region_weather")
+    sinks.report_csv_sink(
+        report_ops.report_sort(report_ops.product_sales_by_temperature(fact),
+                               ["category", "product_name", "temperature_range"]),
+        f"{out}/product_sales_by_temperature")
+    sinks.report_csv_sink(
+        report_ops.report_sort(report_ops.store_sales_by_size_weather(fact),
+                               ["store_size", "is_rainy"]),
+        f"{out}/store_sales_by_size_weather")
 
 
 def daily_sales_weather_run(

@@ -109,3 +109,22 @@ def test_shuffle_path_gives_the_same_load_and_fact(spark, data_dir):
     mixed = {"stores": True, "products": False, "weather": False}
     assert rows_of(sales_weather_fact(broadcast, stores, products, chain.weather, mixed)) == \
         rows_of(sales_weather_fact(broadcast, stores, products, chain.weather, True))
+
+
+def test_conform_filters_and_generic_null_keys(spark):
+    from retailwx.operators import products as product_ops
+    from retailwx.operators import reports
+
+    lines = till(spark, [("INV-9", "2024-03-05T10:00:00", 1, 10, None, 2, 3.5),
+                         ("INV-9", "bad", 1, 10, 7, 1, 1.0)])
+    conformed = rows_of(ingest.transactions_conform(lines))
+    assert conformed == sorted([
+        ("INV-9", "2024-03-05T10:00:00", dt.date(2024, 3, 5), 1, 10, 2, Decimal("3.50"), None),
+        ("INV-9", "bad", None, 1, 10, 1, Decimal("1.00"), 7)], key=str)
+    assert ingest.drop_null_keys(ingest.transactions_conform(lines), ["customer_id"]).count() == 1
+    labels = spark.createDataFrame([("High",), ("high",), ("HIGH ",), (None,)], "t string")
+    assert product_ops.high_sensitivity_filter(labels, "t").count() == 1
+    flags = spark.createDataFrame([("a", True), ("a", None), ("a", False), (None, True)],
+                                  "k string, f boolean")
+    assert [tuple(r) for r in reports.report_sort(flags, ["k", "f"]).collect()] == [
+        ("a", False), ("a", True), ("a", None), (None, True)]

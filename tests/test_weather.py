@@ -118,3 +118,19 @@ def test_replace_day_operator(spark):
     got = rows_of(W.weather_replace_day(current, batch, D2))
     assert got == [(D1, "A", "East", 20.0, 10.0, 0.0, 0.0), (D2, "A", "East", 25.0, 10.0, 0.0, 0.0)]
     assert rows_of(W.weather_replace_day(current, records(spark, []), D2)) == rows_of(current)
+
+
+def test_payload_decode_keeps_every_success_and_placeholder_only_when_empty(spark):
+    responses = spark.createDataFrame([
+        (1, "Alder Bay", D1, 200, T0, body(20.0)),
+        (2, "Alder Bay", D1, 200, T0 + dt.timedelta(hours=1), body(22.0)),
+        (3, "Alder Bay", D2, 503, T0, None),
+    ], RESP_DDL)
+    got = rows_of(W.weather_payload_decode(responses, locations(spark)).select(
+        "response_id", "temperature_max", "region"))
+    assert got == [(1, 20.0, "East"), (2, 22.0, "East")]
+    empty = records(spark, [])
+    assert rows_of(W.weather_placeholder(empty, D2)) == [
+        (D2, "Unknown", "Unknown", 25.0, 15.0, 0.0, 0.0)]
+    one = records(spark, [(D1, "A", "East", 20.0, 10.0, 0.0, 0.0)])
+    assert rows_of(W.weather_placeholder(one, D2)) == rows_of(one)
