@@ -150,3 +150,40 @@ def test_approximate_jobs_against_exact_counts_and_ranks(spark, data_dir):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
+
+
+def test_store_forecast_matches_least_squares_and_weekday_index(spark):
+    rng = random.Random(21)
+    start = dt.date(2024, 3, 1)
+    hist, wx = [], []
+    for day in range(60):
+        d = start + dt.timedelta(days=day)
+        t, r = 15 + rng.uniform(0, 15), rng.choice([0.0, 0.0, 2.0, 6.0])
+        sales = 200 + 3 * t - 4 * r + rng.gauss(0, 3)
+        hist.append((1, "Alder Bay", "7", d, r > 0, t, Decimal(f"{sales:.2f}"), 1))
+        wx.append((d, "Alder Bay", "East", t, t - 8, r, r / 2))
+    ahead = [(start + dt.timedelta(days=60 + i), "Alder Bay", "East", 20.0 + i, 12.0, 1.0 * i, 0.0)
+             for i in range(3)]
+    sd = spark.createDataFrame(hist, "store_id long, location string, store_size string, "
+                                     "date date, is_rainy boolean, temperature_max double, "
+                                     "daily_sales decimal(18,2), daily_units long")
+    weather = spark.createDataFrame(wx, WEATHER)
+    coming = spark.createDataFrame(ahead, WEATHER)
+    got = {r["date"]: r for r in modeling.store_sales_forecast(
+        sd, weather, horizon_days=3, forecast_weather=coming).collect()}
+    x = np.array([[1.0, w[5], w[3]] for w in wx])
+    y = np.array([float(h[6]) for h in hist])
+    coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+    mean = y.mean()
+    by_dow = {}
+    for h in hist:
+        by_dow.setdefault(h[3].isoweekday() % 7, []).append(float(h[6]))
+    for d, _, _, t, _, r, _ in ahead:
+        expected = (coef[0] + coef[1] * r + coef[2] * t) * (np.mean(by_dow[d.isoweekday() % 7])
+                                                            / mean)
+        assert got[d]["weather_source"] == "recorded"
+        assert got[d]["forecast_sales"] == pytest.approx(expected, rel=1e-9)
+
+
+WEATHER = ("date date, city string, region string, temperature_max double, "
+           "temperature_min double, rain_sum double, precipitation_hours double")
