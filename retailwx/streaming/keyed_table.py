@@ -52,6 +52,17 @@ class KeyedTable:
         """Current rows, without the bucket column."""
         return self._stored().drop(BUCKET)
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """Stored rows of the buckets that ``keys`` (with the bucket key columns) fall in.
+
+        A superset of the rows of those keys, read with partition pruning, so a
+        lookup costs the touched buckets rather than the whole table.
+        """
+        buckets = sorted(
+            r["b"] for r in keys.select(self._bucket().cast("int").alias("b")).distinct().collect()
+        )
+        return self._stored().filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+
     def upsert(self, rows: DataFrame, replace_keys: DataFrame | None = None) -> None:
         """Replace every stored row whose key is in ``replace_keys`` by ``rows``.
 

@@ -117,7 +117,7 @@ class TransactionsStream:
         changed = batch.checkpoint()
         self.merged.upsert(changed)
         touched = changed.select(*INVOICE_KEY).distinct()
-        rows = self.merged.read().join(touched, INVOICE_KEY, "left_semi")
+        rows = self.merged.read_for(touched).join(touched, INVOICE_KEY, "left_semi")
         labelled = ingest.label_merged(rows, self.stores, self.products,
                                        self.small_dims).checkpoint()
         ranked = ingest.rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
