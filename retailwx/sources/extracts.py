@@ -22,14 +22,16 @@ def conform(df: DataFrame, columns: Mapping[str, T.DataType]) -> DataFrame:
     Integral targets are cast through ``decimal(38, 6)`` so that text such as
     ``10.0`` becomes 10 instead of null; a value that is not a number becomes null.
     """
+    schema = df.schema
     out = []
     for name, dtype in columns.items():
         c = F.col(name)
+        source = schema[name].dataType
         if isinstance(dtype, (T.IntegerType, T.LongType)) and not isinstance(
-            df.schema[name].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+            source, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
         ):
             c = c.try_cast("decimal(38,6)").try_cast(dtype)
-        elif df.schema[name].dataType != dtype:
+        elif source != dtype:
             c = c.try_cast(dtype)
         out.append(c.alias(name))
     return df.select(*out)
