@@ -32,20 +32,23 @@ def product_daily_sales(
     """Quantity and sales per product, day, rain flag and maximum temperature.
 
     A product-date splits into several rows when its stores had different weather.
+    The sums are taken per product id first (combined map-side), and the
+    product's name, category and labels, which depend on the id alone, are
+    joined to the much smaller result, so the shuffle carries no text columns.
     """
-    labels = broadcast_if_small(products.select(
-        "product_id", F.col("product_name").alias("_name"), F.col("category").alias("_cat"),
-        "temperature_sensitivity", "rainfall_sensitivity",
-    ), small_products)
-    joined = fact.select("product_id", "date", "is_rainy", "temperature_max", "quantity",
-                         "total_sales").join(labels, "product_id", "inner")
-    return joined.groupBy(
-        "product_id", F.col("_name").alias("product_name"), F.col("_cat").alias("category"),
-        "temperature_sensitivity", "rainfall_sensitivity", "date", "is_rainy", "temperature_max",
-    ).agg(
+    sums = fact.groupBy("product_id", "date", "is_rainy", "temperature_max").agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"),
     )
+    labels = broadcast_if_small(products.select(
+        "product_id", "product_name", "category", "temperature_sensitivity",
+        "rainfall_sensitivity",
+    ), small_products)
+    return sums.join(labels, "product_id", "inner").select(
+        "product_id", "product_name", "category", "temperature_sensitivity",
+        "rainfall_sensitivity", "date", "is_rainy", "temperature_max", "total_quantity",
+        "total_sales",
+    )
 
 
 def _measures():
