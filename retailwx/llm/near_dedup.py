@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from retailwx.llm.components import connected_components
 from retailwx.llm.tables import stored
 from retailwx.llm.words import mix64, split_words, text_chunks
+from retailwx.session import broadcast_if_small
 
 BANDS, ROWS = 48, 7  # a pair at similarity 0.8 shares no band once in 80,000 times
 SKETCH_BITS = 1024
@@ -173,10 +174,10 @@ def _families(reps: DataFrame) -> DataFrame:
 
 
 def _links(meetings: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links ``a, b`` between documents that meet under the same ``hub, part``.
+    """Links ``a, b`` between components of documents that meet under the same ``hub, part``.
 
-    ``meetings`` also has ``doc``, its ``sketch`` and its ``component`` so far; only
-    links between components are looked for.
+    ``meetings`` also has ``doc``, its ``sketch`` and its ``component`` so far (itself
+    at first).  A link stands for a pair of documents confirmed on their whole sets.
     """
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,16 +190,17 @@ def _links(meetings: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 2):
-            doc, component = group["doc"].to_numpy(), group["component"].to_numpy().copy()
+            component = group["component"].to_numpy().copy()
             linked = exact_links(list(shingle_sets(group["text"].combine_chunks(), words)), percent)
-            found = []
+            before = component.copy()
             for i, j in zip(*np.nonzero(np.triu(linked, 1) & (component[:, None] != component))):
                 if component[i] != component[j]:
-                    found.append((doc[i], doc[j]))
-                    component[component == component[j]] = component[i]
-            if found:
-                a, b = map(np.array, zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    low, high = sorted((component[i], component[j]))
+                    component[component == high] = low
+            # One link from each component taken up to the smallest one it now belongs to.
+            moved = np.unique(np.stack([before, component], 1)[before != component], axis=0)
+            if len(moved):
+                yield pa.RecordBatch.from_arrays([pa.array(moved[:, 0]), pa.array(moved[:, 1])], ["a", "b"])
 
     place = "hub long, part long, doc long, component long"
     likely = stored(
@@ -206,7 +208,9 @@ def _links(meetings: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         .repartition("hub", "part").sortWithinPartitions("hub", "part").mapInArrow(screen, place),
         "likely-pairs",
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    # Few documents have a likely partner; where their ids fit, the others' texts never leave their task.
+    wanted = broadcast_if_small(likely.select("doc").distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(wanted, "doc", "left_semi")
     return stored(
         likely.join(texts, "doc").select("hub", "part", "doc", "component", "text")
         .repartition("hub", "part").sortWithinPartitions("hub", "part").mapInArrow(confirm, "a long, b long"),
