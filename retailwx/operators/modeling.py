@@ -123,10 +123,10 @@ def store_sales_forecast(
     mean sales).  Weather for a forecast day comes from ``forecast_weather``
     (date, city, temperature_max, rain_sum) or the stored weather of the
     store's city when it has that day, else the city's mean over the store's
-    last ``recent_days`` days.  A store whose fit is not unique is forecast at
-    its mean daily sales.
+    last ``recent_days`` days.  A store whose fit is not unique, or that has no
+    city, is forecast at its mean daily sales times the day-of-week index.
     """
-    hist = store_daily.filter(F.col("location").isNotNull())
+    hist = store_daily
     with_wx = hist.filter(F.col("temperature_max").isNotNull())
     rain_hist = with_wx.join(
         weather.select("date", F.col("city").alias("location"), "rain_sum"),

@@ -37,13 +37,14 @@ class SalesWeatherChain:
 
     ``weather_table`` replaces the collected weather when the fact must be
     built from a stored weather table (for example one replayed up to a day).
+    ``formats`` names extracts that are CSV files (see ``Extracts``).
     """
 
     def __init__(self, spark: SparkSession, root: str, weather_table: DataFrame | None = None,
-                 reuse_fact: bool = False):
+                 reuse_fact: bool = False, formats: dict[str, str] | None = None):
         self.spark = spark
         ensure_checkpoint_dir(spark)
-        self.x = Extracts(spark, root)
+        self.x = Extracts(spark, root, formats)
         self._weather_table = weather_table
         self.reuse_fact = reuse_fact
 

@@ -8,10 +8,9 @@ Two jobs update an existing fact instead of rebuilding it:
 * ``FactStore.refresh_weather`` applies weather responses fetched after the
   fact was built, rewriting only fact rows of city-days whose record changed.
 
-The fact is stored partitioned by ``date``; each update rewrites only the date
-partitions that hold changed rows (dynamic partition overwrite).  The rows of
-those partitions are first checkpointed into the shared work folder, because a
-plan must not overwrite the files it reads.
+The fact is stored in parts by ``date``.  Each update makes the dates that hold
+changed rows anew from the daily state and puts them in place of the old parts,
+which are never overwritten (see ``PartTable``).
 """
 
 from __future__ import annotations
@@ -23,17 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailwx import schemas
-from retailwx.functions.expressions import rain_flag
 from retailwx.operators import ingest
 from retailwx.operators import weather as weather_ops
 from retailwx.operators.fact import sales_weather_fact
 from retailwx.session import ensure_checkpoint_dir
 from retailwx.sources import sinks
+from retailwx.sources.parts import PartTable
 
 FACT_KEY = ["date", "store_id", "product_id"]
 INVOICE_KEY = ["transaction_id", "product_id"]
 MERGED_KEY = ["transaction_id", "sale_time", "store_id", "product_id", "customer_id"]
-METRICS = ["temperature_max", "temperature_min", "rain_sum", "precipitation_hours"]
 
 
 def _winners(merged: DataFrame, stores: DataFrame, products: DataFrame,
@@ -57,10 +55,10 @@ class FactStore:
     State: ``merged`` (till lines merged per invoice, time text, store, product
     and customer), ``daily`` (per date, store and product: quantity, sales and
     the number of transactions), ``weather`` and the ``sales_weather_fact``.
-    ``merged`` and ``daily`` are versioned: an update writes the next version
-    beside the current one and a small manifest, written last, names the
-    current version and the batches applied so far.  A batch already applied is
-    skipped, and an update that stops part-way is simply run again.
+    The state is versioned: an update writes the next version beside the current
+    one and a small manifest, written last, names the current versions and the
+    batches applied so far.  A batch already applied is skipped, and an update
+    that stops part-way is simply run again.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, stores: DataFrame,
@@ -75,28 +73,31 @@ class FactStore:
     def _path(self, name: str) -> str:
         return f"{self.warehouse}/{name}"
 
-    def table(self, name: str) -> DataFrame:
-        return sinks.table_scan(self.spark, self._path(name))
-
-    def _manifest(self) -> tuple[int, list[str]]:
+    def _manifest(self) -> tuple[int, int, list[str]]:
+        """Version of the line state, version of the weather, and batches applied."""
         try:
-            row = self.spark.read.schema("version int, batches array<string>").json(
-                self._path("manifest")).first()
+            row = self.spark.read.schema("number int, lines int, weather int, batches array<string>") \
+                .json(self._path("manifest")).orderBy(F.desc("number")).first()
         except AnalysisException:
             row = None
-        return (row["version"], list(row["batches"])) if row else (0, [])
+        return (row["lines"], row["weather"], list(row["batches"] or [])) if row else (0, 0, [])
+
+    def _write_manifest(self, lines: int, weather: int, batches: list[str]) -> None:
+        row = [(lines + weather, lines, weather, batches)]
+        self.spark.createDataFrame(row, "number int, lines int, weather int, batches array<string>") \
+            .coalesce(1).write.mode("append").json(self._path("manifest"))
 
-    def _write_manifest(self, version: int, batches: list[str]) -> None:
-        self.spark.createDataFrame([(version, batches)], "version int, batches array<string>") \
-            .coalesce(1).write.mode("overwrite").json(self._path("manifest"))
+    def _state(self, name: str, version: int) -> DataFrame:
+        return sinks.table_scan(self.spark, self._path(f"{name}/v={version}"))
 
-    def _state(self, name: str, version: int | None = None) -> DataFrame:
-        v = self._manifest()[0] if version is None else version
-        return self.table(f"{name}/v={v}")
+    def _fact(self) -> PartTable:
+        lines, weather, _ = self._manifest()
+        schema = self._fact_rows(self._state("daily", lines), self._state("weather", weather)).schema
+        return PartTable(self.spark, self._path("sales_weather_fact"), schema, "date")
 
     @property
     def fact(self) -> DataFrame:
-        return self.table("sales_weather_fact").select(*schemas.FACT_COLUMNS)
+        return self._fact().read().select(*schemas.FACT_COLUMNS)
 
     def _fact_rows(self, daily: DataFrame, weather: DataFrame) -> DataFrame:
         transactions = daily.select(
@@ -112,43 +113,22 @@ class FactStore:
         sinks.table_overwrite(merged.drop("line_count"), self._path("merged/v=0"))
         winners = _winners(self._state("merged", 0), self.stores, self.products, self.small_dims)
         sinks.table_overwrite(_contributions(winners, 1), self._path("daily/v=0"))
-        sinks.table_overwrite(weather.select(*schemas.WEATHER_COLUMNS), self._path("weather"))
-        fact = self._fact_rows(self._state("daily", 0), self.table("weather"))
-        sinks.table_overwrite(fact, self._path("sales_weather_fact"), ["date"], ["store_id"])
-        self._write_manifest(0, [])
-
-    def _rewrite_fact_dates(self, replacement: DataFrame, affected: DataFrame) -> None:
-        """Replace fact rows with keys in ``affected`` by ``replacement`` rows.
+        sinks.table_overwrite(weather.select(*schemas.WEATHER_COLUMNS), self._path("weather/v=0"))
+        self._make_dates(self._state("daily", 0), self._state("weather", 0))
+        self._write_manifest(0, 0, [])
 
-        Only the date partitions that ``affected`` names are rewritten.
-        """
-        # materialise every input before the files they are read from are replaced
-        affected = affected.select(*FACT_KEY).checkpoint()
-        dates = affected.select("date").distinct()
-        kept = (
-            self.fact.join(dates, "date", "left_semi")
-            .join(affected, FACT_KEY, "left_anti")
-        )
-        partitions = kept.unionByName(replacement.select(*schemas.FACT_COLUMNS)).checkpoint()
-        emptied = dates.join(partitions.select("date").distinct(), "date", "left_anti").collect()
-        if not partitions.isEmpty():
-            sinks.partitions_overwrite(partitions, self._path("sales_weather_fact"), ["date"],
-                                       ["store_id"])
-        for row in emptied:
-            # a date whose every row disappeared keeps no rows
-            self._drop_partition(row["date"])
-
-    def _drop_partition(self, day) -> None:
-        empty = self.spark.createDataFrame([], self.fact.schema)
-        path = f"{self._path('sales_weather_fact')}/date={day.isoformat()}"
-        empty.drop("date").write.mode("overwrite").parquet(path)
+    def _make_dates(self, daily: DataFrame, weather: DataFrame, dates: DataFrame | None = None) -> None:
+        """Make the fact of ``dates`` (of all dates by default) anew from the daily state."""
+        days = [r["date"] for r in (daily if dates is None else dates).select("date").distinct().collect()]
+        rows = self._fact_rows(daily.filter(F.col("date").isin(days)), weather)
+        self._fact().replace(rows, days, ["store_id"])
 
     def merge_lines(self, new_lines: DataFrame, batch_id: str) -> None:
         """Merge a batch of till lines that arrived after the build into the state and fact.
 
         ``batch_id`` names the batch; merging a batch already applied changes nothing.
         """
-        version, applied = self._manifest()
+        version, weather, applied = self._manifest()
         if batch_id in applied:
             return
         merged_now = self._state("merged", version)
@@ -181,9 +161,8 @@ class FactStore:
         new_daily = daily_now.join(affected, FACT_KEY, "left_anti").unionByName(daily)
         sinks.table_overwrite(new_merged, self._path(f"merged/v={version + 1}"))
         sinks.table_overwrite(new_daily, self._path(f"daily/v={version + 1}"))
-        self._rewrite_fact_dates(self._fact_rows(daily, self.table("weather")).checkpoint(),
-                                 affected)
-        self._write_manifest(version + 1, applied + [batch_id])
+        self._make_dates(self._state("daily", version + 1), self._state("weather", weather), affected)
+        self._write_manifest(version + 1, weather, applied + [batch_id])
 
     def refresh_weather(self, responses: DataFrame, locations: DataFrame,
                         small_locations: bool | None = None) -> None:
@@ -192,7 +171,8 @@ class FactStore:
         ``responses`` holds every stored response; the new ones are those whose
         (city, day) differ from the stored weather record after decoding.
         """
-        stored = self.table("weather")
+        lines, version, applied = self._manifest()
+        stored = self._state("weather", version)
         touched_keys = responses.filter(F.col("status") == 200).select(
             "city", F.col("request_date").alias("date")
         ).distinct()
@@ -208,16 +188,8 @@ class FactStore:
         changed = records.alias("n").join(stored.alias("o"), cond, "left_anti").checkpoint()
         if changed.isEmpty():
             return
-        affected_rows = (
-            self.fact.join(changed.select("date", F.col("city").alias("location")),
-                           ["date", "location"], "left_semi")
-        )
-        updated = affected_rows.drop(*METRICS, "is_rainy").join(
-            changed.select("date", F.col("city").alias("location"), *METRICS),
-            ["date", "location"], "inner",
-        ).withColumn("is_rainy", rain_flag(F.col("rain_sum")))
-        affected = updated.select(*FACT_KEY)
         new_weather = stored.join(changed.select("date", "city"), ["date", "city"], "left_anti") \
-            .unionByName(changed.select(*schemas.WEATHER_COLUMNS)).checkpoint()
-        self._rewrite_fact_dates(updated.select(*schemas.FACT_COLUMNS).checkpoint(), affected)
-        sinks.table_overwrite(new_weather, self._path("weather"))
+            .unionByName(changed.select(*schemas.WEATHER_COLUMNS))
+        sinks.table_overwrite(new_weather, self._path(f"weather/v={version + 1}"))
+        self._make_dates(self._state("daily", lines), self._state("weather", version + 1), changed)
+        self._write_manifest(lines, version + 1, applied)

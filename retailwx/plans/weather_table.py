@@ -1,9 +1,10 @@
 """The stored weather table, replaced one day at a time.
 
 The table is Parquet partitioned by month.  Replacing a day rewrites only the
-folder of that day's month (its other days are carried over unchanged), so a
-rerun of a day is idempotent and other months are never touched.  A progress record names the last completed day, so a replay that
-stops can resume after it.
+part of that day's month (its other days are carried over unchanged) and never
+in place, so a rerun of a day is idempotent, a stop loses nothing and other
+months are not touched.  Progress records name the completed days, so a replay
+that stops can resume after the last one.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailwx import schemas
 from retailwx.operators import weather as weather_ops
-from retailwx.sources.sinks import WEATHER_DDL, partitions_overwrite
-
+from retailwx.sources.parts import PartTable
+from retailwx.sources.sinks import WEATHER_DDL
 
 MONTH = "month"
 
@@ -37,29 +39,26 @@ class WeatherTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.progress_path = self.path + "_progress"
-
-    def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(f"{WEATHER_DDL}, {MONTH} string").parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], f"{WEATHER_DDL}, {MONTH} string")
+        schema = T.StructType.fromDDL(f"{WEATHER_DDL}, {MONTH} string")
+        self._table = PartTable(spark, path, schema, MONTH)
 
     def read(self) -> DataFrame:
         """The table, or an empty frame before the first write."""
-        return self._stored().select(*schemas.WEATHER_COLUMNS)
+        return self._table.read().select(*schemas.WEATHER_COLUMNS)
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
 
     def last_completed_day(self) -> dt.date | None:
         try:
-            row = self.spark.read.schema("day date").json(self.progress_path).first()
+            row = self.spark.read.schema("day date").json(self.progress_path).agg(
+                F.max("day").alias("day")).first()
         except AnalysisException:
             return None
         return row["day"] if row else None
 
     def _mark(self, day: dt.date) -> None:
-        self.spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("overwrite").json(
+        self.spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").json(
             self.progress_path
         )
 
@@ -68,13 +67,8 @@ class WeatherTable:
         rows = rows.select(*schemas.WEATHER_COLUMNS).withColumn(MONTH, _month())
         days = rows.select("date").distinct()
         months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
-        kept = (
-            self._stored().filter(F.col(MONTH).isin(months))
-            .join(days, "date", "left_anti")
-        )
-        # materialised before the month folders it was read from are overwritten
-        content = kept.unionByName(rows).checkpoint()
-        partitions_overwrite(content, self.path, [MONTH])
+        kept = self._table.read(months).join(days, "date", "left_anti")
+        self._table.replace(kept.unionByName(rows), months)
 
     def replace_day(self, batch: DataFrame, day: dt.date) -> None:
         """Replace ``day`` with the batch's rows of that day.

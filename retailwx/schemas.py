@@ -26,6 +26,9 @@ PRODUCT_CATALOG = {
     "rainfall_sensitivity": T.StringType(),
 }
 
+# Values of columns that an extract may lack.
+DEFAULTS = {"temperature_sensitivity": "medium", "rainfall_sensitivity": "medium"}
+
 TILL_LINES = {
     "invoice_id": T.StringType(),
     "line_no": T.IntegerType(),

@@ -21,10 +21,14 @@ def conform(df: DataFrame, columns: Mapping[str, T.DataType]) -> DataFrame:
 
     Integral targets are cast through ``decimal(38, 6)`` so that text such as
     ``10.0`` becomes 10 instead of null; a value that is not a number becomes null.
+    A column that the extract lacks takes its value from ``schemas.DEFAULTS``.
     """
     schema = df.schema
     out = []
     for name, dtype in columns.items():
+        if name in schemas.DEFAULTS and name not in schema.names:
+            out.append(F.lit(schemas.DEFAULTS[name]).cast(dtype).alias(name))
+            continue
         c = F.col(name)
         source = schema[name].dataType
         if isinstance(dtype, (T.IntegerType, T.LongType)) and not isinstance(
@@ -37,8 +41,10 @@ def conform(df: DataFrame, columns: Mapping[str, T.DataType]) -> DataFrame:
     return df.select(*out)
 
 
-def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the extract ``name`` stored as ``{root}/{name}.parquet``."""
+def read_extract(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read the extract ``name`` stored as ``{root}/{name}.parquet`` or ``{root}/{name}.csv``."""
+    if file_format == "csv":
+        return csv_scan(spark, f"{root}/{name}.csv", {n: (n, t) for n, t in schemas.EXTRACTS[name].items()})
     df = spark.read.parquet(f"{root}/{name}.parquet")
     return conform(df, schemas.EXTRACTS[name])
 
@@ -63,15 +69,23 @@ def csv_scan(
         .option("inferSchema", False)
         .csv(path)
     )
-    renamed = raw.select(*[F.col(f"`{h}`").alias(n) for h, (n, _) in columns.items()])
+    renamed = raw.select(*[
+        F.col(f"`{h}`").alias(n) for h, (n, _) in columns.items()
+        if h in raw.columns or n not in schemas.DEFAULTS
+    ])
     return conform(renamed, {n: t for n, t in columns.values()})
 
 
 class Extracts:
-    """The raw extracts of one folder, read lazily by name, each read set up once."""
+    """The raw extracts of one folder, read lazily by name, each read set up once.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``formats`` names the file format of extracts that are not Parquet, for example
+    ``{"shop_sites": "csv"}``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, formats: Mapping[str, str] | None = None):
         self.spark = spark
+        self.formats = dict(formats or {})
         self.root = root.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
@@ -79,5 +93,6 @@ class Extracts:
         if name.startswith("_") or name not in schemas.EXTRACTS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_extract(self.spark, self.root, name)
+            self._frames[name] = read_extract(
+                self.spark, self.root, name, self.formats.get(name, "parquet"))
         return self._frames[name]

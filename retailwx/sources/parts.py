@@ -1,0 +1,71 @@
+"""A Parquet table in parts, each replaced as a whole and never in place.
+
+A part holds the rows of one value of the part column.  New content goes to a
+folder of its own, and a small record written last names the current folder of
+every part.  A write that stops before the record leaves the table as it was,
+and running it again completes it.  Earlier folders stay until they are removed
+by whoever keeps the storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class PartTable:
+    """Rows of ``schema`` under ``path``, divided by the column ``part`` (never null)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.part = part
+
+    def _current(self) -> tuple[int, dict[str, str]]:
+        try:
+            records = self.spark.read.schema("number int, folders map<string,string>").json(
+                f"{self.path}/current")
+            last = records.orderBy(F.desc("number")).first()
+        except AnalysisException:
+            last = None
+        return (last["number"], dict(last["folders"] or {})) if last else (0, {})
+
+    def read(self, parts: list | None = None) -> DataFrame:
+        """Current rows, of the given parts only when named."""
+        folders = self._current()[1]
+        if parts is not None:
+            wanted = {str(p) for p in parts}
+            folders = {p: f for p, f in folders.items() if p in wanted}
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/data/write={f}/{self.part}={p}" for p, f in folders.items()]
+        return (
+            self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+            .parquet(*paths).select(*self.schema.fieldNames())
+        )
+
+    def replace(self, rows: DataFrame, parts: list, spread_by: list[str] | None = None) -> None:
+        """Put ``rows`` in place of everything stored in ``parts``, which must cover them.
+
+        Parts without new rows become empty.  With ``spread_by`` a large part is
+        written by several tasks, otherwise each part by one.
+        """
+        if not parts:
+            return
+        number, folders = self._current()
+        folder = uuid.uuid4().hex
+        laid_out = (rows.repartitionByRange(self.part, *spread_by) if spread_by
+                    else rows.repartition(self.part))
+        data = f"{self.path}/data/write={folder}"
+        laid_out.select(*self.schema.fieldNames()).write.partitionBy(self.part).parquet(data)
+        written = self.spark.read.schema(self.schema).parquet(data).select(self.part).distinct()
+        present = {str(r[0]) for r in written.collect()}
+        kept = {p: f for p, f in folders.items() if p not in {str(p) for p in parts}}
+        record = [(number + 1, kept | dict.fromkeys(present, folder))]
+        self.spark.createDataFrame(record, "number int, folders map<string,string>").coalesce(
+            1).write.mode("append").json(f"{self.path}/current")

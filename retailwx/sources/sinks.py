@@ -12,10 +12,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailwx import schemas
 from retailwx.functions.expressions import slug
 
+# Text is written as it is: by default the CSV writer trims it.
+CSV_OPTIONS = {
+    "header": True, "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 WEATHER_DDL = (
     "date date, city string, region string, temperature_max double, temperature_min double, "
     "rain_sum double, precipitation_hours double"
@@ -58,9 +65,9 @@ def partitions_overwrite(df: DataFrame, path: str, partition_by: list[str],
     )
 
 
-def table_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored Parquet table."""
-    return spark.read.parquet(path)
+def table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a stored Parquet table; with its schema also one that never got a row."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def report_csv_sink(df: DataFrame, path: str, order: list[Column | str] | None = None) -> None:
@@ -70,7 +77,7 @@ def report_csv_sink(df: DataFrame, path: str, order: list[Column | str] | None =
     read in name order give the rows in order.
     """
     out = df.orderBy(*order) if order else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def findings_json_sink(df: DataFrame, path: str) -> None:
@@ -127,7 +134,7 @@ def weather_daily_compact(spark: SparkSession, json_root: str, out: str, day: dt
     if records.isEmpty():
         return False
     (
-        records.drop("date").coalesce(1).write.mode("overwrite").option("header", True)
+        records.drop("date").coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
         .csv(f"{out}/date={day.isoformat()}")
     )
     return True
@@ -136,7 +143,7 @@ def weather_daily_compact(spark: SparkSession, json_root: str, out: str, day: dt
 def weather_daily_csv_scan(spark: SparkSession, out: str, day: dt.date) -> DataFrame:
     """The compacted CSV records of one day."""
     raw = (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_OPTIONS)
         .schema("city string, region string, temperature_max double, temperature_min double, "
                 "rain_sum double, precipitation_hours double")
         .csv(f"{out}/date={day.isoformat()}")

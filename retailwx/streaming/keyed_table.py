@@ -2,21 +2,20 @@
 
 Rows are stored in hash buckets of a key prefix (``_bucket`` partitions).  An
 upsert rewrites only the buckets its keys fall in: it reads those buckets,
-drops the rows of the upserted keys, adds the new rows and overwrites the
-buckets (dynamic partition overwrite).  Upserts carry full current values, not
+drops the rows of the upserted keys, adds the new rows and stores the buckets
+anew beside the old ones (see ``PartTable``), so a stop at any point loses nothing.  Upserts carry full current values, not
 increments, so repeating one (for example when a micro-batch is replayed after
 a restart) leaves the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailwx.session import ensure_checkpoint_dir
-from retailwx.sources.sinks import partitions_overwrite
+from retailwx.sources.parts import PartTable
 
 BUCKET = "_bucket"
 
@@ -32,36 +31,30 @@ class KeyedTable:
                  bucket_keys: list[str] | None = None, buckets: int = 64):
         self.spark = spark
         ensure_checkpoint_dir(spark)
-        self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.bucket_keys = bucket_keys or keys
         self.buckets = buckets
+        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+        self._table = PartTable(spark, path, full, BUCKET)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets))
 
-    def _stored(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
-
     def read(self) -> DataFrame:
         """Current rows, without the bucket column."""
-        return self._stored().drop(BUCKET)
+        return self._table.read().drop(BUCKET)
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """Stored rows of the buckets that ``keys`` (with the bucket key columns) fall in.
 
-        A superset of the rows of those keys, read with partition pruning, so a
+        A superset of the rows of those keys, read from their own folders, so a
         lookup costs the touched buckets rather than the whole table.
         """
         buckets = sorted(
             r["b"] for r in keys.select(self._bucket().cast("int").alias("b")).distinct().collect()
         )
-        return self._stored().filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        return self._table.read(buckets).drop(BUCKET)
 
     def upsert(self, rows: DataFrame, replace_keys: DataFrame | None = None) -> None:
         """Replace every stored row whose key is in ``replace_keys`` by ``rows``.
@@ -75,16 +68,5 @@ class KeyedTable:
         touched = sorted(r[BUCKET] for r in keys.select(BUCKET).distinct().collect())
         if not touched:
             return
-        current = self._stored().filter(F.col(BUCKET).isin(touched))
-        # materialised before the buckets it was read from are overwritten
-        content = (
-            current.join(keys, self.keys + [BUCKET], "left_anti").unionByName(rows)
-        ).checkpoint()
-        present = {r[BUCKET] for r in content.select(BUCKET).distinct().collect()}
-        if present:
-            partitions_overwrite(content, self.path, [BUCKET])
-        for b in set(touched) - present:
-            # a bucket whose every row was removed is left with an empty file
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
-                f"{self.path}/{BUCKET}={b}"
-            )
+        kept = self._table.read(touched).join(keys, self.keys + [BUCKET], "left_anti")
+        self._table.replace(kept.unionByName(rows), touched, self.keys)

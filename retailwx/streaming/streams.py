@@ -20,6 +20,8 @@ from retailwx import schemas
 from retailwx.functions.expressions import exact_sum, sale_date
 from retailwx.operators import feeds, ingest
 from retailwx.operators import weather as weather_ops
+from retailwx.session import ensure_checkpoint_dir
+from retailwx.sources.parts import PartTable
 from retailwx.streaming.keyed_table import KeyedTable
 
 MERGED_KEY = ["transaction_id", "sale_time", "store_id", "product_id", "customer_id"]
@@ -141,53 +143,60 @@ class DailySalesStream:
 
     A line counts when its sale time is valid, store and product are present
     and it was ingested before midnight at the start of sale date + 1 + L days.
-    Exact repeats count once: they share ``ingested_at``, so de-duplication
-    within a one-day watermark on ``ingested_at`` is exact and its state stays
-    bounded.  Too-late lines are appended to a side output.
+    Exact repeats count once.  Too-late lines go to a side output.
+
+    Every micro-batch stores its lines by sale date and then makes the sales and
+    the too-late lines of the dates it touched anew from all lines stored for
+    them.  Files may therefore arrive in any order, a replayed batch changes
+    nothing, and Spark keeps no state between batches.
     """
 
-    def __init__(self, spark: SparkSession, out: str, lateness_days: int = 7, buckets: int = 64):
+    def __init__(self, spark: SparkSession, out: str, lateness_days: int = 7,
+                 files_per_batch: int = 1):
+        ensure_checkpoint_dir(spark)
         self.spark = spark
-        self.out = out
+        self.out = out.rstrip("/")
         self.lateness_days = lateness_days
-        self.sales = KeyedTable(spark, f"{out}/daily_sales", DAILY_SALES_SCHEMA,
-                                ["date", "store_id", "product_id"], ["date"], buckets)
+        self.files_per_batch = files_per_batch
+        dated = T.StructType(_schema_of(schemas.TILL_LINES).fields + [T.StructField("date", T.DateType())])
+        self._line_schema = dated
+        self.sales = PartTable(spark, f"{self.out}/daily_sales", DAILY_SALES_SCHEMA, "date")
+        self._late = PartTable(spark, f"{self.out}/too_late", dated, "date")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sales.upsert(batch)
-
-    def run(self, source: str, checkpoint: str) -> None:
-        lines = file_stream(self.spark, source, schemas.TILL_LINES)
-        dated = lines.withColumn("date", sale_date(F.col("sale_time"))).filter(
-            F.col("date").isNotNull() & F.col("store_id").isNotNull()
-            & F.col("product_id").isNotNull()
+        own = f"{self.out}/lines/batch={batch_id}"
+        batch.distinct().repartition("date", F.pmod(F.xxhash64("invoice_id"), F.lit(8))) \
+            .write.mode("overwrite").partitionBy("date").parquet(own)
+        dates = [r[0] for r in self.spark.read.schema(self._line_schema).parquet(own)
+                 .select("date").distinct().collect()]
+        if not dates:
+            return
+        lines = (
+            self.spark.read.schema(self._line_schema).parquet(f"{self.out}/lines")
+            .filter(F.col("date").isin(dates)).select(*self._line_schema.fieldNames()).distinct()
         )
         deadline = F.date_add(F.col("date"), 1 + self.lateness_days).cast("timestamp_ntz")
-        # watermarks need a zoned timestamp; the copy only orders arrivals
-        unique = (
-            dated.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("_arrival", "1 day")
-            .dropDuplicatesWithinWatermark(list(schemas.TILL_LINES))
-            .drop("_arrival")
-        )
-        on_time = unique.filter(F.col("ingested_at") < deadline)
-        too_late = unique.filter(F.col("ingested_at") >= deadline)
-        sums = on_time.groupBy("date", "store_id", "product_id").agg(
+        # a line without an arrival time cannot be shown to be on time
+        on_time = F.coalesce(F.col("ingested_at") < deadline, F.lit(False))
+        sums = lines.filter(on_time).groupBy("date", "store_id", "product_id").agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
             F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)"))
             .alias("total_sales"),
             F.count(F.lit(1)).alias("line_count"),
         )
-        _run(sums.writeStream.outputMode("update").foreachBatch(self._apply),
-             f"{checkpoint}/sales")
-        _run(
-            too_late.drop("date").writeStream.outputMode("append").format("parquet")
-            .option("path", f"{self.out}/too_late"),
-            f"{checkpoint}/too_late",
+        self._late.replace(lines.filter(~on_time), dates, ["store_id", "invoice_id"])
+        self.sales.replace(sums, dates, ["store_id", "product_id"])
+
+    def run(self, source: str, checkpoint: str) -> None:
+        lines = file_stream(self.spark, source, schemas.TILL_LINES, self.files_per_batch)
+        dated = lines.withColumn("date", sale_date(F.col("sale_time"))).filter(
+            F.col("date").isNotNull() & F.col("store_id").isNotNull()
+            & F.col("product_id").isNotNull()
         )
+        _run(dated.writeStream.outputMode("append").foreachBatch(self._apply), checkpoint)
 
     def too_late(self) -> DataFrame:
-        return self.spark.read.schema(_schema_of(schemas.TILL_LINES)).parquet(f"{self.out}/too_late")
+        return self._late.read().drop("date")
 
 
 class WeatherStream:

@@ -66,7 +66,7 @@ def test_daily_sales_stream_matches_batch_and_sets_aside_late_lines(spark, data_
     root = os.path.join(data_dir, "sf0.001")
     lines = Extracts(spark, root).till_lines
     write_in_arrival_order(lines, "ingested_at", f"{scratch}/src", 3)
-    job = streams.DailySalesStream(spark, f"{scratch}/out", lateness_days=7, buckets=4)
+    job = streams.DailySalesStream(spark, f"{scratch}/out", lateness_days=7)
     job.run(f"{scratch}/src", f"{scratch}/cp")
     assert rows_of(job.sales.read()) == rows_of(daily_sales_within_lateness(lines, 7))
     assert job.too_late().count() > 0
