@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailwx.llm.tables import WHITE_SPACE, stored, text_or_empty
 
-_COMBINE_BYTES = 32 << 20
+_COMBINE_BYTES = 16 << 20
 
 
 def normalised(text: Column) -> Column:

@@ -21,7 +21,7 @@ from retailwx.llm.tables import stored
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 _LONGEST_CACHED = 40
 
 

@@ -27,7 +27,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 19
 
 
 class Words(NamedTuple):
@@ -46,13 +46,17 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Slices of the column of a few MB each (a longer text comes alone): rows, bytes, offsets.
+    """Slices of the column of half a MB each (a longer text comes alone): rows, bytes, offsets.
 
-    A null counts as an empty text.
+    The work on a slice takes about forty times its size.  A null counts as an empty text.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    if offsets is None or not len(texts):
+        return
+    offsets = np.frombuffer(offsets, width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     start = 0
     while start < len(texts):
