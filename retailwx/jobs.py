@@ -21,6 +21,7 @@ from retailwx.operators import (
     reports,
     stats,
     stores,
+    trends,
     weather,
 )
 from retailwx.operators import fact as fact_ops
@@ -359,6 +360,55 @@ def sales_weather_regression(spark: SparkSession, root: str) -> DataFrame:
     return stats.sales_weather_regression(_chain(spark, root).region_daily)
 
 
+# sales and weather over time
+def product_rain_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose sales respond to rain by more than chance."""
+    return trends.product_rain_significance(_chain(spark, root).product_daily)
+
+
+def rain_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought together on rainy and on dry days."""
+    c = _chain(spark, root)
+    return trends.rain_basket_pairs(c.transactions, c.stores, c.weather, c.small_dims)
+
+
+def reported_sales_restatement(
+    spark: SparkSession, root: str, first_load: dt.datetime = dt.datetime(2025, 4, 1),
+    second_load: dt.datetime = dt.datetime(2025, 7, 1),
+) -> DataFrame:
+    """Region-day figures that changed between two loads because data arrived late."""
+    c = _chain(spark, root)
+
+    def region_daily(load: dt.datetime) -> DataFrame:
+        lines = c.x.till_lines.where(F.col("ingested_at") < F.lit(load))
+        responses = c.x.weather_responses.where(F.col("fetched_at") < F.lit(load))
+        fact = fact_ops.sales_weather_fact(
+            ingest.transactions_load(lines, c.stores, c.products, c.small_dims), c.stores, c.products,
+            weather.weather_collect_daily(responses, c.x.city_locations, c.small_locations), c.small_dims,
+        )
+        return regions_ops.region_daily_sales(fact)
+
+    return trends.reported_sales_restatement(
+        region_daily(first_load), region_daily(second_load), first_load.date())
+
+
+def weather_spell_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Store sales by day of a rainy or dry spell."""
+    c = _chain(spark, root)
+    return trends.weather_spell_sales(c.store_daily, c.weather)
+
+
+def yearly_sales_change_rain_share(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales change against the year before, and how much of it rain explains."""
+    return trends.yearly_sales_change_rain_share(_chain(spark, root).store_daily)
+
+
+def store_demand_plan(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Expected units per store and product for one day, from past days with like weather."""
+    c = _chain(spark, root)
+    return trends.store_demand_plan(c.fact, c.weather, day, c.small_dims["weather"])
+
+
 # runs and incremental updates
 DEFAULT_RUN_DATE = dt.date(2025, 6, 30)
 DEFAULT_CUTOFF = dt.datetime(2025, 1, 1)
@@ -422,6 +472,19 @@ def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return modeling.store_sales_forecast(c.store_daily, c.weather)
 
 
+def store_sales_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the store sales forecast on the last four weeks, beside that of a plain mean."""
+    c = _chain(spark, root)
+    return modeling.store_sales_forecast_accuracy(c.store_daily, c.weather)
+
+
+def sensitivity_label_fill_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, how many sensitivity labels come from the extract and how many are learnt."""
+    c = _chain(spark, root)
+    classified = modeling.product_sensitivity_classifier(c.product_daily, c.products)
+    return modeling.sensitivity_label_fill_report(classified, c.products)
+
+
 def store_weather_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Stores grouped by how their sales respond to rain and temperature."""
     return modeling.store_weather_clusters(_chain(spark, root).store_daily)

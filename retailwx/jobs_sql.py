@@ -255,6 +255,7 @@ _ALL = _BASE + "," + ",".join([_REGIONS, _PRODUCT_DAILY, _STORE_DAILY])
 
 
 def _with(select: str) -> str:
+    """``select`` over the shared tables; it may start with a comma and tables of its own."""
     return _ALL + "\n" + select
 
 
@@ -694,3 +695,84 @@ SELECT 'Store Performance by Size in Different Weather Conditions',
                     WHERE s.store_size = 'Small' AND l.store_size = 'Large'
                       AND s.best_temperature_range IS NOT NULL
                       AND l.best_temperature_range IS NOT NULL), '')""")
+
+_RAINY, _DRY = "count(*) FILTER (is_rainy)", "count(*) FILTER (NOT is_rainy)"
+RAIN_BASKET_PAIRS = _with(f""",
+flags AS (SELECT DISTINCT store_id, date, is_rainy FROM fact WHERE is_rainy IS NOT NULL),
+items AS (SELECT DISTINCT t.transaction_id, t.store_id, t.date, t.product_id, f.is_rainy
+          FROM transactions t JOIN flags f ON t.store_id = f.store_id AND t.date = f.date),
+baskets AS (SELECT DISTINCT transaction_id, store_id, date, is_rainy FROM items),
+totals AS (SELECT {_RAINY} AS r, {_DRY} AS d FROM baskets),
+single AS (SELECT product_id, {_RAINY} AS r, {_DRY} AS d FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b,
+         count(*) FILTER (a.is_rainy) AS rainy_baskets, count(*) FILTER (NOT a.is_rainy) AS dry_baskets
+  FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.store_id = b.store_id
+   AND a.date = b.date AND a.product_id < b.product_id GROUP BY a.product_id, b.product_id)
+SELECT p.*, CASE WHEN a.r * b.r > 0 THEN p.rainy_baskets::DOUBLE * t.r / (a.r * b.r) END AS rainy_lift,
+       CASE WHEN a.d * b.d > 0 THEN p.dry_baskets::DOUBLE * t.d / (a.d * b.d) END AS dry_lift
+FROM pairs p JOIN single a ON p.product_a = a.product_id JOIN single b ON p.product_b = b.product_id, totals t""")
+
+WEATHER_SPELL_SALES = _with(""",
+kinds AS (SELECT city, date, coalesce(rain_sum > 0, FALSE) AS rainy FROM weather),
+starts AS (
+  SELECT *, CASE WHEN lag(date) OVER w = date - INTERVAL 1 DAY AND lag(rainy) OVER w = rainy THEN 0 ELSE 1 END AS new
+  FROM kinds WINDOW w AS (PARTITION BY city ORDER BY date)),
+spells AS (SELECT *, sum(new) OVER (PARTITION BY city ORDER BY date) AS spell FROM starts),
+places AS (SELECT *, count(*) OVER (PARTITION BY city, spell ORDER BY date) AS spell_day FROM spells)
+SELECT s.region, s.is_rainy, p.spell_day, count(*) AS store_days, avg(s.daily_sales::DOUBLE) AS average_daily_sales
+FROM store_daily s JOIN places p ON p.city = s.location AND p.date = s.date
+WHERE s.region IS NOT NULL AND s.is_rainy IS NOT NULL GROUP BY ALL""")
+
+YEARLY_SALES_CHANGE_RAIN_SHARE = _with(f""",
+months AS (
+  SELECT region, date_trunc('month', date)::DATE AS month, sum(daily_sales)::DECIMAL(18,2) AS sales,
+         count(*) AS days, {_RAINY} / count(*) AS share, avg(daily_sales::DOUBLE) FILTER (is_rainy) AS rainy,
+         avg(daily_sales::DOUBLE) FILTER (NOT is_rainy) AS dry
+  FROM store_daily WHERE region IS NOT NULL AND is_rainy IS NOT NULL GROUP BY region, 2),
+effects AS (
+  SELECT n.region, n.month, b.sales AS sales_before, n.sales AS sales_now, b.share AS rain_share_before,
+         n.share AS rain_share_now, n.days * (n.share - b.share) * (b.rainy - b.dry) AS rain_effect
+  FROM months n JOIN months b ON n.region = b.region AND b.month = n.month - INTERVAL 1 YEAR)
+SELECT *, (sales_now - sales_before)::DOUBLE - rain_effect AS other_effect FROM effects""")
+
+STORE_DEMAND_PLAN = _with(""",
+banded AS (
+  SELECT *, CASE WHEN temperature_max < 25 THEN 'Cool (< 25°C)' WHEN temperature_max <= 30 THEN 'Moderate (25-30°C)'
+                 ELSE 'Hot (> 30°C)' END AS temperature_range
+  FROM fact WHERE temperature_max IS NOT NULL AND date < DATE '2025-06-30'),
+plan AS (
+  SELECT s.store_id, coalesce(w.rain_sum > 0, FALSE) AS is_rainy,
+         CASE WHEN temperature_max < 25 THEN 'Cool (< 25°C)' WHEN temperature_max <= 30 THEN 'Moderate (25-30°C)'
+              ELSE 'Hot (> 30°C)' END AS temperature_range
+  FROM stores s JOIN weather w ON w.city = s.location
+  WHERE w.date = DATE '2025-06-30' AND w.temperature_max IS NOT NULL),
+like_rows AS (SELECT b.* FROM banded b JOIN plan p USING (store_id, is_rainy, temperature_range)),
+days AS (SELECT store_id, count(DISTINCT date) AS like_days FROM like_rows GROUP BY store_id)
+SELECT store_id, product_id, any_value(product_name) AS product_name, any_value(is_rainy) AS is_rainy,
+       any_value(temperature_range) AS temperature_range, any_value(like_days) AS like_days,
+       sum(quantity)::DOUBLE / any_value(like_days) AS expected_units
+FROM like_rows JOIN days USING (store_id) GROUP BY store_id, product_id""")
+
+
+def _region_days_as_of(load: str) -> str:
+    """Region-day sales from the lines and responses that had arrived by ``load``."""
+    select = _with("SELECT region, date, daily_sales, had_rain FROM region_daily")
+    return (
+        select.replace("FROM till_lines", f"FROM (SELECT * FROM till_lines WHERE ingested_at < TIMESTAMP '{load}')")
+        .replace("FROM weather_responses", f"FROM (SELECT * FROM weather_responses WHERE fetched_at < TIMESTAMP '{load}')")
+    )
+
+
+REPORTED_SALES_RESTATEMENT = f"""
+WITH both_loads AS (
+  SELECT coalesce(a.region, b.region) AS region, coalesce(a.date, b.date) AS date,
+         coalesce(a.daily_sales, 0)::DECIMAL(18,2) AS sales_before,
+         coalesce(b.daily_sales, 0)::DECIMAL(18,2) AS sales_after,
+         a.had_rain AS had_rain_before, b.had_rain AS had_rain_after
+  FROM ({_region_days_as_of('2025-04-01')}) a FULL JOIN ({_region_days_as_of('2025-07-01')}) b
+    ON coalesce(a.region, chr(1)) = coalesce(b.region, chr(1)) AND a.date = b.date)
+SELECT region, date, sales_before, sales_after, (sales_after - sales_before)::DECIMAL(18,2) AS sales_change,
+       had_rain_before, had_rain_after
+FROM both_loads WHERE date < DATE '2025-04-01'
+ AND (sales_before <> sales_after OR had_rain_before IS DISTINCT FROM had_rain_after)"""

@@ -12,11 +12,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailwx.operators.stats import least_squares_two
-from retailwx.session import ensure_checkpoint_dir
+from retailwx.session import ensure_checkpoint_dir, stored
 
 LABEL_COLUMNS = ["temperature_sensitivity", "rainfall_sensitivity"]
 FEATURES = ["temperature_response", "rain_response", "log_mean_sales"]
@@ -109,6 +109,43 @@ def product_sensitivity_classifier(
     return out
 
 
+def _with_rain(store_daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """Store-day sales with the rainfall of the store's city, stored once for the forecast's parts."""
+    rain = weather.select("date", F.col("city").alias("location"), "rain_sum")
+    return stored(
+        store_daily.select("store_id", "location", "date", "temperature_max", "daily_sales")
+        .join(rain, ["date", "location"], "left"),
+        "store-days",
+    )
+
+
+def _forecast(history: DataFrame, days: DataFrame, recent_days: int) -> DataFrame:
+    """Forecast of ``days`` (``store_id, date, _t, _r``: temperature and rain, or null) from ``history``."""
+    sales = F.col("daily_sales").cast("double")
+    known = history.where("temperature_max IS NOT NULL")
+    fit = least_squares_two(known.na.fill(0.0, ["rain_sum"]), ["store_id"], "daily_sales",
+                            "rain_sum", "temperature_max")
+    overall = history.groupBy("store_id").agg(F.max("date").alias("_last"), F.avg(sales).alias("_mean"))
+    weekday = history.groupBy("store_id", F.dayofweek("date").alias("_weekday")).agg(F.avg(sales).alias("_weekday_mean"))
+    recent = (
+        known.join(overall, "store_id").where(F.col("date") > F.date_sub("_last", recent_days))
+        .groupBy("store_id").agg(F.avg("temperature_max").alias("_recent_t"), F.avg("rain_sum").alias("_recent_r"))
+    )
+    planned = (
+        days.withColumn("_weekday", F.dayofweek("date")).join(overall, "store_id", "left")
+        .join(recent, "store_id", "left").join(fit, "store_id", "left")
+        .join(weekday, ["store_id", "_weekday"], "left")
+    )
+    t = F.coalesce("_t", "_recent_t")
+    r = F.coalesce("_r", "_recent_r", F.lit(0.0))
+    base = F.coalesce(F.col("intercept") + F.col("b1") * r + F.col("b2") * t, F.col("_mean"))
+    index = F.coalesce(F.when(F.col("_mean") != 0, F.col("_weekday_mean") / F.col("_mean")), F.lit(1.0))
+    return planned.withColumns({
+        "forecast_sales": F.when(F.col("_mean").isNotNull(), F.greatest(base * index, F.lit(0.0))),
+        "temperature_max": t, "rain_sum": r,
+    })
+
+
 def store_sales_forecast(
     store_daily: DataFrame,
     weather: DataFrame,
@@ -126,51 +163,60 @@ def store_sales_forecast(
     last ``recent_days`` days.  A store whose fit is not unique, or that has no
     city, is forecast at its mean daily sales times the day-of-week index.
     """
-    hist = store_daily
-    with_wx = hist.filter(F.col("temperature_max").isNotNull())
-    rain_hist = with_wx.join(
-        weather.select("date", F.col("city").alias("location"), "rain_sum"),
-        ["date", "location"], "left",
-    )
-    fit = least_squares_two(rain_hist.na.fill(0.0, ["rain_sum"]), ["store_id"], "daily_sales",
-                            "rain_sum", "temperature_max")
-    last = hist.groupBy("store_id", "location").agg(
-        F.max("date").alias("_last"),
-        F.avg(F.col("daily_sales").cast("double")).alias("_mean"),
+    history = _with_rain(store_daily, weather)
+    coming = (weather if forecast_weather is None else forecast_weather).select(
+        "date", F.col("city").alias("location"), F.col("temperature_max").alias("_t"), F.col("rain_sum").alias("_r"))
+    ahead = F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon_days))
+    days = (
+        history.groupBy("store_id", "location").agg(F.max("date").alias("_end"))
+        .select("store_id", "location", F.explode(ahead).alias("date"))
+        .join(coming, ["date", "location"], "left")
     )
-    dow = hist.groupBy("store_id", F.dayofweek("date").alias("_dow")).agg(
-        F.avg(F.col("daily_sales").cast("double")).alias("_dow_mean")
-    )
-    recent = rain_hist.join(last.select("store_id", "_last"), "store_id").filter(
-        F.col("date") > F.date_sub(F.col("_last"), recent_days)
-    ).groupBy("store_id").agg(
-        F.avg("temperature_max").alias("_recent_t"), F.avg("rain_sum").alias("_recent_r")
+    source = F.when(F.col("_t").isNotNull(), F.lit("recorded")).otherwise(F.lit("recent mean"))
+    return _forecast(history, days, recent_days).select(
+        "store_id", "date", "forecast_sales", "temperature_max", "rain_sum", source.alias("weather_source"),
+        "intercept", F.col("b1").alias("rain_coef"), F.col("b2").alias("temp_coef"), "r2",
     )
-    days = last.select(
-        "store_id", "location", "_mean",
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days)))
-        .alias("date"),
-    ).withColumn("_dow", F.dayofweek("date"))
-    known = forecast_weather if forecast_weather is not None else weather
-    known = known.select("date", F.col("city").alias("location"),
-                         F.col("temperature_max").alias("_t"), F.col("rain_sum").alias("_r"))
-    planned = (
-        days.join(known, ["date", "location"], "left")
-        .join(recent, "store_id", "left")
-        .join(fit, "store_id", "left")
-        .join(dow, ["store_id", "_dow"], "left")
+
+
+def store_sales_forecast_accuracy(
+    store_daily: DataFrame, weather: DataFrame, test_days: int = 28, recent_days: int = 28
+) -> DataFrame:
+    """Error of the forecast on the last ``test_days`` calendar days, learnt from the days before.
+
+    Per store: the mean absolute percentage error over its test days with sales, and
+    the same error of a forecast that is always the store's earlier mean.
+    """
+    rows = _with_rain(store_daily, weather)
+    end = F.lit(rows.agg(F.max("date").alias("end")).first()["end"]).cast("date")
+    tested = F.date_diff(end, F.col("date")) < test_days
+    days = rows.where(tested).select(
+        "store_id", "date", "daily_sales", F.col("temperature_max").alias("_t"), F.col("rain_sum").alias("_r"))
+    actual = F.col("daily_sales").cast("double")
+
+    def error(forecast: str) -> Column:
+        return F.avg(F.when(actual != 0, F.abs(F.col(forecast) - actual) / F.abs(actual) * 100))
+
+    return _forecast(rows.where(~tested), days, recent_days).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("test_days"), F.sum("daily_sales").cast("decimal(18,2)").alias("actual_sales"),
+        F.sum("forecast_sales").alias("forecast_sales"), error("forecast_sales").alias("mape"),
+        error("_mean").alias("baseline_mape"),
     )
-    t = F.coalesce(F.col("_t"), F.col("_recent_t"))
-    r = F.coalesce(F.col("_r"), F.col("_recent_r"), F.lit(0.0))
-    linear = F.col("intercept") + F.col("b1") * r + F.col("b2") * t
-    base = F.coalesce(linear, F.col("_mean"))
-    index = F.coalesce(F.col("_dow_mean") / F.col("_mean"), F.lit(1.0))
-    return planned.select(
-        "store_id", "date", F.greatest(base * index, F.lit(0.0)).alias("forecast_sales"),
-        t.alias("temperature_max"), r.alias("rain_sum"),
-        F.when(F.col("_t").isNotNull(), F.lit("recorded")).otherwise(F.lit("recent mean"))
-        .alias("weather_source"),
-        "intercept", F.col("b1").alias("rain_coef"), F.col("b2").alias("temp_coef"), "r2",
+
+
+def sensitivity_label_fill_report(classified: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and label column, how many products have their label from where.
+
+    ``classified`` is the result of ``product_sensitivity_classifier``.
+    """
+    given, filled = F.col("given").isNotNull(), F.col("filled").isNotNull()
+    return (
+        classified.select("product_id", "label", "given", "filled")
+        .join(products.select("product_id", "category"), "product_id")
+        .groupBy("category", "label").agg(
+            F.count(F.lit(1)).alias("products"), F.count_if(given).alias("from_extract"),
+            F.count_if(~given & filled).alias("from_classifier"), F.count_if(~given & ~filled).alias("unlabelled"),
+        )
     )
 
 

@@ -83,46 +83,33 @@ def approx_temperature_quantiles_by_region(fact: DataFrame) -> DataFrame:
     )
 
 
-def least_squares_two(
-    df: DataFrame, keys: list[str], y: str, x1: str, x2: str, small_keys: bool | None = None
-) -> DataFrame:
+def least_squares_two(df: DataFrame, keys: list[str], y: str, x1: str, x2: str) -> DataFrame:
     """Per key, the least-squares fit ``y ~ intercept + b1 * x1 + b2 * x2`` and its r².
 
-    Two passes: per-key means, then sums of centred products, which keeps the
-    normal equations well conditioned.  A fit that is not unique (fewer than
-    three rows, or collinear inputs) gives null coefficients; r² is null when y
-    does not vary.
+    One aggregation: Spark's covariances are updated around running means, which
+    keeps the normal equations well conditioned.  Rows with a null value are left
+    out.  A fit that is not unique (fewer than three rows, or collinear inputs)
+    gives null coefficients; r² is null when y does not vary.
     """
-    rows = df.select(*keys, F.col(y).cast("double").alias("_y"),
-                     F.col(x1).cast("double").alias("_x1"), F.col(x2).cast("double").alias("_x2"))
-    means = broadcast_if_small(rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_y").alias("_my"), F.avg("_x1").alias("_m1"),
-        F.avg("_x2").alias("_m2"),
-    ), small_keys)
-    c = rows.join(means, keys).select(
-        *keys, "n", "_my", "_m1", "_m2",
-        (F.col("_y") - F.col("_my")).alias("dy"), (F.col("_x1") - F.col("_m1")).alias("d1"),
-        (F.col("_x2") - F.col("_m2")).alias("d2"),
-    )
-    s = c.groupBy(*keys, "n", "_my", "_m1", "_m2").agg(
-        F.sum(F.col("d1") * F.col("d1")).alias("s11"),
-        F.sum(F.col("d2") * F.col("d2")).alias("s22"),
-        F.sum(F.col("d1") * F.col("d2")).alias("s12"),
-        F.sum(F.col("d1") * F.col("dy")).alias("s1y"),
-        F.sum(F.col("d2") * F.col("dy")).alias("s2y"),
-        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
+    rows = df.select(*keys, F.col(y).cast("double").alias("_y"), F.col(x1).cast("double").alias("_x1"),
+                     F.col(x2).cast("double").alias("_x2")).na.drop(subset=["_y", "_x1", "_x2"])
+    s = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m{c}") for c in ("_y", "_x1", "_x2")],
+        F.covar_pop("_x1", "_x1").alias("v11"), F.covar_pop("_x2", "_x2").alias("v22"),
+        F.covar_pop("_x1", "_x2").alias("v12"), F.covar_pop("_x1", "_y").alias("v1y"),
+        F.covar_pop("_x2", "_y").alias("v2y"), F.covar_pop("_y", "_y").alias("vyy"),
     )
-    det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    scale = F.col("s11") * F.col("s22")
+    scale = F.col("v11") * F.col("v22")
+    det = scale - F.col("v12") * F.col("v12")
     unique = (F.col("n") >= 3) & (scale > 0) & (det > scale * F.lit(1e-10))
-    b1 = F.when(unique, (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det)
-    b2 = F.when(unique, (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det)
-    fitted = s.select(*keys, "n", "_my", "_m1", "_m2", "syy", "s1y", "s2y",
-                      b1.alias("b1"), b2.alias("b2"))
-    intercept = F.col("_my") - F.col("b1") * F.col("_m1") - F.col("b2") * F.col("_m2")
-    explained = F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y")
-    r2 = F.when(F.col("syy") > 0, 1 - (F.col("syy") - explained) / F.col("syy"))
-    return fitted.select(*keys, "n", intercept.alias("intercept"), "b1", "b2", r2.alias("r2"))
+    b1 = F.when(unique, (F.col("v22") * F.col("v1y") - F.col("v12") * F.col("v2y")) / det)
+    b2 = F.when(unique, (F.col("v11") * F.col("v2y") - F.col("v12") * F.col("v1y")) / det)
+    explained = F.col("b1") * F.col("v1y") + F.col("b2") * F.col("v2y")
+    return s.withColumns({"b1": b1, "b2": b2}).select(
+        *keys, "n", (F.col("m_y") - F.col("b1") * F.col("m_x1") - F.col("b2") * F.col("m_x2")).alias("intercept"),
+        "b1", "b2", F.when(F.col("vyy") > 0, 1 - (F.col("vyy") - explained) / F.col("vyy")).alias("r2"),
+    )
 
 
 def sales_weather_regression(region_daily: DataFrame) -> DataFrame:

@@ -57,17 +57,28 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/retailwx/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a folder of its own under the work root, and read back.
+
+    Jobs that use a result several times read the files instead of computing it
+    again, each use only the columns it needs.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows, read with a bounded count."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` holds at most ``max_rows`` rows; tasks send one count each."""
+    return df.count() <= max_rows
 
 
 def fits_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
-    """``fits`` for several frames, answered by one job of bounded counts."""
+    """``fits`` for several frames, answered by one job of counts."""
     if not dfs:
         return []
     parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         for i, df in enumerate(dfs)
     ]
     union = parts[0]
@@ -85,7 +96,7 @@ def size_flag(small: bool | Mapping[str, bool] | None, name: str) -> bool | None
 
 
 def is_small(df: DataFrame, small: bool | None, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """``small`` when the caller knows it, else a bounded count of ``df``."""
+    """``small`` when the caller knows it, else whether a count of ``df`` says so."""
     return fits(df, max_rows) if small is None else small
 
 
@@ -96,7 +107,7 @@ def broadcast_if_small(
 
     ``small`` is the caller's decision, typically from the row count of the raw
     extract the frame derives from (an upper bound that costs a metadata read).
-    When it is None the frame itself is counted, up to ``max_rows + 1`` rows.
+    When it is None the frame itself is counted.
     Otherwise-sized frames are returned unchanged and the join shuffles by key.
     """
     return F.broadcast(df) if is_small(df, small, max_rows) else df
