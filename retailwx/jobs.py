@@ -1,8 +1,9 @@
 """Every job as a function of ``(spark, root)``.
 
 ``root`` is a folder holding the raw extracts as ``{name}.parquet``.  Each
-function builds its plan lazily and returns the result DataFrame; callers
-decide whether to collect, write or stream it.
+function returns its result as a DataFrame.  Loads, reports and findings are also
+written, each run to a new folder under the session's work folder; the result is
+then read from what was stored.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from retailwx.operators import regions as regions_ops
 from retailwx.plans import runs
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.plans.incremental import FactStore
-from retailwx.session import fresh_dir
+from retailwx.plans.weather_table import WeatherTable
+from retailwx.session import fresh_dir, stored
+from retailwx.sources import sinks
 from retailwx.sources.extracts import Extracts
 
 
@@ -37,15 +40,20 @@ def _chain(spark: SparkSession, root: str, reuse_fact: bool = False) -> SalesWea
     return SalesWeatherChain(spark, root, reuse_fact=reuse_fact)
 
 
+def _report(spark: SparkSession, name: str, report: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """The stored rows of a report that is also written as CSV to a folder of its own."""
+    return runs.write_report(report, fresh_dir(spark, name), order)
+
+
 # loads
 def stores_load(spark: SparkSession, root: str) -> DataFrame:
     """Stores table conformed from the store extract."""
-    return _chain(spark, root).stores
+    return runs.write_load(_chain(spark, root).stores_parts, fresh_dir(spark, "stores-load"), "stores")
 
 
 def products_load(spark: SparkSession, root: str) -> DataFrame:
     """Products table conformed from the product extract."""
-    return _chain(spark, root).products
+    return runs.write_load(_chain(spark, root).products_parts, fresh_dir(spark, "products-load"), "products")
 
 
 def dimension_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +69,7 @@ def invoice_line_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def transactions_load(spark: SparkSession, root: str) -> DataFrame:
     """Transactions table keyed by invoice and product."""
-    return _chain(spark, root).transactions
+    return runs.build_tables(_chain(spark, root), fresh_dir(spark, "transactions-load"))
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -78,14 +86,18 @@ def weather_request_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_collect_daily(spark: SparkSession, root: str) -> DataFrame:
     """One weather record per city and day from the stored responses."""
-    return _chain(spark, root).weather
+    out = fresh_dir(spark, "weather-days")
+    records = stored(_chain(spark, root).weather, "weather")
+    sinks.weather_json_sink(records, f"{out}/raw")
+    sinks.weather_days_compact(records, f"{out}/daily")
+    return records
 
 
 def weather_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     """Weather table after replacing each day of the default span in order."""
-    return weather.weather_replay_result(
-        _chain(spark, root).weather, weather.DEFAULT_START, weather.DEFAULT_END
-    )
+    table = WeatherTable(spark, fresh_dir(spark, "weather-replay"))
+    table.catch_up(_chain(spark, root).weather, weather.DEFAULT_START, weather.DEFAULT_END)
+    return table.read()
 
 
 def weather_by_store(spark: SparkSession, root: str) -> DataFrame:
@@ -104,22 +116,26 @@ def daily_store_product_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_weather_fact(spark: SparkSession, root: str) -> DataFrame:
     """The daily sales fact with the store city's weather."""
-    return _chain(spark, root).fact
+    c, warehouse = _chain(spark, root), fresh_dir(spark, "fact-build")
+    runs.build_tables(c, warehouse)
+    fact = runs.build_fact(spark, warehouse, c.weather, c.small_dims)
+    runs.write_reports(fact, f"{warehouse}/reports")
+    return fact
 
 
 def sales_by_region_weather(spark: SparkSession, root: str) -> DataFrame:
     """Report 1: sales by region and rain flag."""
-    return reports.sales_by_region_weather(_chain(spark, root).fact)
+    return _report(spark, "sales_by_region_weather", reports.sales_by_region_weather(_chain(spark, root).fact), runs.REPORT_ORDER["sales_by_region_weather"])
 
 
 def product_sales_by_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Report 2: sales by category, product name and temperature range."""
-    return reports.product_sales_by_temperature(_chain(spark, root).fact)
+    return _report(spark, "product_sales_by_temperature", reports.product_sales_by_temperature(_chain(spark, root).fact), runs.REPORT_ORDER["product_sales_by_temperature"])
 
 
 def store_sales_by_size_weather(spark: SparkSession, root: str) -> DataFrame:
     """Report 3: sales and sale days by store size and rain flag."""
-    return reports.store_sales_by_size_weather(_chain(spark, root).fact)
+    return _report(spark, "store_sales_by_size_weather", reports.store_sales_by_size_weather(_chain(spark, root).fact), runs.REPORT_ORDER["store_sales_by_size_weather"])
 
 
 def weather_coverage_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -135,12 +151,12 @@ def region_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def region_rain_summary(spark: SparkSession, root: str) -> DataFrame:
     """Region-day sales by region and rain."""
-    return _chain(spark, root).region_summary
+    return _report(spark, "region_rain_summary", _chain(spark, root).region_summary, ["region", "had_rain"])
 
 
 def region_rain_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the rainy-against-dry change of average daily sales."""
-    return _chain(spark, root).region_impact
+    return runs.write_region_findings(_chain(spark, root).fact, fresh_dir(spark, "region-findings"))
 
 
 def rain_impact_by_country_category(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +172,13 @@ def product_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def product_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per product name and temperature range: average and total daily sales."""
-    return products.product_temperature_summary(_chain(spark, root).product_daily)
+    summary = products.product_temperature_summary(_chain(spark, root).product_daily)
+    return _report(spark, "product_temperature_summary", summary)
 
 
 def product_rain_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per product name and rain flag: average and total daily sales."""
-    return products.product_rain_summary(_chain(spark, root).product_daily)
+    return _report(spark, "product_rain_summary", products.product_rain_summary(_chain(spark, root).product_daily))
 
 
 def product_band_means(spark: SparkSession, root: str) -> DataFrame:
@@ -202,8 +219,9 @@ def product_rain_findings(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sensitivity_insights(spark: SparkSession, root: str) -> DataFrame:
     """Both product findings lists in one table."""
-    c = _chain(spark, root, reuse_fact=True)
-    return products.product_sensitivity_insights(c.temperature_findings, c.rain_findings())
+    c = _chain(spark, root)
+    return runs.write_product_findings(
+        c.fact, c.products, fresh_dir(spark, "product-findings"), c.small_dims["products"])
 
 
 # stores
@@ -214,7 +232,7 @@ def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def size_rain_summary(spark: SparkSession, root: str) -> DataFrame:
     """Store-day sales by store size and rain flag."""
-    return _chain(spark, root).size_summary
+    return _report(spark, "size_rain_summary", _chain(spark, root).size_summary, ["store_size", "is_rainy"])
 
 
 def size_band_means(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +252,7 @@ def size_temperature_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def store_size_findings(spark: SparkSession, root: str) -> DataFrame:
     """Rain impact per store size with its best and worst band."""
-    return _chain(spark, root).size_findings
+    return runs.write_size_findings(_chain(spark, root).fact, fresh_dir(spark, "size-findings"))
 
 
 def store_rain_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +263,8 @@ def store_rain_impact(spark: SparkSession, root: str) -> DataFrame:
 # final report
 def findings_digest(spark: SparkSession, root: str) -> DataFrame:
     """All findings as one table, dated today."""
-    return _chain(spark, root, reuse_fact=True).digest()
+    c = _chain(spark, root)
+    return runs.write_insights(spark, stored(c.fact, "fact"), c.products, fresh_dir(spark, "findings"))
 
 
 def findings_conclusions(spark: SparkSession, root: str) -> DataFrame:

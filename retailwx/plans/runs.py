@@ -20,8 +20,10 @@ from retailwx.operators import regions as region_ops
 from retailwx.operators import reports as report_ops
 from retailwx.operators import stores as store_ops
 from retailwx.operators import weather as weather_ops
+from retailwx.operators.ingest import Load, TransactionsLoad, ranked_merge, split_ranked
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.plans.weather_table import WeatherTable
+from retailwx.session import stored
 from retailwx.sources import sinks
 
 REGION_IMPACT_DDL = (
@@ -35,6 +37,17 @@ DIGEST_DDL = (
     "date_generated string"
 )
 
+SIZE_FINDINGS_DDL = (
+    "store_size string, rainy_days_impact string, average_sales_no_rain double, "
+    "average_sales_with_rain double, sales_change_pct double, note string, "
+    "best_temperature_range string, worst_temperature_range string"
+)
+REPORT_ORDER = {
+    "sales_by_region_weather": ["region", "is_rainy"],
+    "product_sales_by_temperature": ["category", "product_name", "temperature_range"],
+    "store_sales_by_size_weather": ["store_size", "is_rainy"],
+}
+
 
 def _digest_lines(digest: DataFrame, conclusions: DataFrame) -> DataFrame:
     """The final report as text lines: conclusions first, then one line per finding."""
@@ -58,74 +71,73 @@ def _digest_lines(digest: DataFrame, conclusions: DataFrame) -> DataFrame:
     return heading.unionByName(finding)
 
 
+def write_report(report: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:
+    """Compute a report once, write it as CSV (sorted by ``order``, nulls last) and return its stored rows."""
+    kept = stored(report, "report")
+    sinks.report_csv_sink(report_ops.report_sort(kept, order) if order else kept, path)
+    return kept
+
+
+def write_region_findings(fact: DataFrame, out: str) -> DataFrame:
+    """Region summary as CSV and region findings as JSON; returns the findings as read back."""
+    summary = write_report(region_ops.region_rain_summary(region_ops.region_daily_sales(fact)),
+                           f"{out}/weather_impact_by_region", ["region", "had_rain"])
+    path = f"{out}/weather_impact_by_region_insights"
+    sinks.findings_json_sink(region_ops.region_rain_impact(summary), path)
+    return sinks.findings_json_scan(fact.sparkSession, path, REGION_IMPACT_DDL)
+
+
+def write_product_findings(
+    fact: DataFrame, products: DataFrame, out: str, small_products: bool | None = None
+) -> DataFrame:
+    """Both product summaries and the chart data as CSV, both findings lists as one JSON document.
+
+    Returns the findings as stored.
+    """
+    daily = stored(product_ops.product_daily_sales(fact, products, small_products), "product-days")
+    sinks.report_csv_sink(product_ops.product_temperature_summary(daily), f"{out}/product_sensitivity_temperature")
+    sinks.report_csv_sink(product_ops.product_rain_summary(daily), f"{out}/product_sensitivity_rainfall")
+    band_means = stored(product_ops.product_band_means(daily), "band-means")
+    top = product_ops.top_temperature_products(product_ops.product_temperature_spread(band_means))
+    sinks.report_csv_sink(product_ops.top_product_band_sales(band_means, top), f"{out}/charts/top_product_band_sales")
+    insights = stored(
+        product_ops.product_sensitivity_insights(
+            product_ops.product_temperature_findings(band_means, top),
+            product_ops.product_rain_findings(product_ops.product_rain_means(daily)),
+        ),
+        "product-findings",
+    )
+    sinks.json_document_sink(insights, f"{out}/product_sensitivity_insights", ["temperature", "rainfall"])
+    return insights
+
+
+def write_size_findings(fact: DataFrame, out: str) -> DataFrame:
+    """Store-size summary and chart data as CSV, findings as JSON; returns the findings as read back."""
+    daily = stored(store_ops.store_daily_sales(fact), "store-days")
+    summary = write_report(store_ops.size_rain_summary(daily), f"{out}/store_size_weather_performance",
+                           ["store_size", "is_rainy"])
+    bands = write_report(store_ops.size_band_means(daily), f"{out}/charts/size_band_means")
+    path = f"{out}/store_size_performance_insights"
+    sinks.findings_json_sink(
+        store_ops.store_size_findings(store_ops.size_rain_impact(summary), store_ops.size_temperature_extremes(bands)),
+        path,
+    )
+    return sinks.findings_json_scan(fact.sparkSession, path, SIZE_FINDINGS_DDL)
+
+
 def write_insights(spark: SparkSession, fact: DataFrame, products: DataFrame, out: str,
                    date_generated: dt.date | str | None = None) -> DataFrame:
     """The three analyses of a stored fact and the final report, all written under ``out``.
 
     Returns the digest as read back from the written final report.
     """
-    # regions
-    region_summary = region_ops.region_rain_summary(region_ops.region_daily_sales(fact))
-    sinks.report_csv_sink(region_summary, f"{out}/weather_impact_by_region",
-                          ["region", "had_rain"])
-    summary = spark.read.option("header", True).schema(
-        "region string, had_rain boolean, average_daily_sales double, "
-        "total_sales decimal(18,2), number_of_days bigint"
-    ).csv(f"{out}/weather_impact_by_region")
-    region_impact = region_ops.region_rain_impact(summary)
-    sinks.findings_json_sink(region_impact, f"{out}/weather_impact_by_region_insights")
-    region_impact = sinks.findings_json_scan(
-        spark, f"{out}/weather_impact_by_region_insights", REGION_IMPACT_DDL
-    )
-    sinks.report_csv_sink(summary, f"{out}/charts/region_rain_summary", ["region", "had_rain"])
-
-    # products
-    product_daily = product_ops.product_daily_sales(fact, products)
-    sinks.report_csv_sink(product_ops.product_temperature_summary(product_daily),
-                          f"{out}/product_sensitivity_temperature")
-    sinks.report_csv_sink(product_ops.product_rain_summary(product_daily),
-                          f"{out}/product_sensitivity_rainfall")
-    band_means = product_ops.product_band_means(product_daily)
-    top = product_ops.top_temperature_products(product_ops.product_temperature_spread(band_means))
-    temperature = product_ops.product_temperature_findings(band_means, top)
-    rain = product_ops.product_rain_findings(product_ops.product_rain_means(product_daily))
-    insights = product_ops.product_sensitivity_insights(temperature, rain)
-    sinks.findings_json_sink(insights, f"{out}/product_sensitivity_insights")
-    insights = sinks.findings_json_scan(
-        spark, f"{out}/product_sensitivity_insights",
-        "list string, position int, product string, best_temperature string, "
-        "worst_temperature string, performs_better_on string, sales_difference_pct double, "
-        "sales_difference_percentage string",
-    )
-    sinks.report_csv_sink(product_ops.top_product_band_sales(band_means, top),
-                          f"{out}/charts/top_product_band_sales")
+    regions = write_region_findings(fact, out)
+    insights = write_product_findings(fact, products, out)
     temperature = insights.filter(F.col("list") == "temperature")
     rain = insights.filter(F.col("list") == "rainfall")
-
-    # store sizes
-    store_daily = store_ops.store_daily_sales(fact)
-    size_summary = store_ops.size_rain_summary(store_daily)
-    sinks.report_csv_sink(size_summary, f"{out}/store_size_weather_performance",
-                          ["store_size", "is_rainy"])
-    size_bands = store_ops.size_band_means(store_daily)
-    findings = store_ops.store_size_findings(
-        store_ops.size_rain_impact(size_summary), store_ops.size_temperature_extremes(size_bands)
-    )
-    sinks.findings_json_sink(findings, f"{out}/store_size_performance_insights")
-    findings = sinks.findings_json_scan(
-        spark, f"{out}/store_size_performance_insights",
-        "store_size string, rainy_days_impact string, average_sales_no_rain double, "
-        "average_sales_with_rain double, sales_change_pct double, note string, "
-        "best_temperature_range string, worst_temperature_range string",
-    )
-    sinks.report_csv_sink(size_summary, f"{out}/charts/size_rain_summary",
-                          ["store_size", "is_rainy"])
-    sinks.report_csv_sink(size_bands, f"{out}/charts/size_band_means")
-
-    # final report
-    digest = digest_ops.findings_digest(region_impact, temperature, rain, findings,
-                                        date_generated)
-    conclusions = digest_ops.findings_conclusions(region_impact, temperature, rain, findings)
+    sizes = write_size_findings(fact, out)
+    digest = digest_ops.findings_digest(regions, temperature, rain, sizes, date_generated)
+    conclusions = digest_ops.findings_conclusions(regions, temperature, rain, sizes)
     sinks.findings_json_sink(digest, f"{out}/final/digest")
     sinks.findings_json_sink(conclusions, f"{out}/final/conclusions")
     written = sinks.findings_json_scan(spark, f"{out}/final/digest", DIGEST_DDL)
@@ -145,15 +157,22 @@ def sales_weather_insights_run(
     return write_insights(spark, fact, products, out, date_generated)
 
 
-def build_tables(chain: SalesWeatherChain, warehouse: str) -> None:
-    """Full refresh of stores, products and transactions (with set-aside rows)."""
-    sinks.table_overwrite(chain.stores, f"{warehouse}/stores")
-    sinks.table_overwrite(chain.stores_parts.set_aside, f"{warehouse}/stores_set_aside")
-    sinks.table_overwrite(chain.products, f"{warehouse}/products")
-    sinks.table_overwrite(chain.products_parts.set_aside, f"{warehouse}/products_set_aside")
-    sinks.table_overwrite(chain.transactions, f"{warehouse}/transactions")
-    sinks.table_overwrite(chain.transactions_parts.set_aside,
-                          f"{warehouse}/transactions_set_aside")
+def write_load(load: Load | TransactionsLoad, warehouse: str, name: str) -> DataFrame:
+    """Full refresh of one loaded table and of its set-aside rows; returns the stored table."""
+    sinks.table_overwrite(load.accepted, f"{warehouse}/{name}")
+    sinks.table_overwrite(load.set_aside, f"{warehouse}/{name}_set_aside")
+    return sinks.table_scan(load.accepted.sparkSession, f"{warehouse}/{name}", load.accepted.schema)
+
+
+def build_tables(chain: SalesWeatherChain, warehouse: str) -> DataFrame:
+    """Full refresh of stores, products and transactions (with set-aside rows); returns the transactions.
+
+    The merged and ranked sales are computed once and then divided.
+    """
+    stores = write_load(chain.stores_parts, warehouse, "stores")
+    products = write_load(chain.products_parts, warehouse, "products")
+    ranked = stored(ranked_merge(chain.x.till_lines, stores, products, chain.small_dims), "ranked-sales")
+    return write_load(split_ranked(ranked), warehouse, "transactions")
 
 
 def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
@@ -173,17 +192,8 @@ def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
 
 def write_reports(fact: DataFrame, out: str) -> None:
     """The three sales reports as sorted CSV files."""
-    sinks.report_csv_sink(
-        report_ops.report_sort(report_ops.sales_by_region_weather(fact), ["region", "is_rainy"]),
-        f"{out}/sales_by_region_weather")
-    sinks.report_csv_sink(
-        report_ops.report_sort(report_ops.product_sales_by_temperature(fact),
-                               ["category", "product_name", "temperature_range"]),
-        f"{out}/product_sales_by_temperature")
-    sinks.report_csv_sink(
-        report_ops.report_sort(report_ops.store_sales_by_size_weather(fact),
-                               ["store_size", "is_rainy"]),
-        f"{out}/store_sales_by_size_weather")
+    for name, order in REPORT_ORDER.items():
+        write_report(getattr(report_ops, name)(fact), f"{out}/{name}", order)
 
 
 def daily_sales_weather_run(

@@ -90,6 +90,25 @@ def findings_json_scan(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).json(path)
 
 
+def json_document_sink(rows: DataFrame, path: str, lists: list[str]) -> None:
+    """Write rows with ``list`` and ``position`` as one JSON document, an object of arrays.
+
+    Its lines are sorted over all tasks: the part files, read in name order, are the
+    document.  Null fields are left out.
+    """
+    last = 2**31 - 1
+    frame = [(i, 0, ("," if i else "{") + f'"{name}": [') for i, name in enumerate(lists)]
+    frame += [(i, last, "]}" if i == len(lists) - 1 else "]") for i in range(len(lists))]
+    item = F.to_json(F.struct(*[c for c in rows.columns if c != "list"]))
+    place = F.array_position(F.array(*[F.lit(x) for x in lists]), F.col("list")) - 1
+    items = rows.select(
+        place.cast("int").alias("place"), F.col("position").cast("int").alias("position"),
+        F.concat(F.when(F.col("position") > 1, ",").otherwise(""), item).alias("line"),
+    )
+    framed = rows.sparkSession.createDataFrame(frame, "place int, position int, line string").unionByName(items)
+    framed.orderBy("place", "position").select("line").write.mode("overwrite").text(path)
+
+
 def text_sink(lines: DataFrame, path: str) -> None:
     """Write one text column as lines, in ``position`` order when present."""
     out = lines.orderBy("position").select("line") if "position" in lines.columns else lines
@@ -97,13 +116,19 @@ def text_sink(lines: DataFrame, path: str) -> None:
 
 
 def weather_json_sink(weather: DataFrame, root: str) -> None:
-    """One JSON record per date and city slug; a rerun replaces only those records."""
+    """One JSON record per date and city slug, in a folder per date; a rerun replaces only its dates."""
+    records = weather.withColumn("city_slug", slug(F.col("city"))).repartition("date")
     (
-        weather.withColumn("city_slug", slug(F.col("city")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "city_slug")
-        .json(root)
+        records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date").json(root)
+    )
+
+
+def weather_days_compact(weather: DataFrame, out: str) -> None:
+    """One CSV dataset with a header for each day that has records; other days get nothing."""
+    (
+        weather.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_OPTIONS).partitionBy("date").csv(out)
     )
 
 

@@ -59,7 +59,7 @@ def test_weather_json_per_city_day_and_rerun_replaces_only_that_day(spark, scrat
     first = spark.createDataFrame([(d1, "Alder Bay", "East", 20.0, 10.0, 0.0, 0.0),
                                    (d2, "Alder Bay", "East", 21.0, 11.0, 0.0, 0.0)], WEATHER_DDL)
     sinks.weather_json_sink(first, root)
-    assert sorted(os.listdir(f"{root}/date=2024-01-01")) == ["city_slug=alder_bay"]
+    assert [r["city_slug"] for r in spark.read.json(f"{root}/date=2024-01-01").collect()] == ["alder_bay"]
     sinks.weather_json_sink(spark.createDataFrame(
         [(d1, "Alder Bay", "East", 30.0, 10.0, 0.0, 0.0)], WEATHER_DDL), root)
     assert rows_of(sinks.weather_json_scan(spark, root, d1))[0][3] == 30.0
