@@ -23,7 +23,7 @@ stores_lab AS (
   FROM stores_conf),
 stores AS (
   SELECT store_id, store_name, location, region, size, opening_date
-  FROM stores_lab WHERE versions = 1 AND too_long IS NULL)"""
+  FROM stores_lab WHERE store_id IS NOT NULL AND versions = 1 AND too_long IS NULL)"""
 
 _PRODUCTS = """
 products_conf AS (
@@ -39,7 +39,7 @@ products_lab AS (
   FROM products_conf),
 products AS (
   SELECT product_id, product_name, category, price, temperature_sensitivity, rainfall_sensitivity
-  FROM products_lab WHERE versions = 1 AND too_long IS NULL)"""
+  FROM products_lab WHERE product_id IS NOT NULL AND versions = 1 AND too_long IS NULL)"""
 
 _MERGED = """
 merged AS (

@@ -79,10 +79,13 @@ def label_dimension(conformed: DataFrame, key: str, limits: list[tuple[str, int]
 
 
 def _split(labelled: DataFrame, columns: list[str]) -> Load:
-    accepted = labelled.filter((F.col("_versions") == 1) & F.col("_too_long").isNull())
+    """Accepted rows, and the others with each reason; the key is the first column."""
+    no_key = F.col(columns[0]).isNull()
+    accepted = labelled.filter(~no_key & (F.col("_versions") == 1) & F.col("_too_long").isNull())
     reasons = F.filter(
         F.array(
-            F.when(F.col("_versions") > 1, F.lit("duplicate key")),
+            F.when(no_key, F.lit("null key")),
+            F.when(~no_key & (F.col("_versions") > 1), F.lit("duplicate key")),
             F.when(F.col("_too_long").isNotNull(), F.lit("too long")),
         ),
         lambda r: r.isNotNull(),

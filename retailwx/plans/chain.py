@@ -29,7 +29,7 @@ from retailwx.sources.extracts import Extracts
 # Broadcast decisions per (Spark application, folder of extracts).  They only
 # choose between a broadcast and a shuffled join, so one check per folder and
 # application is enough; a new application (a new run) checks again.
-_SIZE_DECISIONS: dict[tuple[str, str], list[bool]] = {}
+_SIZE_DECISIONS: dict[tuple, list[bool]] = {}
 
 
 class SalesWeatherChain:
@@ -37,21 +37,23 @@ class SalesWeatherChain:
 
     ``weather_table`` replaces the collected weather when the fact must be
     built from a stored weather table (for example one replayed up to a day).
-    ``formats`` names extracts that are CSV files (see ``Extracts``).
+    ``formats`` and ``folders`` name extracts that are CSV files or lie elsewhere (see
+    ``Extracts``).
     """
 
     def __init__(self, spark: SparkSession, root: str, weather_table: DataFrame | None = None,
-                 reuse_fact: bool = False, formats: dict[str, str] | None = None):
+                 reuse_fact: bool = False, formats: dict[str, str] | None = None,
+                 folders: dict[str, str] | None = None):
         self.spark = spark
         ensure_checkpoint_dir(spark)
-        self.x = Extracts(spark, root, formats)
+        self.x = Extracts(spark, root, formats, folders)
         self._weather_table = weather_table
         self.reuse_fact = reuse_fact
 
     # size checks
     @cached_property
     def _sizes(self) -> list[bool]:
-        key = (self.spark.sparkContext.applicationId, self.x.root)
+        key = (self.spark.sparkContext.applicationId, self.x.root, *sorted(self.x.folders.items()))
         if key not in _SIZE_DECISIONS:
             _SIZE_DECISIONS[key] = fits_all([
                 self.x.shop_sites, self.x.product_catalog, self.x.weather_responses,

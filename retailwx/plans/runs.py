@@ -190,6 +190,23 @@ def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
     )
 
 
+def csv_fact_build(spark: SparkSession, root: str, csv_root: str, warehouse: str) -> DataFrame:
+    """The fact from the shop system's CSV extracts under ``csv_root`` and the weather under ``root``.
+
+    Writes the loaded tables, their set-aside rows and the fact.  Returns the fact with
+    the sensitivity labels of each product.
+    """
+    names = list(schemas.SHOP_HEADERS)
+    chain = SalesWeatherChain(spark, root, formats=dict.fromkeys(names, "shop csv"),
+                              folders=dict.fromkeys(names, csv_root))
+    build_tables(chain, warehouse)
+    fact = build_fact(spark, warehouse, chain.weather, chain.small_dims)
+    labels = sinks.table_scan(spark, f"{warehouse}/products").select(
+        "product_id", "temperature_sensitivity", "rainfall_sensitivity")
+    return fact.join(labels, "product_id").select(
+        *schemas.FACT_COLUMNS, "temperature_sensitivity", "rainfall_sensitivity")
+
+
 def write_reports(fact: DataFrame, out: str) -> None:
     """The three sales reports as sorted CSV files."""
     for name, order in REPORT_ORDER.items():

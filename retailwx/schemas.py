@@ -43,6 +43,23 @@ TILL_LINES = {
     "ingested_at": T.TimestampNTZType(),
 }
 
+# Headers of the shop system's own CSV extracts, with the columns they hold.
+SHOP_HEADERS = {
+    "shop_sites": {
+        "Store ID": "store_id", "Store Name": "store_name", "City": "city", "Country": "country",
+        "Number of Employees": "num_employees", "ZIP Code": "zip_code",
+    },
+    "product_catalog": {
+        "Product ID": "product_id", "Description EN": "description_en", "Category": "category",
+        "Production Cost": "production_cost", "Temperature Sensitivity": "temperature_sensitivity",
+        "Rainfall Sensitivity": "rainfall_sensitivity",
+    },
+    "till_lines": {
+        "Invoice ID": "invoice_id", "Date": "sale_time", "Store ID": "store_id", "Product ID": "product_id",
+        "Quantity": "quantity", "Line Total": "line_total", "Customer ID": "customer_id",
+    },
+}
+
 CITY_LOCATIONS = {
     "city": T.StringType(),
     "latitude": T.DoubleType(),

@@ -42,7 +42,16 @@ def conform(df: DataFrame, columns: Mapping[str, T.DataType]) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read the extract ``name`` stored as ``{root}/{name}.parquet`` or ``{root}/{name}.csv``."""
+    """Read the extract ``name`` stored as ``{root}/{name}.parquet`` or ``{root}/{name}.csv``.
+
+    ``file_format`` is ``parquet``, ``csv`` (headers are the column names) or
+    ``shop csv`` (the shop system's headers; quoted fields may hold line breaks, so
+    a large extract should come as a folder of several files).
+    """
+    if file_format == "shop csv":
+        types = schemas.EXTRACTS[name]
+        headers = {h: (n, types[n]) for h, n in schemas.SHOP_HEADERS[name].items()}
+        return csv_scan(spark, f"{root}/{name}.csv", headers, multiline=True)
     if file_format == "csv":
         return csv_scan(spark, f"{root}/{name}.csv", {n: (n, t) for n, t in schemas.EXTRACTS[name].items()})
     df = spark.read.parquet(f"{root}/{name}.parquet")
@@ -80,12 +89,15 @@ class Extracts:
     """The raw extracts of one folder, read lazily by name, each read set up once.
 
     ``formats`` names the file format of extracts that are not Parquet, for example
-    ``{"shop_sites": "csv"}``.
+    ``{"shop_sites": "csv"}`` (see ``read_extract``), and ``folders`` the folder of
+    extracts that lie elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, root: str, formats: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, formats: Mapping[str, str] | None = None,
+                 folders: Mapping[str, str] | None = None):
         self.spark = spark
         self.formats = dict(formats or {})
+        self.folders = dict(folders or {})
         self.root = root.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
@@ -94,5 +106,5 @@ class Extracts:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_extract(
-                self.spark, self.root, name, self.formats.get(name, "parquet"))
+                self.spark, self.folders.get(name, self.root), name, self.formats.get(name, "parquet"))
         return self._frames[name]
