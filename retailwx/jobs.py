@@ -474,7 +474,7 @@ def fact_weather_late_refresh(spark: SparkSession, root: str,
         c.small_locations,
     )
     store.build(c.x.till_lines, early)
-    store.refresh_weather(responses, c.x.city_locations, c.small_locations)
+    store.refresh_weather(responses, c.x.city_locations, c.small_locations, cutoff)
     return store.fact
 
 

@@ -15,11 +15,17 @@ which are never overwritten (see ``PartTable``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailwx import schemas
 from retailwx.operators import ingest
@@ -33,6 +39,24 @@ FACT_KEY = ["date", "store_id", "product_id"]
 INVOICE_KEY = ["transaction_id", "product_id"]
 MERGED_KEY = ["transaction_id", "sale_time", "store_id", "product_id", "customer_id"]
 
+MERGED_DDL = (
+    "transaction_id string, sale_time string, store_id long, product_id long, customer_id long, "
+    "quantity long, total_amount decimal(18,2), bucket int"
+)
+DAILY_DDL = (
+    "date date, store_id long, product_id long, quantity long, total_sales decimal(18,2), "
+    "transactions long"
+)
+FACT_DDL = (
+    "date date, store_id long, location string, region string, store_size string, product_id long, "
+    "product_name string, category string, quantity long, total_sales decimal(18,2), "
+    "temperature_max double, temperature_min double, rain_sum double, precipitation_hours double, "
+    "is_rainy boolean"
+)
+VERSIONS_DDL = (
+    "number int, merged string, daily string, fact string, weather string, batches array<string>"
+)
+
 
 def _winners(merged: DataFrame, stores: DataFrame, products: DataFrame,
              small_dims: bool | Mapping[str, bool] | None) -> DataFrame:
@@ -49,147 +73,152 @@ def _contributions(winners: DataFrame, sign: int) -> DataFrame:
     )
 
 
+class _Versions(NamedTuple):
+    """Versions of the stored tables that belong together, and the batches applied so far."""
+
+    number: int = 0
+    merged: str = ""
+    daily: str = ""
+    fact: str = ""
+    weather: str = ""
+    batches: Sequence[str] = ()
+
+
 class FactStore:
     """The fact and the state that keeps it current, stored under ``warehouse``.
 
     State: ``merged`` (till lines merged per invoice, time text, store, product
-    and customer), ``daily`` (per date, store and product: quantity, sales and
-    the number of transactions), ``weather`` and the ``sales_weather_fact``.
-    The state is versioned: an update writes the next version beside the current
-    one and a small manifest, written last, names the current versions and the
-    batches applied so far.  A batch already applied is skipped, and an update
-    that stops part-way is simply run again.
+    and customer, in ``buckets`` by invoice), ``daily`` (per date, store and product:
+    quantity, sales and the number of transactions, by date) and ``weather``.  An
+    update writes the buckets and dates it touches and nothing else.
+
+    A manifest, written last, names the versions of all tables that belong together
+    and the batches applied so far.  Until then readers see the fact as it was, an
+    update that stops part-way is simply run again, and a batch already applied is
+    skipped.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, stores: DataFrame,
-                 products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None):
+                 products: DataFrame, small_dims: bool | Mapping[str, bool] | None = None,
+                 buckets: int = 64):
         self.spark = spark
         ensure_checkpoint_dir(spark)
         self.warehouse = warehouse.rstrip("/")
         self.stores = stores
         self.products = products
         self.small_dims = small_dims
+        self.buckets = buckets
+        self._merged = self._table("merged", MERGED_DDL, "bucket")
+        self._daily = self._table("daily", DAILY_DDL, "date")
+        self._fact = self._table("sales_weather_fact", FACT_DDL, "date")
 
-    def _path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}"
+    def _table(self, name: str, ddl: str, part: str) -> PartTable:
+        return PartTable(self.spark, f"{self.warehouse}/{name}", T.StructType.fromDDL(ddl), part)
 
-    def _manifest(self) -> tuple[int, int, list[str]]:
-        """Version of the line state, version of the weather, and batches applied."""
+    def _current(self) -> _Versions:
         try:
-            row = self.spark.read.schema("number int, lines int, weather int, batches array<string>") \
-                .json(self._path("manifest")).orderBy(F.desc("number")).first()
+            row = self.spark.read.schema(VERSIONS_DDL).json(f"{self.warehouse}/manifest") \
+                .orderBy(F.desc("number")).first()
         except AnalysisException:
             row = None
-        return (row["lines"], row["weather"], list(row["batches"] or [])) if row else (0, 0, [])
+        return _Versions(*row) if row else _Versions()
 
-    def _write_manifest(self, lines: int, weather: int, batches: list[str]) -> None:
-        row = [(lines + weather, lines, weather, batches)]
-        self.spark.createDataFrame(row, "number int, lines int, weather int, batches array<string>") \
-            .coalesce(1).write.mode("append").json(self._path("manifest"))
-
-    def _state(self, name: str, version: int) -> DataFrame:
-        return sinks.table_scan(self.spark, self._path(f"{name}/v={version}"))
-
-    def _fact(self) -> PartTable:
-        lines, weather, _ = self._manifest()
-        schema = self._fact_rows(self._state("daily", lines), self._state("weather", weather)).schema
-        return PartTable(self.spark, self._path("sales_weather_fact"), schema, "date")
+    def _switch(self, versions: _Versions) -> None:
+        """Make ``versions`` the current ones."""
+        row = versions._replace(number=versions.number + 1, batches=list(versions.batches or []))
+        self.spark.createDataFrame([tuple(row)], VERSIONS_DDL).coalesce(1).write.mode("append").json(
+            f"{self.warehouse}/manifest")
 
     @property
     def fact(self) -> DataFrame:
-        return self._fact().read().select(*schemas.FACT_COLUMNS)
+        return self._fact.read(version=self._current().fact)
+
+    def _in_buckets(self, merged: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(self.buckets)).cast("int")
+        return merged.drop("line_count").withColumn("bucket", bucket)
+
+    def _write_weather(self, weather: DataFrame) -> str:
+        version = uuid.uuid4().hex
+        weather.select(*schemas.WEATHER_COLUMNS).write.parquet(f"{self.warehouse}/weather/{version}")
+        return version
 
-    def _fact_rows(self, daily: DataFrame, weather: DataFrame) -> DataFrame:
-        transactions = daily.select(
+    def _weather(self, version: str) -> DataFrame:
+        return sinks.table_scan(self.spark, f"{self.warehouse}/weather/{version}")
+
+    def _make_fact(self, daily: str, weather: str, dates: list | None = None, fact: str | None = None) -> str:
+        """Make the fact of ``dates`` (of all dates by default) anew from the daily state."""
+        transactions = self._daily.read(dates, daily).select(
             F.lit("").alias("transaction_id"), *FACT_KEY, "quantity",
             F.col("total_sales").alias("total_amount"), F.lit(0).cast("long").alias("customer_id"),
         )
-        return sales_weather_fact(transactions, self.stores, self.products, weather,
-                                  self.small_dims).select(*schemas.FACT_COLUMNS)
+        rows = sales_weather_fact(transactions, self.stores, self.products, self._weather(weather),
+                                  self.small_dims)
+        return self._fact.replace(rows, dates, ["store_id"], fact)
 
     def build(self, lines: DataFrame, weather: DataFrame) -> None:
         """Full build of the state and the fact from ``lines`` and ``weather``."""
-        merged = ingest.invoice_line_merge(lines, cluster_by_invoice_product=True)
-        sinks.table_overwrite(merged.drop("line_count"), self._path("merged/v=0"))
-        winners = _winners(self._state("merged", 0), self.stores, self.products, self.small_dims)
-        sinks.table_overwrite(_contributions(winners, 1), self._path("daily/v=0"))
-        sinks.table_overwrite(weather.select(*schemas.WEATHER_COLUMNS), self._path("weather/v=0"))
-        self._make_dates(self._state("daily", 0), self._state("weather", 0))
-        self._write_manifest(0, 0, [])
-
-    def _make_dates(self, daily: DataFrame, weather: DataFrame, dates: DataFrame | None = None) -> None:
-        """Make the fact of ``dates`` (of all dates by default) anew from the daily state."""
-        days = [r["date"] for r in (daily if dates is None else dates).select("date").distinct().collect()]
-        rows = self._fact_rows(daily.filter(F.col("date").isin(days)), weather)
-        self._fact().replace(rows, days, ["store_id"])
+        lines_merged = ingest.invoice_line_merge(lines, cluster_by_invoice_product=True)
+        merged = self._merged.replace(self._in_buckets(lines_merged), spread_by=["transaction_id"])
+        winners = _winners(self._merged.read(version=merged), self.stores, self.products, self.small_dims)
+        daily = self._daily.replace(_contributions(winners, 1), spread_by=["store_id"])
+        weather_version = self._write_weather(weather)
+        fact = self._make_fact(daily, weather_version)
+        self._switch(_Versions(self._current().number, merged, daily, fact, weather_version))
 
     def merge_lines(self, new_lines: DataFrame, batch_id: str) -> None:
         """Merge a batch of till lines that arrived after the build into the state and fact.
 
         ``batch_id`` names the batch; merging a batch already applied changes nothing.
         """
-        version, weather, applied = self._manifest()
-        if batch_id in applied:
+        now = self._current()
+        if batch_id in (now.batches or ()):
             return
-        merged_now = self._state("merged", version)
-        daily_now = self._state("daily", version)
-        delta = ingest.invoice_line_merge(new_lines).drop("line_count")
+        delta = self._in_buckets(ingest.invoice_line_merge(new_lines)).checkpoint()
+        buckets = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
+        merged_now = self._merged.read(buckets, now.merged)
         touched = delta.select(*INVOICE_KEY).distinct()
         old = merged_now.join(touched, INVOICE_KEY, "left_semi")
-        combined = old.unionByName(delta).groupBy(*MERGED_KEY).agg(
+        combined = old.unionByName(delta).groupBy(*MERGED_KEY, "bucket").agg(
             F.sum("quantity").cast("long").alias("quantity"),
             F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
         ).checkpoint()
         old_winners = _winners(old, self.stores, self.products, self.small_dims)
         new_winners = _winners(combined, self.stores, self.products, self.small_dims)
-        change = _contributions(new_winners, 1).unionByName(_contributions(old_winners, -1))
-        change = change.groupBy(*FACT_KEY).agg(
-            F.sum("quantity").alias("quantity"),
+        change = _contributions(new_winners, 1).unionByName(_contributions(old_winners, -1)).checkpoint()
+        dates = [r["date"] for r in change.select("date").distinct().collect()]
+        days = self._daily.read(dates, now.daily).unionByName(change).groupBy(*FACT_KEY).agg(
+            F.sum("quantity").cast("long").alias("quantity"),
             F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"),
-            F.sum("transactions").alias("transactions"),
-        ).checkpoint()
-        affected = change.select(*FACT_KEY)
-        daily = (
-            daily_now.join(affected, FACT_KEY, "left_semi").unionByName(change)
-            .groupBy(*FACT_KEY).agg(
-                F.sum("quantity").cast("long").alias("quantity"),
-                F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"),
-                F.sum("transactions").cast("long").alias("transactions"),
-            ).filter(F.col("transactions") > 0)
-        ).checkpoint()
-        new_merged = merged_now.join(touched, INVOICE_KEY, "left_anti").unionByName(combined)
-        new_daily = daily_now.join(affected, FACT_KEY, "left_anti").unionByName(daily)
-        sinks.table_overwrite(new_merged, self._path(f"merged/v={version + 1}"))
-        sinks.table_overwrite(new_daily, self._path(f"daily/v={version + 1}"))
-        self._make_dates(self._state("daily", version + 1), self._state("weather", weather), affected)
-        self._write_manifest(version + 1, weather, applied + [batch_id])
+            F.sum("transactions").cast("long").alias("transactions"),
+        ).filter(F.col("transactions") > 0)
+        untouched = merged_now.join(touched, INVOICE_KEY, "left_anti")
+        merged = self._merged.replace(
+            untouched.unionByName(combined), buckets, ["transaction_id"], now.merged)
+        daily = self._daily.replace(days, dates, ["store_id"], now.daily)
+        fact = self._make_fact(daily, now.weather, dates, now.fact)
+        self._switch(now._replace(
+            merged=merged, daily=daily, fact=fact, batches=[*(now.batches or ()), batch_id]))
 
     def refresh_weather(self, responses: DataFrame, locations: DataFrame,
-                        small_locations: bool | None = None) -> None:
+                        small_locations: bool | None = None, since: dt.datetime | None = None) -> None:
         """Apply weather responses fetched after the build to the fact rows they change.
 
-        ``responses`` holds every stored response; the new ones are those whose
-        (city, day) differ from the stored weather record after decoding.
+        ``responses`` holds every stored response.  With ``since`` only the city-days
+        with a response fetched from then on are decoded, otherwise all of them; those
+        whose record differs from the stored one are applied.
         """
-        lines, version, applied = self._manifest()
-        stored = self._state("weather", version)
-        touched_keys = responses.filter(F.col("status") == 200).select(
-            "city", F.col("request_date").alias("date")
-        ).distinct()
-        relevant = responses.join(
-            touched_keys.withColumnRenamed("date", "request_date"), ["city", "request_date"],
-            "left_semi",
-        )
-        records = weather_ops.weather_collect_daily(relevant, locations, small_locations)
+        now = self._current()
+        if since is not None:
+            newer = responses.filter(F.col("fetched_at") >= F.lit(since)).select("city", "request_date")
+            responses = responses.join(newer.distinct(), ["city", "request_date"], "left_semi")
+        stored = self._weather(now.weather)
+        records = weather_ops.weather_collect_daily(responses, locations, small_locations)
         same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in schemas.WEATHER_COLUMNS]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        changed = records.alias("n").join(stored.alias("o"), cond, "left_anti").checkpoint()
-        if changed.isEmpty():
+        changed = records.alias("n").join(stored.alias("o"), reduce(and_, same), "left_anti").checkpoint()
+        dates = [r["date"] for r in changed.select("date").distinct().collect()]
+        if not dates:
             return
-        new_weather = stored.join(changed.select("date", "city"), ["date", "city"], "left_anti") \
-            .unionByName(changed.select(*schemas.WEATHER_COLUMNS))
-        sinks.table_overwrite(new_weather, self._path(f"weather/v={version + 1}"))
-        self._make_dates(self._state("daily", lines), self._state("weather", version + 1), changed)
-        self._write_manifest(lines, version + 1, applied)
+        kept = stored.join(changed.select("date", "city"), ["date", "city"], "left_anti")
+        weather = self._write_weather(kept.unionByName(changed.select(*schemas.WEATHER_COLUMNS)))
+        fact = self._make_fact(now.daily, weather, dates, now.fact)
+        self._switch(now._replace(weather=weather, fact=fact))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Row bound under which a dimension side is broadcast to every executor.
+# Bounds under which a dimension side is broadcast to every executor.
 # Larger sides are left to the planner, which shuffles both sides by key.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -68,24 +71,39 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Rough size of a row: eight bytes for each column, and its texts and nested values."""
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            continue
+        size = size + F.coalesce(F.octet_length(value), F.lit(0))
+    return size
+
+
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; tasks send one count each."""
-    return df.count() <= max_rows
+    """``fits_all`` for one frame."""
+    return fits_all([df], max_rows)[0]
 
 
 def fits_all(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[bool]:
-    """``fits`` for several frames, answered by one job of counts."""
-    if not dfs:
-        return []
+    """Whether each frame has at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES`` bytes.
+
+    One job answers for all of them; tasks send two numbers each.
+    """
     parts = [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("bytes"))
+        .select(F.lit(i).alias("i"), "n", "bytes")
         for i, df in enumerate(dfs)
     ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = {r["i"]: r["n"] for r in union.collect()}
-    return [counts[i] <= max_rows for i in range(len(dfs))]
+    sizes = {r["i"]: r for r in reduce(DataFrame.unionByName, parts).collect()} if parts else {}
+    return [
+        sizes[i]["n"] <= max_rows and (sizes[i]["bytes"] or 0) <= BROADCAST_MAX_BYTES
+        for i in range(len(dfs))
+    ]
 
 
 def size_flag(small: bool | Mapping[str, bool] | None, name: str) -> bool | None:

@@ -3,7 +3,8 @@
 A part holds the rows of one value of the part column.  New content goes to a
 folder of its own, and a small record written last names the current folder of
 every part.  A write that stops before the record leaves the table as it was,
-and running it again completes it.  Earlier folders stay until they are removed
+and running it again completes it.  Each record is a version that can still be read,
+so several tables can switch together: their owner names the versions in one place.  Earlier folders stay until they are removed
 by whoever keeps the storage.
 """
 
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_RECORD = "number int, version string, folders map<string,string>"
+
+
 class PartTable:
     """Rows of ``schema`` under ``path``, divided by the column ``part`` (never null)."""
 
@@ -26,18 +30,19 @@ class PartTable:
         self.schema = schema
         self.part = part
 
-    def _current(self) -> tuple[int, dict[str, str]]:
+    def _record(self, version: str | None) -> tuple[int, str, dict[str, str]]:
         try:
-            records = self.spark.read.schema("number int, folders map<string,string>").json(
-                f"{self.path}/current")
+            records = self.spark.read.schema(_RECORD).json(f"{self.path}/current")
+            if version is not None:
+                records = records.where(F.col("version") == version)
             last = records.orderBy(F.desc("number")).first()
         except AnalysisException:
             last = None
-        return (last["number"], dict(last["folders"] or {})) if last else (0, {})
+        return (last["number"], last["version"], dict(last["folders"] or {})) if last else (0, "", {})
 
-    def read(self, parts: list | None = None) -> DataFrame:
-        """Current rows, of the given parts only when named."""
-        folders = self._current()[1]
+    def read(self, parts: list | None = None, version: str | None = None) -> DataFrame:
+        """Rows of the latest version or the one named, of the given parts only when named."""
+        folders = self._record(version)[2]
         if parts is not None:
             wanted = {str(p) for p in parts}
             folders = {p: f for p, f in folders.items() if p in wanted}
@@ -49,15 +54,18 @@ class PartTable:
             .parquet(*paths).select(*self.schema.fieldNames())
         )
 
-    def replace(self, rows: DataFrame, parts: list, spread_by: list[str] | None = None) -> None:
+    def replace(self, rows: DataFrame, parts: list | None = None, spread_by: list[str] | None = None,
+                version: str | None = None) -> str:
         """Put ``rows`` in place of everything stored in ``parts``, which must cover them.
 
-        Parts without new rows become empty.  With ``spread_by`` a large part is
-        written by several tasks, otherwise each part by one.
+        Without ``parts`` the whole table is replaced.  Parts without new rows become
+        empty.  With ``spread_by`` a large part is written by several tasks, otherwise
+        each part by one.  The other parts stay as in ``version`` (the latest by
+        default).  Returns the name of the new version.
         """
-        if not parts:
-            return
-        number, folders = self._current()
+        number, before, folders = self._record(version)
+        if parts is not None and not parts:
+            return before
         folder = uuid.uuid4().hex
         laid_out = (rows.repartitionByRange(self.part, *spread_by) if spread_by
                     else rows.repartition(self.part))
@@ -65,7 +73,9 @@ class PartTable:
         laid_out.select(*self.schema.fieldNames()).write.partitionBy(self.part).parquet(data)
         written = self.spark.read.schema(self.schema).parquet(data).select(self.part).distinct()
         present = {str(r[0]) for r in written.collect()}
-        kept = {p: f for p, f in folders.items() if p not in {str(p) for p in parts}}
-        record = [(number + 1, kept | dict.fromkeys(present, folder))]
-        self.spark.createDataFrame(record, "number int, folders map<string,string>").coalesce(
-            1).write.mode("append").json(f"{self.path}/current")
+        replaced = set(folders) if parts is None else {str(p) for p in parts}
+        kept = {p: f for p, f in folders.items() if p not in replaced}
+        record = [(number + 1, folder, kept | dict.fromkeys(present, folder))]
+        self.spark.createDataFrame(record, _RECORD).coalesce(1).write.mode("append").json(
+            f"{self.path}/current")
+        return folder

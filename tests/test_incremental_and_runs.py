@@ -1,14 +1,16 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailwx import jobs
+from retailwx.operators import ingest
 from retailwx.plans import runs
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.plans.incremental import FactStore
 from retailwx.session import fresh_dir
-from tests.helpers import rows_of
+from tests.helpers import WEATHER_DDL, catalog, rows_of, shops, till
 
 
 def test_fact_upsert_equals_full_build_for_any_cutoff(spark, data_dir):
@@ -35,6 +37,42 @@ def test_upsert_rerun_changes_nothing(spark, data_dir):
     assert once == rows_of(jobs.sales_weather_fact(spark, root))
 
 
+def test_small_batch_rewrites_its_own_parts_and_survives_a_stop(spark, monkeypatch):
+    """Made-up lines: one late line for one of twenty stored invoices."""
+    loaded_stores = ingest.stores_load(shops(spark, [(1, "S", "A", "North", 7, "00000")])).accepted
+    loaded_products = ingest.products_load(catalog(spark, [(1, "P", "C", 1.0, "High", "low")])).accepted
+    store = FactStore(spark, fresh_dir(spark, "test-small-batch"), loaded_stores, loaded_products, True)
+    days = ["2024-05-01 10:00:00", "2024-05-02 10:00:00"]
+    weather = spark.createDataFrame([(dt.date(2024, 5, 1), "A", "x", 20.0, 10.0, 0.5, 1.0)], WEATHER_DDL)
+    store.build(till(spark, [(f"I{i}", days[i % 2], 1, 1, 1, 2, 3.0) for i in range(20)]), weather)
+
+    def totals():
+        return {str(r.date): (r.quantity, float(r.total_sales), r.is_rainy) for r in store.fact.collect()}
+
+    def files():
+        now = store._current()
+        return {f for t, v in ((store._merged, now.merged), (store._fact, now.fact)) for f in t.read(version=v).inputFiles()}
+
+    built, before = totals(), files()
+    assert built == {"2024-05-01": (20, 30.0, True), "2024-05-02": (20, 30.0, None)}
+    late = till(spark, [("I0", days[0], 1, 1, 1, 1, 4.0)])
+
+    class Stop(Exception):
+        pass
+
+    def stop(_):
+        raise Stop
+
+    with monkeypatch.context() as m:  # everything is written except the record that switches to it
+        m.setattr(store, "_switch", stop)
+        with pytest.raises(Stop):
+            store.merge_lines(late, "late")
+    assert totals() == built and files() == before
+    store.merge_lines(late, "late")
+    assert totals() == built | {"2024-05-01": (21, 34.0, True)}
+    assert len({f.rsplit("/", 2)[1] for f in files() - before}) == 2  # one bucket of lines, one date
+
+
 def test_weather_refresh_equals_full_build(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     full = rows_of(jobs.sales_weather_fact(spark, root))
