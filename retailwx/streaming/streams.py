@@ -128,8 +128,9 @@ class TransactionsStream:
         set_aside = labelled.filter(F.col("reason").isNotNull()).drop("sale_ts")
         self.quarantine.upsert(set_aside, labelled.select(*MERGED_KEY))
 
-    def run(self, source: str, checkpoint: str) -> None:
-        lines = ingest.drop_null_keys(file_stream(self.spark, source, schemas.TILL_LINES))
+    def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
+        lines = ingest.drop_null_keys(
+            file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch))
         merged = lines.groupBy(*ingest.MERGE_KEYS).agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
             F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)"))
@@ -151,13 +152,11 @@ class DailySalesStream:
     nothing, and Spark keeps no state between batches.
     """
 
-    def __init__(self, spark: SparkSession, out: str, lateness_days: int = 7,
-                 files_per_batch: int = 1):
+    def __init__(self, spark: SparkSession, out: str, lateness_days: int = 7):
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.out = out.rstrip("/")
         self.lateness_days = lateness_days
-        self.files_per_batch = files_per_batch
         dated = T.StructType(_schema_of(schemas.TILL_LINES).fields + [T.StructField("date", T.DateType())])
         self._line_schema = dated
         self.sales = PartTable(spark, f"{self.out}/daily_sales", DAILY_SALES_SCHEMA, "date")
@@ -187,8 +186,8 @@ class DailySalesStream:
         self._late.replace(lines.filter(~on_time), dates, ["store_id", "invoice_id"])
         self.sales.replace(sums, dates, ["store_id", "product_id"])
 
-    def run(self, source: str, checkpoint: str) -> None:
-        lines = file_stream(self.spark, source, schemas.TILL_LINES, self.files_per_batch)
+    def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
+        lines = file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch)
         dated = lines.withColumn("date", sale_date(F.col("sale_time"))).filter(
             F.col("date").isNotNull() & F.col("store_id").isNotNull()
             & F.col("product_id").isNotNull()
@@ -224,8 +223,8 @@ class WeatherStream:
                                                     self.small_locations)
         self.table.upsert(records)
 
-    def run(self, source: str, checkpoint: str) -> None:
-        responses = file_stream(self.spark, source, schemas.WEATHER_RESPONSES)
+    def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
+        responses = file_stream(self.spark, source, schemas.WEATHER_RESPONSES, files_per_batch)
         latest = responses.filter(F.col("status") == 200).groupBy("city", "request_date").agg(
             F.max_by(F.struct("fetched_at", "response_id", "body"),
                      F.struct("fetched_at", "response_id")).alias("r")
@@ -247,8 +246,8 @@ class AlertsLatestStream:
             feeds.alert_digest_text(F.col("body")).alias("digest"),
         ))
 
-    def run(self, source: str, checkpoint: str) -> None:
-        responses = file_stream(self.spark, source, schemas.ALERT_RESPONSES)
+    def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
+        responses = file_stream(self.spark, source, schemas.ALERT_RESPONSES, files_per_batch)
         latest = responses.groupBy("area_code").agg(
             F.max_by(F.struct("fetched_at", "response_id", "body"),
                      F.struct("fetched_at", "response_id")).alias("r")
