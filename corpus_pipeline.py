@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces with their places in sequences of 1024 tokens."""
+    """Token pieces: their ids and their places in sequences of 1024 tokens."""
     return packing.pack(docs, os.environ["TOKENIZER_DIR"])
 
 

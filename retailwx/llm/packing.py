@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import bisect
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailwx.llm.tables import stored
+from retailwx.session import broadcast_if_small
 
 # How byte-level BPE cuts a text before merging: contractions, letters, numbers, signs, spaces.
 SPLIT_PATTERN = (
@@ -23,6 +23,7 @@ SPLIT_PATTERN = (
 )
 _CACHED_WORDS = 200_000
 _LONGEST_CACHED = 40
+_BATCH_BYTES = 8 << 20  # ids handed to Spark at once
 
 
 class WordTokenizer:
@@ -72,46 +73,54 @@ class WordTokenizer:
         return b"".join(out)
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False
-) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Token pieces of every document, stored: at most ``capacity`` tokens each.
 
     A document is its ids followed by ``end_id``; a null text counts as empty.  Only
     longer documents are cut, so that all pieces but the first are full.  Returns
-    ``doc_id, piece, start, length, ids_crc32`` with the writing task and the
-    piece's rank among that task's pieces of its length (``task``, ``task_rank``),
-    and with ``with_ids`` the ids themselves.
+    ``doc_id, piece, start, length, ids`` with the writing task and the piece's rank
+    among that task's pieces of its length (``task``, ``task_rank``).
     """
     rank_file = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-              ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()),
-              ("task_rank", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids
-    schema = pa.schema(fields)
+              ("length", pa.int64()), ("task", pa.int32()), ("task_rank", pa.int64())]
+    schema = pa.schema([*fields, ("ids", pa.list_(pa.int32()))])
     end = np.asarray([end_id], "<u4").tobytes()
 
+    def rows(docs: list[tuple[int | None, bytes]], task: int, ranks: Counter) -> pa.RecordBatch:
+        columns: list[list] = [[] for _ in fields]
+        for doc_id, ids in docs:
+            total = len(ids) // 4
+            stops = range(total % capacity or capacity, total + 1, capacity)
+            for piece, stop in enumerate(stops if total > capacity else [total]):
+                start = max(0, stop - capacity) if piece else 0
+                row = (doc_id, piece, start, stop - start, task, ranks[stop - start])
+                ranks[stop - start] += 1
+                for column, value in zip(columns, row):
+                    column.append(value)
+        # The pieces follow each other without gaps, so their lengths alone cut the joined ids.
+        cuts = np.cumsum([0, *columns[3]]).astype(np.int32)
+        ids = pa.array(np.frombuffer(b"".join(ids for _, ids in docs), "<i4"))
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(c, kind) for c, (_, kind) in zip(columns, fields)), pa.ListArray.from_arrays(cuts, ids)],
+            schema=schema,
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, task, ranks = WordTokenizer(rank_file), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            columns: list[list] = [[] for _ in fields]
+            held, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "") + end
-                total = len(ids) // 4
-                stops = range(total % capacity or capacity, total + 1, capacity)
-                for piece, stop in enumerate(stops if total > capacity else [total]):
-                    start = max(0, stop - capacity) if piece else 0
-                    own = ids[4 * start : 4 * stop]
-                    row = [doc_id, piece, start, stop - start, zlib.crc32(own), task, ranks[stop - start]]
-                    ranks[stop - start] += 1
-                    for column, value in zip(columns, row + [np.frombuffer(own, "<i4")] * with_ids):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema
-            )
-
-    names = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, task_rank long"
+                held.append((doc_id, tokenizer.encode(text.as_py() or "") + end))
+                size += len(held[-1][1])
+                if size > _BATCH_BYTES:
+                    yield rows(held, task, ranks)
+                    held, size = [], 0
+            if held:
+                yield rows(held, task, ranks)
+
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, names + ", ids array<int>" * with_ids
+        cut, "doc_id long, piece int, start long, length long, task int, task_rank long, ids array<int>"
     )
     return stored(pieces, "token-pieces")
 
@@ -160,6 +169,8 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, **options) -> DataFrame:
     """``token_pieces`` with a place for each: ``sequence_id`` and ``offset`` in it.
 
+    A sequence is the ``ids`` of its pieces in the order of their offsets.
+
     The driver sees one count for each length up to ``capacity``.  Each piece finds
     its run by its length and its rank in the whole table, which is its rank in its
     task plus the pieces of that length in earlier tasks.
@@ -180,7 +191,8 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, **options) -
         "length long, first_rank long, n long, first_sequence long, offset long",
     )
     rank = F.col("before") + F.col("task_rank")
-    placed = pieces.join(offsets, ["task", "length"]).withColumn("rank", rank)
+    # Kept small where possible, so that the ids stay where they are.
+    placed = pieces.join(broadcast_if_small(offsets), ["task", "length"]).withColumn("rank", rank)
     return (
         placed.join(
             # A few runs for each length at most, whatever the number of documents.

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from retailwx.llm import (
     exact_dedup, near_dedup, packing, page_text, personal_data, quality_model, quality_rules,
@@ -74,11 +77,18 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@F.arrow_udf(LongType())
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each row's ids as little-endian 32-bit numbers."""
+    numbers, cuts = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(numbers[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64())
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token pieces of all documents, packed into sequences of 1024 tokens."""
+    """Places of all documents' token pieces in sequences of 1024 tokens, with a digest of their ids."""
     docs = read_table(spark, folder, "documents")
     return packing.pack(docs, os.environ["TOKENIZER_DIR"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
 
 

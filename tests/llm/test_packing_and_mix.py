@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from retailwx.llm import packing, source_mix
+import corpus_pipeline
+from retailwx.llm import packing, queries, source_mix
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -29,13 +30,13 @@ def test_ids_equal_those_of_the_reference_tokenizer(rows, tokenizer):
 
 @pytest.mark.parametrize("capacity", [64, 1024])
 def test_packing_holds_every_token_once(docs, rows, tokenizer, capacity):
-    got = packing.pack(docs, FOLDER, capacity, with_ids=True).collect()
+    got = packing.pack(docs, FOLDER, capacity).collect()
     want = Counter(
         (i, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [2])) for i, t, _ in rows
     )
     pieces = defaultdict(list)
     for r in got:
-        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) and r.length == len(r.ids)
+        assert r.length == len(r.ids)
         pieces[r.doc_id].append(r)
     for doc_id, n in Counter(i for i, _, _ in rows).items():
         if n == 1:
@@ -58,6 +59,28 @@ def test_packing_holds_every_token_once(docs, rows, tokenizer, capacity):
     assert len(sequences) <= total / capacity * 1.03 + 2
 
 
+def test_digests_are_those_of_the_packed_ids(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = queries.packed_documents(spark, scratch).collect()
+    want = Counter(
+        (r.doc_id, r.piece, r.start, r.length, zlib.crc32(np.array(r.ids, "<u4").tobytes()))
+        for r in packing.pack(docs, FOLDER).collect()
+    )
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == want
+
+
+def test_last_stage_gives_whole_sequences(spark, tokenizer):
+    """The sequences of the corpus, put together from its last stage alone, hold the texts."""
+    texts = ["one two three", "", "four " * 1500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sequences = defaultdict(list)
+    for r in sorted(corpus_pipeline.STAGES[-1][1](spark, docs, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        sequences[r.sequence_id] += r.ids
+    want = [i for t in texts for i in [*tokenizer.encode(t, add_special_tokens=False).ids, 2]]
+    assert Counter(i for ids in sequences.values() for i in ids) == Counter(want)
+    assert max(map(len, sequences.values())) == 1024
+
+
 def test_best_fit_is_as_good_as_one_by_one():
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 101, 3000)
