@@ -20,11 +20,14 @@ RULES: Mapping[str, str] = {
     "mostly_symbols": "2 * n_symbols > n_words",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 25 * n_words",
     "repeated_lines": "10 * n_dup_lines > 6 * n_lines",
+    "many_symbols": "10 * n_symbols > n_words",
 }
 # A policy names the rules that reject a document.
 POLICIES: Mapping[str, Sequence[str]] = {
     "base": ("too_few_words", "repeated_windows"),
-    "v1": tuple(RULES),
+    "v1": ("too_few_words", "repeated_windows", "mostly_symbols", "odd_word_length", "repeated_lines"),
+    # Debris of tables has about one symbol for two words, prose hardly any.
+    "v2": ("too_few_words", "repeated_windows", "many_symbols", "odd_word_length", "repeated_lines"),
 }
 
 

@@ -59,7 +59,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements of each document and the verdict of the current quality policy."""
     return quality_rules.rule_ledger(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "failures",
+        (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v2").alias("kept"), "failures",
     )
 
 

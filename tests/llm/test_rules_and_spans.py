@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from retailwx.llm import personal_data, quality_rules, secret_scan
+from retailwx.llm import personal_data, quality_rules, queries, secret_scan
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -126,13 +126,26 @@ def test_measurements(docs, rows):
         assert r.ok == (r.n_words >= 10 and 100 * r.n_repeat_words <= 20 * r.n_words)
 
 
-def test_ablation_counts_rules(docs):
+def test_symbols_tell_table_debris_from_prose(spark, scratch):
+    """Made-up texts: cells of a table, and prose that names a price and a share."""
+    words = "the shop sold more umbrellas than ever before while rain fell on every day of that long week in spring".split()
+    texts = [" | ".join(words), " ".join(words) + " for $9 or 5% less", " ".join(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert {r.doc_id: r.kept for r in queries.rule_verdicts(spark, scratch).collect()} == {0: False, 1: True, 2: True}
+    old = quality_rules.rule_ledger(docs).where(quality_rules.passes("v1"))
+    assert {r.doc_id for r in old.collect()} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("policy", ["v1", "v2"])
+def test_ablation_counts_rules(docs, policy):
     ledger = quality_rules.rule_ledger(docs).cache()
-    rejected = ledger.where(~quality_rules.passes("v1")).collect()
-    for r in quality_rules.ablation(ledger, "v1").collect():
+    own = quality_rules.policy_mask(quality_rules.POLICIES[policy])
+    rejected = [r.failures & own for r in ledger.where(~quality_rules.passes(policy)).collect()]
+    for r in quality_rules.ablation(ledger, policy).collect():
         bit = quality_rules.policy_mask([r.rule])
-        assert r.n_failed == sum(bool(x.failures & bit) for x in rejected)
-        assert r.n_only == sum(x.failures == bit for x in rejected)
+        assert r.n_failed == sum(bool(x & bit) for x in rejected)
+        assert r.n_only == sum(x == bit for x in rejected)
 
 
 @pytest.mark.parametrize("find", [personal_data.find_personal_data, secret_scan.find_secrets, quality_rules.rule_ledger])
