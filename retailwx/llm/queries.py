@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType
 
 from retailwx.llm import (
     exact_dedup, near_dedup, packing, page_text, personal_data, quality_model, quality_rules,
-    secret_scan, source_mix, toxicity,
+    secret_scan, source_mix, toxicity, url_filter,
 )
 from retailwx.llm.labelled import fold
 from retailwx.llm.spans import count_kind, written
@@ -70,6 +70,11 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to read and which to leave, judged by their addresses."""
+    return url_filter.judge_pages(read_table(spark, folder, "pages"))
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents")).select(
