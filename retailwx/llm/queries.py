@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from retailwx.llm import (
-    exact_dedup, near_dedup, packing, page_text, personal_data, quality_model, quality_rules,
+    exact_dedup, near_dedup, packing, page_text, periodic, personal_data, quality_model, quality_rules,
     secret_scan, source_mix, toxicity, url_filter,
 )
 from retailwx.llm.labelled import fold
@@ -75,6 +75,22 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_pages(read_table(spark, folder, "pages"))
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the one with most periods, and digests."""
+    runs, best = F.col("runs"), F.col("best")
+    line = F.transform(runs, lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    most_periods = F.aggregate(
+        runs, F.get(runs, F.lit(0)),
+        lambda top, r: F.when(r["length"] * top["period"] > top["length"] * r["period"], r).otherwise(top),
+    )
+    return periodic.periodic_runs(docs).withColumn("best", most_periods).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"),
+        *[best[c].alias(c) for c in ("start", "length", "period")],
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents")).select(
