@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from retailwx.llm import (
-    exact_dedup, near_dedup, packing, page_text, periodic, personal_data, quality_model, quality_rules,
+    conversation_repair, exact_dedup, near_dedup, packing, page_text, periodic, personal_data, quality_model, quality_rules,
     secret_scan, source_mix, toxicity, url_filter,
 )
 from retailwx.llm.labelled import fold
@@ -91,6 +91,25 @@ def run_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def conversation_repairs(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and repair of each conversation in ``ids`` (``conv_id``), with a digest of its repaired turns.
+
+    One without turns is sound and empty.
+    """
+    repaired = conversation_repair.repair_conversations(conversations)
+    digests = conversation_repair.conversation_digests(repaired.turns)
+    rows = ids.select("conv_id").distinct()
+    for part in (repaired.report, digests):
+        part = part.withColumnRenamed("conv_id", "found")
+        rows = rows.join(part, F.col("conv_id").eqNullSafe(F.col("found")), "left").drop("found")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return rows.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents")).select(
