@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailwx.llm.spans import spans_of_kind
+from retailwx.llm.spans import apart_from, spans_of_kind, text_before
 from retailwx.llm.tables import let, stored, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
@@ -25,7 +25,7 @@ _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Looser forms, which need more evidence: addresses spelt out, and numbers without a country code.
 SPELT_EMAIL = (
-    r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+\x20?[\[(]at[\])]\x20?"
+    r"(?<![A-Za-z0-9_%+-])(?<![A-Za-z0-9_%+-]\.)[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+\x20?[\[(]at[\])]\x20?"
     r"[A-Za-z0-9-]++(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[A-Za-z0-9-]++)++"
 )
 LOCAL_PHONE = r"(?<![0-9+().-])\(?[0-9]{3,5}\)?[\x20./-][0-9]{3,4}[\x20./-][0-9]{3,4}(?![0-9.-])"
@@ -33,6 +33,8 @@ LOCAL_PHONE = r"(?<![0-9+().-])\(?[0-9]{3,5}\)?[\x20./-][0-9]{3,4}[\x20./-][0-9]
 MAIL_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "uk")
 CONTEXT = r"(?i)(?:\b(?:e-?mail|mail|contact|write|tel|phone|call|fax|mobile|cell|reach)\b)[^\n]{0,24}$"
 _AROUND = 40
+# Signs in a match that the classifier looks at, all 128 combinations of them.
+MARKS = ("+", "(", "-", "/", " ", "@", "[")
 
 
 def digits(match: Column) -> Column:
@@ -67,9 +69,7 @@ def base_spans(text: Column) -> Column:
 def _judged(text: Column, spans: Column, exact: bool) -> Column:
     """Spans with one vote of each labeler (1 yes, 0 no, -1 abstains) and the classifier's features."""
 
-    def judge(s: Column) -> Column:
-        before = F.substr(text, F.greatest(s["start"] - (_AROUND - 1), F.lit(1)).cast("int"),
-                          F.least(s["start"], F.lit(_AROUND)).cast("int"))
+    def judge(s: Column, before: Column) -> Column:
         is_mail, n = s["kind"] == "email", F.length(digits(s["match"]))
         ending = F.lower(F.regexp_extract(s["match"], "([A-Za-z]+)[^A-Za-z]*$", 1))
         votes = [
@@ -80,7 +80,7 @@ def _judged(text: Column, spans: Column, exact: bool) -> Column:
         ]
         features = [
             F.concat(F.lit("kind:"), s["kind"]),
-            F.concat(F.lit("form:"), F.regexp_replace(F.regexp_replace(s["match"], "[0-9]+", "0"), "[A-Za-z]+", "a").substr(1, 12)),
+            F.concat(F.lit("marks:"), *[F.when(s["match"].contains(mark), mark).otherwise("") for mark in MARKS]),
             F.concat(F.lit("context:"), before.rlike(CONTEXT).cast("string")),
             F.concat(F.lit("digits:"), F.least(n, F.lit(16)).cast("string")),
         ]
@@ -90,7 +90,7 @@ def _judged(text: Column, spans: Column, exact: bool) -> Column:
             F.array(*features).alias("features"), F.lit(exact).alias("exact"),
         )
 
-    return F.transform(spans, judge)
+    return text_before(text, _AROUND, lambda before: F.transform(spans, lambda s: judge(s, before(s["start"]))))
 
 
 class Reliability(NamedTuple):
@@ -134,7 +134,7 @@ def train_span_classifier(candidates: DataFrame) -> Callable[[Column], Column]:
 
     ``candidates`` has ``votes`` and ``features``.  Only counts by vote pattern and by
     feature value reach the driver; both are bounded by the rules above (at most 81
-    patterns, and the 200 most frequent forms).  The classifier is naive Bayes on the
+    patterns and 151 values), whatever the number of texts.  The classifier is naive Bayes on the
     estimated labels, so it also judges spans on which most labelers abstain.
     """
     patterns = {
@@ -150,8 +150,8 @@ def train_span_classifier(candidates: DataFrame) -> Callable[[Column], Column]:
     counted = (
         candidates.select(posterior[F.col("votes")].alias("p"), F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.sum("p").alias("true"), F.sum(1 - F.col("p")).alias("false"), F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "feature").limit(200).collect()
+        .agg(F.sum("p").alias("true"), F.sum(1 - F.col("p")).alias("false"))
+        .collect()
     )
     share = sum(reliability.posterior(v) * n for v, n in patterns.items()), sum(patterns.values())
     prior = (share[0] + 1) / (share[1] - share[0] + 1)
@@ -191,12 +191,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def plain(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["order"], s["start"], s["end"], s["kind"]))
 
-    accepted = F.filter(
-        F.col("all"),
-        lambda s: ~s["exact"] & (score(s["features"]) > 0)
-        & ~F.exists(F.col("base"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
+    accepted = apart_from(plain(F.filter("all", lambda s: ~s["exact"] & (score(s["features"]) > 0))), F.col("base"))
     return (
         found.withColumn("base", plain(F.filter("all", lambda s: s["exact"])))
-        .select("doc_id", "base", F.array_sort(F.concat("base", plain(accepted))).alias("spans"))
+        .select("doc_id", "base", F.array_sort(F.concat("base", accepted)).alias("spans"))
     )

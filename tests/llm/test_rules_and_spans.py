@@ -1,10 +1,12 @@
+import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from retailwx.llm import personal_data, quality_rules, queries, secret_scan
+from retailwx.llm import personal_data, quality_rules, queries, secret_scan, spans
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -106,6 +108,61 @@ def test_ledger_scans_only_what_is_new(spark):
     assert found == {1: ["assign@2"], 2: ["assign@2"], 3: [], 4: ["access@1"]}
 
 
+def digest(found):
+    return hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in found).encode()).hexdigest()
+
+
+def test_columns_of_the_span_queries(spark, docs, rows, scratch):
+    """Counts and digests of the exact spans, which are all among the written ones."""
+    docs.write.parquet(f"{scratch}/documents.parquet")
+
+    def personal(text):
+        return personal_by_hand(text), personal_data.KINDS
+
+    def secrets(text):
+        return [(kind, start, end) for start, _, end, kind in secrets_by_hand(text)], ("assign", "access", "hex")
+
+    for query, by_hand in ((queries.personal_data_spans, personal), (queries.secret_spans, secrets)):
+        want = Counter()
+        for doc_id, text, _ in rows:
+            found, kinds = by_hand(text or "")
+            want[(doc_id, *(sum(f[0] == k for f in found) for k in kinds), digest(found))] += 1
+        got = query(spark, scratch).collect()
+        assert Counter(tuple(r)[:-1] for r in got) == want
+        written = {r.doc_id: set(r.spans.split(",")) for r in got}
+        for doc_id, text, _ in rows:
+            if [i for i, _, _ in rows].count(doc_id) == 1:
+                assert {":".join(map(str, f)) for f in by_hand(text or "")[0]} <= written[doc_id]
+
+
+def test_texts_full_of_matches(spark):
+    """A hundred thousand made-up addresses and hashes in one text, each found in its place."""
+    hosts = [f"10.0.{i // 250 % 250}.{i % 250}" for i in range(100_000)]
+    hashes = [f"{i:040x}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, ", ".join(hosts)), (2, ", ".join(hashes))], "doc_id long, text string")
+    for find, doc_id, parts in ((personal_data.find_personal_data, 1, hosts), (secret_scan.find_secrets, 2, hashes)):
+        found = next(r.spans for r in find(docs).collect() if r.doc_id == doc_id)
+        at, places = 0, []
+        for part in parts:
+            places.append((at, at + len(part)))
+            at += len(part) + 2
+        assert [(s.start, s.end) for s in found if s.kind in ("ip", "hex")] == places
+
+
+def test_spans_apart_from_others(spark):
+    draw = random.Random(4)
+
+    def some(n):
+        cuts = sorted(draw.sample(range(6 * n + 2), 2 * n))
+        return list(zip(cuts[::2], cuts[1::2]))
+
+    cases = [(some(n), some(m)) for n, m in ((0, 0), (0, 3), (3, 0), (5, 5), (40, 9), (700, 300), (300, 700), (256, 256))]
+    kind = "array<struct<start:long,end:long>>"
+    frame = spark.createDataFrame(cases, f"a {kind}, b {kind}")
+    for r in frame.select("a", "b", spans.apart_from(F.col("a"), F.col("b")).alias("free")).collect():
+        assert r.free == [x for x in r.a if not any(y.start < x.end and x.start < y.end for y in r.b)]
+
+
 def measured_by_hand(text):
     words = SPLIT.findall(text)
     windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
