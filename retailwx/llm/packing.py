@@ -21,6 +21,8 @@ from retailwx.session import broadcast_if_small
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# Written as such in a text, this is one token of its own and the text is cut there.
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
 _CACHED_WORDS = 200_000
 _LONGEST_CACHED = 40
 _BATCH_BYTES = 8 << 20  # ids handed to Spark at once
@@ -47,6 +49,10 @@ class WordTokenizer:
         return np.asarray(self._bpe.encode_ordinary(part), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        special = np.asarray([SPECIAL_ID], "<u4").tobytes()
+        return special.join(map(self._encode_plain, text.split(SPECIAL_TOKEN)))
+
+    def _encode_plain(self, text: str) -> bytes:
         held, *parts = text.split(" ")
         known, out = self._known, []
         if len(known) > _CACHED_WORDS:

@@ -15,14 +15,13 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
 
 
 def test_ids_equal_those_of_the_reference_tokenizer(rows, tokenizer):
     own = packing.WordTokenizer(f"{FOLDER}/byte_bpe_50k.tiktoken")
-    spaces = ["a  b", "a \n b", " a", "a ", "a\n  b", "\n\n a  \n\nb\t c ", "it's  5 o'clock  x", "<|endoftext|> a",
+    spaces = ["a  b", "a \n b", " a", "a ", "a\n  b", "\n\n a  \n\nb\t c ", "it's  5 o'clock  x", "<|endoftext|> a", "a <|endoftext|>b",
+              "<|endoftext|><|endoftext|>  b", "a<|endoftext|> \n",
               "a\n b \n", "  ", "", "x  y", "a \x1cb \x1c c"]
     for text in [t or "" for _, t, _ in rows] + spaces:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
