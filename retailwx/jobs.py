@@ -457,8 +457,7 @@ def sales_weather_fact_upsert(spark: SparkSession, root: str,
     store = FactStore(spark, fresh_dir(spark, "fact-upsert"), c.stores, c.products, c.small_dims)
     lines = c.x.till_lines
     store.build(lines.filter(F.col("ingested_at") < F.lit(cutoff)), c.weather)
-    store.merge_lines(lines.filter(F.col("ingested_at") >= F.lit(cutoff)),
-                      f"ingested-from-{cutoff.isoformat()}")
+    store.merge_lines(lines.filter(F.col("ingested_at") >= F.lit(cutoff)), 1)
     return store.fact
 
 
@@ -474,7 +473,7 @@ def fact_weather_late_refresh(spark: SparkSession, root: str,
         c.small_locations,
     )
     store.build(c.x.till_lines, early)
-    store.refresh_weather(responses, c.x.city_locations, c.small_locations, cutoff)
+    store.refresh_weather(responses, c.x.city_locations, 1, c.small_locations, cutoff)
     return store.fact
 
 

@@ -8,21 +8,18 @@ Two jobs update an existing fact instead of rebuilding it:
 * ``FactStore.refresh_weather`` applies weather responses fetched after the
   fact was built, rewriting only fact rows of city-days whose record changed.
 
-The fact is stored in parts by ``date``.  Each update makes the dates that hold
-changed rows anew from the daily state and puts them in place of the old parts,
-which are never overwritten (see ``PartTable``).
+Each update is a numbered batch: sums of its lines, changes of daily sales, changed weather
+records, and last the fact rows of the dates it touches.  Readers take the newest rows of each
+date (see ``BatchTable``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +29,8 @@ from retailwx.operators import ingest
 from retailwx.operators import weather as weather_ops
 from retailwx.operators.fact import sales_weather_fact
 from retailwx.session import ensure_checkpoint_dir
-from retailwx.sources import sinks
-from retailwx.sources.parts import PartTable
+from retailwx.sources.batches import BatchTable, bucket_of, values_of
+from retailwx.sources.sinks import WEATHER_DDL
 
 FACT_KEY = ["date", "store_id", "product_id"]
 INVOICE_KEY = ["transaction_id", "product_id"]
@@ -53,10 +50,6 @@ FACT_DDL = (
     "temperature_max double, temperature_min double, rain_sum double, precipitation_hours double, "
     "is_rainy boolean"
 )
-VERSIONS_DDL = (
-    "number int, merged string, daily string, fact string, weather string, batches array<string>"
-)
-
 
 def _winners(merged: DataFrame, stores: DataFrame, products: DataFrame,
              small_dims: bool | Mapping[str, bool] | None) -> DataFrame:
@@ -73,29 +66,16 @@ def _contributions(winners: DataFrame, sign: int) -> DataFrame:
     )
 
 
-class _Versions(NamedTuple):
-    """Versions of the stored tables that belong together, and the batches applied so far."""
-
-    number: int = 0
-    merged: str = ""
-    daily: str = ""
-    fact: str = ""
-    weather: str = ""
-    batches: Sequence[str] = ()
-
-
 class FactStore:
     """The fact and the state that keeps it current, stored under ``warehouse``.
 
-    State: ``merged`` (till lines merged per invoice, time text, store, product
-    and customer, in ``buckets`` by invoice), ``daily`` (per date, store and product:
-    quantity, sales and the number of transactions, by date) and ``weather``.  An
-    update writes the buckets and dates it touches and nothing else.
+    State: ``merged`` (sums of till lines per invoice, time text, store, product and
+    customer, in ``buckets`` by invoice), ``daily`` (changes of quantity, sales and number
+    of transactions per date, store and product) and ``weather``.
 
-    A manifest, written last, names the versions of all tables that belong together
-    and the batches applied so far.  Until then readers see the fact as it was, an
-    update that stops part-way is simply run again, and a batch already applied is
-    skipped.
+    Updates are numbered upwards from 1; the build is number 0.  An update reads the state
+    of lower numbers only and writes the fact last, so one that stops part-way leaves the
+    fact as it was and is run again under its number, and running it twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, stores: DataFrame,
@@ -108,98 +88,75 @@ class FactStore:
         self.products = products
         self.small_dims = small_dims
         self.buckets = buckets
-        self._merged = self._table("merged", MERGED_DDL, "bucket")
-        self._daily = self._table("daily", DAILY_DDL, "date")
-        self._fact = self._table("sales_weather_fact", FACT_DDL, "date")
-
-    def _table(self, name: str, ddl: str, part: str) -> PartTable:
-        return PartTable(self.spark, f"{self.warehouse}/{name}", T.StructType.fromDDL(ddl), part)
-
-    def _current(self) -> _Versions:
-        try:
-            row = self.spark.read.schema(VERSIONS_DDL).json(f"{self.warehouse}/manifest") \
-                .orderBy(F.desc("number")).first()
-        except AnalysisException:
-            row = None
-        return _Versions(*row) if row else _Versions()
-
-    def _switch(self, versions: _Versions) -> None:
-        """Make ``versions`` the current ones."""
-        row = versions._replace(number=versions.number + 1, batches=list(versions.batches or []))
-        self.spark.createDataFrame([tuple(row)], VERSIONS_DDL).coalesce(1).write.mode("append").json(
-            f"{self.warehouse}/manifest")
+        self._merged = self._table("merged", MERGED_DDL, ["bucket"])
+        self._daily = self._table("daily", DAILY_DDL, ["date"])
+        self._weather = self._table("weather", WEATHER_DDL)
+        self._fact = self._table("sales_weather_fact", FACT_DDL, ["date"])
+
+    def _table(self, name: str, ddl: str, parts: list[str] | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.warehouse}/{name}", T.StructType.fromDDL(ddl), parts)
 
     @property
     def fact(self) -> DataFrame:
-        return self._fact.read(version=self._current().fact)
+        return self._fact.newest_by_date().where(F.col("store_id").isNotNull())
 
-    def _in_buckets(self, merged: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(self.buckets)).cast("int")
-        return merged.drop("line_count").withColumn("bucket", bucket)
+    def _in_buckets(self, lines: DataFrame) -> DataFrame:
+        return ingest.invoice_line_merge(lines).withColumn("bucket", bucket_of("transaction_id", self.buckets))
 
-    def _write_weather(self, weather: DataFrame) -> str:
-        version = uuid.uuid4().hex
-        weather.select(*schemas.WEATHER_COLUMNS).write.parquet(f"{self.warehouse}/weather/{version}")
-        return version
+    def _winners(self, merged: DataFrame) -> DataFrame:
+        return _winners(merged, self.stores, self.products, self.small_dims)
 
-    def _weather(self, version: str) -> DataFrame:
-        return sinks.table_scan(self.spark, f"{self.warehouse}/weather/{version}")
+    def _write_fact(self, batch: int, dates: list | None = None) -> None:
+        """Make the fact of ``dates`` (of all dates by default) anew from the state.
 
-    def _make_fact(self, daily: str, weather: str, dates: list | None = None, fact: str | None = None) -> str:
-        """Make the fact of ``dates`` (of all dates by default) anew from the daily state."""
-        transactions = self._daily.read(dates, daily).select(
-            F.lit("").alias("transaction_id"), *FACT_KEY, "quantity",
-            F.col("total_sales").alias("total_amount"), F.lit(0).cast("long").alias("customer_id"),
-        )
-        rows = sales_weather_fact(transactions, self.stores, self.products, self._weather(weather),
-                                  self.small_dims)
-        return self._fact.replace(rows, dates, ["store_id"], fact)
+        A row without a store stands for each of ``dates``, since all of its sales may be gone.
+        """
+        changes = self._daily.read(before=batch + 1)
+        if dates is not None:
+            changes = changes.where(F.col("date").isin(dates))
+        transactions = changes.groupBy(*FACT_KEY).agg(
+            F.sum("quantity").cast("long").alias("quantity"),
+            F.sum("total_sales").cast("decimal(18,2)").alias("total_amount"),
+            F.sum("transactions").alias("n"),
+        ).where("n > 0").select("*", F.lit("").alias("transaction_id"), F.lit(0).cast("long").alias("customer_id")).drop("n")
+        weather = self._weather.newest_by_key(["date", "city"], before=batch + 1)
+        rows = sales_weather_fact(transactions, self.stores, self.products, weather, self.small_dims)
+        if dates is not None:
+            seen = self.spark.createDataFrame([(d,) for d in dates], "date date")
+            rows = rows.unionByName(seen, allowMissingColumns=True)
+        self._fact.write(rows, batch)
 
     def build(self, lines: DataFrame, weather: DataFrame) -> None:
         """Full build of the state and the fact from ``lines`` and ``weather``."""
-        lines_merged = ingest.invoice_line_merge(lines, cluster_by_invoice_product=True)
-        merged = self._merged.replace(self._in_buckets(lines_merged), spread_by=["transaction_id"])
-        winners = _winners(self._merged.read(version=merged), self.stores, self.products, self.small_dims)
-        daily = self._daily.replace(_contributions(winners, 1), spread_by=["store_id"])
-        weather_version = self._write_weather(weather)
-        fact = self._make_fact(daily, weather_version)
-        self._switch(_Versions(self._current().number, merged, daily, fact, weather_version))
-
-    def merge_lines(self, new_lines: DataFrame, batch_id: str) -> None:
-        """Merge a batch of till lines that arrived after the build into the state and fact.
-
-        ``batch_id`` names the batch; merging a batch already applied changes nothing.
-        """
-        now = self._current()
-        if batch_id in (now.batches or ()):
-            return
-        delta = self._in_buckets(ingest.invoice_line_merge(new_lines)).checkpoint()
-        buckets = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-        merged_now = self._merged.read(buckets, now.merged)
-        touched = delta.select(*INVOICE_KEY).distinct()
-        old = merged_now.join(touched, INVOICE_KEY, "left_semi")
-        combined = old.unionByName(delta).groupBy(*MERGED_KEY, "bucket").agg(
-            F.sum("quantity").cast("long").alias("quantity"),
-            F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
-        ).checkpoint()
-        old_winners = _winners(old, self.stores, self.products, self.small_dims)
-        new_winners = _winners(combined, self.stores, self.products, self.small_dims)
-        change = _contributions(new_winners, 1).unionByName(_contributions(old_winners, -1)).checkpoint()
-        dates = [r["date"] for r in change.select("date").distinct().collect()]
-        days = self._daily.read(dates, now.daily).unionByName(change).groupBy(*FACT_KEY).agg(
-            F.sum("quantity").cast("long").alias("quantity"),
-            F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"),
-            F.sum("transactions").cast("long").alias("transactions"),
-        ).filter(F.col("transactions") > 0)
-        untouched = merged_now.join(touched, INVOICE_KEY, "left_anti")
-        merged = self._merged.replace(
-            untouched.unionByName(combined), buckets, ["transaction_id"], now.merged)
-        daily = self._daily.replace(days, dates, ["store_id"], now.daily)
-        fact = self._make_fact(daily, now.weather, dates, now.fact)
-        self._switch(now._replace(
-            merged=merged, daily=daily, fact=fact, batches=[*(now.batches or ()), batch_id]))
-
-    def refresh_weather(self, responses: DataFrame, locations: DataFrame,
+        self._merged.write(self._in_buckets(lines), 0)
+        self._daily.write(_contributions(self._winners(self._merged.read(before=1)), 1), 0)
+        self._weather.write(weather, 0)
+        self._write_fact(0)
+
+    def merge_lines(self, new_lines: DataFrame, batch: int) -> None:
+        """Merge a batch of till lines that arrived after the build into the state and fact."""
+        self._merged.write(self._in_buckets(new_lines), batch)
+        merged = self._merged.read(before=batch + 1)
+        touched = merged.where(F.col("batch") == batch).select(*INVOICE_KEY, "bucket").distinct()
+        parts = (
+            merged.where(F.col("bucket").isin(values_of(touched, "bucket")))
+            .join(touched, [*INVOICE_KEY, "bucket"], "left_semi").checkpoint()
+        )
+
+        def sums(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(*MERGED_KEY).agg(
+                F.sum("quantity").cast("long").alias("quantity"),
+                F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
+            )
+
+        before = self._winners(sums(parts.where(F.col("batch") < batch)))
+        change = _contributions(self._winners(sums(parts)), 1).unionByName(_contributions(before, -1))
+        self._daily.write(change, batch)
+        dates = values_of(self._daily.read().where(F.col("batch") == batch), "date")
+        if dates:
+            self._write_fact(batch, dates)
+
+    def refresh_weather(self, responses: DataFrame, locations: DataFrame, batch: int,
                         small_locations: bool | None = None, since: dt.datetime | None = None) -> None:
         """Apply weather responses fetched after the build to the fact rows they change.
 
@@ -207,18 +164,13 @@ class FactStore:
         with a response fetched from then on are decoded, otherwise all of them; those
         whose record differs from the stored one are applied.
         """
-        now = self._current()
         if since is not None:
             newer = responses.filter(F.col("fetched_at") >= F.lit(since)).select("city", "request_date")
             responses = responses.join(newer.distinct(), ["city", "request_date"], "left_semi")
-        stored = self._weather(now.weather)
+        stored = self._weather.newest_by_key(["date", "city"], before=batch)
         records = weather_ops.weather_collect_daily(responses, locations, small_locations)
         same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in schemas.WEATHER_COLUMNS]
-        changed = records.alias("n").join(stored.alias("o"), reduce(and_, same), "left_anti").checkpoint()
-        dates = [r["date"] for r in changed.select("date").distinct().collect()]
-        if not dates:
-            return
-        kept = stored.join(changed.select("date", "city"), ["date", "city"], "left_anti")
-        weather = self._write_weather(kept.unionByName(changed.select(*schemas.WEATHER_COLUMNS)))
-        fact = self._make_fact(now.daily, weather, dates, now.fact)
-        self._switch(now._replace(weather=weather, fact=fact))
+        self._weather.write(records.alias("n").join(stored.alias("o"), reduce(and_, same), "left_anti"), batch)
+        dates = values_of(self._weather.read().where(F.col("batch") == batch), "date")
+        if dates:
+            self._write_fact(batch, dates)

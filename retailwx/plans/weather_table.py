@@ -1,10 +1,8 @@
 """The stored weather table, replaced one day at a time.
 
-The table is Parquet partitioned by month.  Replacing a day rewrites only the
-part of that day's month (its other days are carried over unchanged) and never
-in place, so a rerun of a day is idempotent, a stop loses nothing and other
-months are not touched.  Progress records name the completed days, so a replay
-that stops can resume after the last one.
+Each write is a batch with the full rows of its days, and the newest batch of a day counts.
+A rerun of a day is therefore idempotent and other days are not touched.  Progress records
+name the completed days, so a replay that stops can resume after the last one.
 """
 
 from __future__ import annotations
@@ -18,15 +16,9 @@ from pyspark.sql import types as T
 
 from retailwx import schemas
 from retailwx.operators import weather as weather_ops
-from retailwx.sources.parts import PartTable
+from retailwx.sources.batches import BatchTable
 from retailwx.sources.sinks import WEATHER_DDL
 
-MONTH = "month"
-
-
-def _month():
-    return F.date_format(F.col("date"), "yyyy-MM")
-
 
 class DuplicateCityDay(ValueError):
     """A weather batch holds two rows for one date and city."""
@@ -39,12 +31,11 @@ class WeatherTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.progress_path = self.path + "_progress"
-        schema = T.StructType.fromDDL(f"{WEATHER_DDL}, {MONTH} string")
-        self._table = PartTable(spark, path, schema, MONTH)
+        self._table = BatchTable(spark, path, T.StructType.fromDDL(WEATHER_DDL))
 
     def read(self) -> DataFrame:
         """The table, or an empty frame before the first write."""
-        return self._table.read().select(*schemas.WEATHER_COLUMNS)
+        return self._table.newest_by_date()
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -64,11 +55,7 @@ class WeatherTable:
 
     def _write_days(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of every stored row of the days they cover."""
-        rows = rows.select(*schemas.WEATHER_COLUMNS).withColumn(MONTH, _month())
-        days = rows.select("date").distinct()
-        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
-        kept = self._table.read(months).join(days, "date", "left_anti")
-        self._table.replace(kept.unionByName(rows), months)
+        self._table.write(rows, self._table.next_batch())
 
     def replace_day(self, batch: DataFrame, day: dt.date) -> None:
         """Replace ``day`` with the batch's rows of that day.

@@ -1,9 +1,8 @@
 """Structured Streaming jobs over raw rows arriving as files.
 
 Each job reads a folder of Parquet files as a stream (one file per micro-batch
-by default, so files are taken in arrival order), keeps its state in Spark's
-checkpointed state store, and writes through ``foreachBatch`` into keyed tables
-(see ``KeyedTable``).  A job runs until the available input is consumed
+by default, so files are taken in arrival order) and writes through ``foreachBatch``
+into tables that grow by the number of the micro-batch (see ``BatchTable``).  A job runs until the available input is consumed
 (``availableNow``); rerunning it with the same checkpoint resumes after the
 last committed micro-batch without losing or repeating rows.
 """
@@ -21,8 +20,7 @@ from retailwx.functions.expressions import exact_sum, sale_date
 from retailwx.operators import feeds, ingest
 from retailwx.operators import weather as weather_ops
 from retailwx.session import ensure_checkpoint_dir
-from retailwx.sources.parts import PartTable
-from retailwx.streaming.keyed_table import KeyedTable
+from retailwx.sources.batches import BatchTable, bucket_of, values_of
 
 MERGED_KEY = ["transaction_id", "sale_time", "store_id", "product_id", "customer_id"]
 INVOICE_KEY = ["transaction_id", "product_id"]
@@ -94,49 +92,53 @@ def _run(query_writer, checkpoint: str) -> None:
 class TransactionsStream:
     """Keeps the transactions table and its quarantine current as till lines arrive.
 
-    Spark's streaming aggregation keeps the merged sums per invoice, time
-    text, store, product and customer; each micro-batch upserts the changed
-    merged rows, then re-decides the first-wins row of every invoice-product
-    it touched from the merged table, so late lines both add to sums and can
-    replace an earlier winner.  The result equals the batch load for any
-    arrival order.
+    Each micro-batch stores the sums of its lines per invoice, time text, store, product
+    and customer.  The invoice-products it touched are then decided anew from all sums
+    stored for them, so late lines both add to sums and can replace an earlier winner.
+    The result equals the batch load for any arrival order, and Spark keeps no state
+    between batches.
     """
 
     def __init__(self, spark: SparkSession, out: str, stores: DataFrame, products: DataFrame,
                  small_dims: bool | Mapping[str, bool] | None = None, buckets: int = 64):
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.stores = stores
         self.products = products
         self.small_dims = small_dims
-        self.merged = KeyedTable(spark, f"{out}/merged", MERGED_SCHEMA, MERGED_KEY,
-                                 ["transaction_id"], buckets)
-        self.transactions = KeyedTable(spark, f"{out}/transactions", TRANSACTIONS_SCHEMA,
-                                       INVOICE_KEY, ["transaction_id"], buckets)
-        self.quarantine = KeyedTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA, MERGED_KEY,
-                                     ["transaction_id"], buckets)
+        self.buckets = buckets
+        in_buckets = T.StructType([*MERGED_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+        self._sums = BatchTable(spark, f"{out}/merged", in_buckets, ["bucket"])
+        self._transactions = BatchTable(spark, f"{out}/transactions", TRANSACTIONS_SCHEMA)
+        self._quarantine = BatchTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
+
+    def transactions(self) -> DataFrame:
+        return self._transactions.newest_by_key(INVOICE_KEY)
+
+    def quarantine(self) -> DataFrame:
+        return self._quarantine.newest_by_key(MERGED_KEY)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.checkpoint()
-        self.merged.upsert(changed)
-        touched = changed.select(*INVOICE_KEY).distinct()
-        rows = self.merged.read_for(touched).join(touched, INVOICE_KEY, "left_semi")
-        labelled = ingest.label_merged(rows, self.stores, self.products,
-                                       self.small_dims).checkpoint()
+        merged = ingest.invoice_line_merge(batch).withColumn("bucket", bucket_of("transaction_id", self.buckets))
+        self._sums.write(merged, batch_id)
+        stored = self._sums.read(before=batch_id + 1)
+        touched = stored.where(F.col("batch") == batch_id).select(*INVOICE_KEY, "bucket").distinct()
+        rows = (
+            stored.where(F.col("bucket").isin(values_of(touched, "bucket")))
+            .join(touched, [*INVOICE_KEY, "bucket"], "left_semi")
+            .groupBy(*MERGED_KEY).agg(
+                F.sum("quantity").cast("long").alias("quantity"),
+                F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
+            )
+        )
+        labelled = ingest.label_merged(rows, self.stores, self.products, self.small_dims).checkpoint()
         ranked = ingest.rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
-        winners = ingest.as_transactions(ranked.filter(F.col("_rank") == 1))
-        self.transactions.upsert(winners, touched)
-        set_aside = labelled.filter(F.col("reason").isNotNull()).drop("sale_ts")
-        self.quarantine.upsert(set_aside, labelled.select(*MERGED_KEY))
+        self._transactions.write(ingest.as_transactions(ranked.filter(F.col("_rank") == 1)), batch_id)
+        self._quarantine.write(labelled.filter(F.col("reason").isNotNull()), batch_id)
 
     def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
-        lines = ingest.drop_null_keys(
-            file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch))
-        merged = lines.groupBy(*ingest.MERGE_KEYS).agg(
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-            F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)"))
-            .alias("total_amount"),
-        ).withColumnRenamed("invoice_id", "transaction_id")
-        _run(merged.writeStream.outputMode("update").foreachBatch(self._apply), checkpoint)
+        lines = file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch)
+        _run(lines.writeStream.outputMode("append").foreachBatch(self._apply), checkpoint)
 
 
 class DailySalesStream:
@@ -159,8 +161,8 @@ class DailySalesStream:
         self.lateness_days = lateness_days
         dated = T.StructType(_schema_of(schemas.TILL_LINES).fields + [T.StructField("date", T.DateType())])
         self._line_schema = dated
-        self.sales = PartTable(spark, f"{self.out}/daily_sales", DAILY_SALES_SCHEMA, "date")
-        self._late = PartTable(spark, f"{self.out}/too_late", dated, "date")
+        self._sales = BatchTable(spark, f"{self.out}/daily_sales", DAILY_SALES_SCHEMA)
+        self._late = BatchTable(spark, f"{self.out}/too_late", dated)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         own = f"{self.out}/lines/batch={batch_id}"
@@ -183,8 +185,8 @@ class DailySalesStream:
             .alias("total_sales"),
             F.count(F.lit(1)).alias("line_count"),
         )
-        self._late.replace(lines.filter(~on_time), dates, ["store_id", "invoice_id"])
-        self.sales.replace(sums, dates, ["store_id", "product_id"])
+        self._late.write(lines.filter(~on_time), batch_id)
+        self._sales.write(sums, batch_id)
 
     def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
         lines = file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch)
@@ -194,8 +196,11 @@ class DailySalesStream:
         )
         _run(dated.writeStream.outputMode("append").foreachBatch(self._apply), checkpoint)
 
+    def sales(self) -> DataFrame:
+        return self._sales.newest_by_date()
+
     def too_late(self) -> DataFrame:
-        return self._late.read().drop("date")
+        return self._late.newest_by_date().drop("date")
 
 
 class WeatherStream:
@@ -203,17 +208,20 @@ class WeatherStream:
 
     Spark's streaming aggregation keeps, per city and day, the body of the
     latest successful response; each micro-batch decodes the changed bodies and
-    upserts their records.  An older response arriving late never replaces a
+    stores their records.  An older response arriving late never replaces a
     newer one, because the aggregate compares (fetched_at, response_id).
     """
 
     def __init__(self, spark: SparkSession, out: str, locations: DataFrame,
-                 small_locations: bool | None = None, buckets: int = 16):
+                 small_locations: bool | None = None):
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.locations = locations
         self.small_locations = small_locations
-        self.table = KeyedTable(spark, f"{out}/weather", WEATHER_SCHEMA, ["date", "city"],
-                                ["date"], buckets)
+        self._table = BatchTable(spark, f"{out}/weather", WEATHER_SCHEMA)
+
+    def records(self) -> DataFrame:
+        return self._table.newest_by_key(["date", "city"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         responses = batch.select(
@@ -221,7 +229,7 @@ class WeatherStream:
         )
         records = weather_ops.weather_collect_daily(responses, self.locations,
                                                     self.small_locations)
-        self.table.upsert(records)
+        self._table.write(records, batch_id)
 
     def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
         responses = file_stream(self.spark, source, schemas.WEATHER_RESPONSES, files_per_batch)
@@ -235,16 +243,17 @@ class WeatherStream:
 class AlertsLatestStream:
     """Keeps each area's current alert digest as alert responses arrive."""
 
-    def __init__(self, spark: SparkSession, out: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, out: str):
+        ensure_checkpoint_dir(spark)
         self.spark = spark
-        self.table = KeyedTable(spark, f"{out}/alerts_latest", ALERTS_LATEST_SCHEMA,
-                                ["area_code"], ["area_code"], buckets)
+        self._table = BatchTable(spark, f"{out}/alerts_latest", ALERTS_LATEST_SCHEMA)
+
+    def digests(self) -> DataFrame:
+        return self._table.newest_by_key(["area_code"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.select(
-            "area_code", "response_id", "fetched_at",
-            feeds.alert_digest_text(F.col("body")).alias("digest"),
-        ))
+        digest = feeds.alert_digest_text(F.col("body")).alias("digest")
+        self._table.write(batch.select("area_code", "response_id", "fetched_at", digest), batch_id)
 
     def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
         responses = file_stream(self.spark, source, schemas.ALERT_RESPONSES, files_per_batch)

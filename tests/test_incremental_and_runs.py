@@ -28,11 +28,11 @@ def test_upsert_rerun_changes_nothing(spark, data_dir):
     lines = c.x.till_lines
     store.build(lines.filter(F.col("ingested_at") < cutoff), c.weather)
     late = lines.filter(F.col("ingested_at") >= cutoff)
-    store.merge_lines(late, "late")
+    store.merge_lines(late, 1)
     once = rows_of(store.fact)
-    store.merge_lines(late, "late")                    # the same batch again: no change
+    store.merge_lines(late, 1)                    # the same batch again: no change
     assert rows_of(store.fact) == once
-    store.refresh_weather(c.x.weather_responses, c.x.city_locations)
+    store.refresh_weather(c.x.weather_responses, c.x.city_locations, 2)
     assert rows_of(store.fact) == once
     assert once == rows_of(jobs.sales_weather_fact(spark, root))
 
@@ -49,28 +49,30 @@ def test_small_batch_rewrites_its_own_parts_and_survives_a_stop(spark, monkeypat
     def totals():
         return {str(r.date): (r.quantity, float(r.total_sales), r.is_rainy) for r in store.fact.collect()}
 
-    def files():
-        now = store._current()
-        return {f for t, v in ((store._merged, now.merged), (store._fact, now.fact)) for f in t.read(version=v).inputFiles()}
-
-    built, before = totals(), files()
+    built = totals()
     assert built == {"2024-05-01": (20, 30.0, True), "2024-05-02": (20, 30.0, None)}
     late = till(spark, [("I0", days[0], 1, 1, 1, 1, 4.0)])
 
     class Stop(Exception):
         pass
 
-    def stop(_):
+    def stop(*_):
         raise Stop
 
-    with monkeypatch.context() as m:  # everything is written except the record that switches to it
-        m.setattr(store, "_switch", stop)
+    with monkeypatch.context() as m:  # everything is written except the fact
+        m.setattr(store, "_write_fact", stop)
         with pytest.raises(Stop):
-            store.merge_lines(late, "late")
-    assert totals() == built and files() == before
-    store.merge_lines(late, "late")
+            store.merge_lines(late, 1)
+    assert totals() == built
+    store.merge_lines(late, 1)
+    assert totals() == built | {"2024-05-01": (21, 34.0, True)}
+    for table, part in ((store._merged, "bucket"), (store._fact, "date")):  # one bucket of lines, one date
+        assert table.read().where("batch = 1").select(part).distinct().count() == 1
+    store.merge_lines(till(spark, [("I0", days[0], 1, 1, 1, 1, 4.0)]), 1)
     assert totals() == built | {"2024-05-01": (21, 34.0, True)}
-    assert len({f.rsplit("/", 2)[1] for f in files() - before}) == 2  # one bucket of lines, one date
+    # An earlier sale time wins the invoice's product and takes it to another day.
+    store.merge_lines(till(spark, [(f"I{i}", "2024-04-30", 1, 1, 1, 1, 1.0) for i in range(0, 20, 2)]), 2)
+    assert totals() == {"2024-04-30": (10, 10.0, None), "2024-05-02": (20, 30.0, None)}
 
 
 def test_weather_refresh_equals_full_build(spark, data_dir):

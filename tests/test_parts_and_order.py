@@ -1,4 +1,4 @@
-"""Stored parts, numbering of many rows, exact text in CSV and extracts in other forms."""
+"""Tables of batches, numbering of many rows, exact text in CSV and extracts in other forms."""
 
 import datetime as dt
 import os
@@ -13,8 +13,8 @@ from retailwx.operators import modeling
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.session import fresh_dir
 from retailwx.sources import sinks
+from retailwx.sources.batches import BatchTable
 from retailwx.sources.extracts import conform
-from retailwx.sources.parts import PartTable
 from retailwx.streaming import streams
 from tests.helpers import rows_of
 
@@ -28,29 +28,22 @@ def test_many_names_are_numbered_without_gaps(spark):
     assert got.count() == n
 
 
-def test_parts_survive_an_interrupted_write(spark, scratch, monkeypatch):
-    schema = T.StructType.fromDDL("k int, part int")
-    table = PartTable(spark, f"{scratch}/t", schema, "part")
-    assert table.read().count() == 0
-    table.replace(spark.createDataFrame([(1, 0), (2, 1)], schema), [0, 1])
-    before = rows_of(table.read())
+def test_newest_batch_counts(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t", T.StructType.fromDDL("date date, k int, v string"), ["date"])
+    assert table.read().count() == table.newest_by_key(["k"]).count() == table.next_batch() == 0
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
-    class Stop(Exception):
-        pass
+    def write(rows, batch):
+        table.write(spark.createDataFrame(rows, table.schema), batch)
 
-    def stop(*_):
-        raise Stop
-
-    new = spark.createDataFrame([(9, 1)], schema)
-    with monkeypatch.context() as m:  # the new part is written, the record that names it is not
-        m.setattr(type(spark), "createDataFrame", stop)
-        with pytest.raises(Stop):
-            table.replace(new, [1])
-    assert rows_of(table.read()) == before
-    table.replace(new, [1])
-    assert sorted(r.k for r in table.read().collect()) == [1, 9]
-    table.replace(new.limit(0), [0])
-    assert [r.k for r in table.read().collect()] == [9]
+    write([(first, 1, "a"), (first, None, "b"), (second, 2, "c")], 0)
+    for value in ("x", "d"):  # the second attempt replaces the first
+        write([(first, 1, value)], 1)
+    write([], 2)
+    assert {(r.k, r.v) for r in table.newest_by_key(["k"]).collect()} == {(1, "d"), (None, "b"), (2, "c")}
+    assert {(r.k, r.v) for r in table.newest_by_date().collect()} == {(1, "d"), (2, "c")}
+    assert {r.v for r in table.newest_by_key(["k"], before=1).collect()} == {"a", "b", "c"}
+    assert table.next_batch() == 2
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
@@ -69,7 +62,7 @@ def test_daily_sales_stream_counts_every_line_in_any_order(spark, scratch, newes
     for i, rows in enumerate(reversed(files) if newest_first else files):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in/{i}")
         job.run(f"{scratch}/in", f"{scratch}/checkpoint")  # a restart for each file
-    got = {(str(r.date), r.quantity, float(r.total_sales), r.line_count) for r in job.sales.read().collect()}
+    got = {(str(r.date), r.quantity, float(r.total_sales), r.line_count) for r in job.sales().collect()}
     assert got == {("2024-01-01", 4, 3.5, 2), ("2024-06-01", 2, 1.0, 1)}
     assert [r.invoice_id for r in job.too_late().collect()] == ["b"]
 

@@ -39,27 +39,27 @@ def test_transactions_stream_with_restart(spark, data_dir, scratch):
     rest.coalesce(1).write.parquet(f"{source}/b")
     job.run(source, f"{scratch}/checkpoint")           # restart: only the new file is read
     job.run(source, f"{scratch}/checkpoint")           # nothing new: no change
-    assert rows_of(job.transactions.read()) == rows_of(jobs.transactions_load(spark, root))
+    assert rows_of(job.transactions()) == rows_of(jobs.transactions_load(spark, root))
     aside = chain.transactions_parts.set_aside.drop("line_count")
-    assert rows_of(job.quarantine.read()) == rows_of(aside.select(*job.quarantine.schema.names))
+    assert rows_of(job.quarantine()) == rows_of(aside.select(*job.quarantine().columns))
 
 
 def test_weather_and_alert_streams_ignore_older_late_arrivals(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     x = Extracts(spark, root)
     write_in_arrival_order(x.weather_responses, "fetched_at", f"{scratch}/wx", 3, reverse=True)
-    wx = streams.WeatherStream(spark, f"{scratch}/out", x.city_locations, buckets=4)
+    wx = streams.WeatherStream(spark, f"{scratch}/out", x.city_locations)
     wx.run(f"{scratch}/wx", f"{scratch}/cp-wx")
-    assert rows_of(wx.table.read()) == rows_of(jobs.weather_collect_daily(spark, root))
+    assert rows_of(wx.records()) == rows_of(jobs.weather_collect_daily(spark, root))
     write_in_arrival_order(x.alert_responses, "fetched_at", f"{scratch}/al", 3, reverse=True)
-    al = streams.AlertsLatestStream(spark, f"{scratch}/out", buckets=4)
+    al = streams.AlertsLatestStream(spark, f"{scratch}/out")
     al.run(f"{scratch}/al", f"{scratch}/cp-al")
     digests = jobs.alerts_digest(spark, root)
     latest = digests.groupBy("area_code").agg(
         F.max_by(F.struct("response_id", "fetched_at", "digest"),
                  F.struct("fetched_at", "response_id")).alias("r")
     ).select("area_code", "r.response_id", "r.fetched_at", "r.digest")
-    assert rows_of(al.table.read()) == rows_of(latest)
+    assert rows_of(al.digests()) == rows_of(latest)
 
 
 def test_daily_sales_stream_matches_batch_and_sets_aside_late_lines(spark, data_dir, scratch):
@@ -68,5 +68,5 @@ def test_daily_sales_stream_matches_batch_and_sets_aside_late_lines(spark, data_
     write_in_arrival_order(lines, "ingested_at", f"{scratch}/src", 3)
     job = streams.DailySalesStream(spark, f"{scratch}/out", lateness_days=7)
     job.run(f"{scratch}/src", f"{scratch}/cp")
-    assert rows_of(job.sales.read()) == rows_of(daily_sales_within_lateness(lines, 7))
+    assert rows_of(job.sales()) == rows_of(daily_sales_within_lateness(lines, 7))
     assert job.too_late().count() > 0
