@@ -71,6 +71,7 @@ def product_sensitivity_classifier(
     trimming and case) and predicts a label for every product.  Output: one
     row per product and label column with the given value, the prediction, its
     probability and ``filled`` = the readable given label, else the prediction.
+    Where no product has a readable label there is no prediction.
     """
     feats = weather_response_features(product_daily)
     # the estimators pass over their input many times: materialise the small
@@ -84,26 +85,29 @@ def product_sensitivity_classifier(
         rows = base.select("product_id", *FEATURES, F.col(column).alias("given"),
                            canonical_label(F.col(column)).alias("known"))
         train = rows.filter(F.col("known").isNotNull())
-        indexer = StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc")
-        model = Pipeline(stages=[
-            indexer, assembler,
-            LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.01),
-        ]).fit(train)
-        classes = model.stages[0].labelsArray[0]
-        scored = model.transform(rows.withColumn("known", F.coalesce("known", F.lit(classes[0]))))
-        probs = vector_to_array("probability")
-        predicted = F.element_at(F.array(*[F.lit(c) for c in classes]),
-                                 (F.col("prediction") + 1).cast("int"))
+        if train.isEmpty():  # nothing to learn from
+            scored, predicted, probability = rows, F.lit(None).cast("string"), F.lit(None).cast("double")
+        else:
+            indexer = StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc")
+            model = Pipeline(stages=[
+                indexer, assembler,
+                LogisticRegression(family="multinomial", maxIter=max_iter, regParam=0.01),
+            ]).fit(train)
+            classes = model.stages[0].labelsArray[0]
+            scored = model.transform(rows.withColumn("known", F.coalesce("known", F.lit(classes[0]))))
+            probability = F.array_max(vector_to_array("probability"))
+            predicted = F.element_at(F.array(*[F.lit(c) for c in classes]),
+                                     (F.col("prediction") + 1).cast("int"))
         labelled = scored.select(
             "product_id", F.lit(column).alias("label"), "given",
-            predicted.alias("predicted"), F.array_max(probs).alias("probability"),
+            predicted.alias("predicted"), probability.alias("probability"),
             *FEATURES,
         ).withColumn(
             "filled", F.coalesce(canonical_label(F.col("given")), F.col("predicted"))
         ).withColumn(
             "source",
             F.when(canonical_label(F.col("given")).isNotNull(), F.lit("given"))
-            .otherwise(F.lit("predicted")),
+            .when(F.col("predicted").isNotNull(), F.lit("predicted")),
         )
         out = labelled if out is None else out.unionByName(labelled)
     return out

@@ -168,7 +168,7 @@ def weather_daily_compact(spark: SparkSession, json_root: str, out: str, day: dt
 def weather_daily_csv_scan(spark: SparkSession, out: str, day: dt.date) -> DataFrame:
     """The compacted CSV records of one day."""
     raw = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS, multiLine=True)  # a quoted name may hold a line break
         .schema("city string, region string, temperature_max double, temperature_min double, "
                 "rain_sum double, precipitation_hours double")
         .csv(f"{out}/date={day.isoformat()}")

@@ -92,6 +92,23 @@ def test_classifier_held_out_accuracy(spark):
     assert all(r["filled"] == r["given"] for r in given)
 
 
+@pytest.mark.parametrize("label", [None, "High"])
+def test_catalogue_with_too_few_labels(spark, label):
+    """Without any readable label nothing is predicted; a single one is all that can be."""
+    daily = spark.createDataFrame(
+        [(p, dt.date(2024, 1, d + 1), d % 2 == 0, 15.0 + d, Decimal(10 * p + d), 1) for p in (1, 2, 3) for d in range(6)],
+        "product_id long, date date, is_rainy boolean, temperature_max double, total_sales decimal(18,2), quantity long")
+    products = spark.createDataFrame(
+        [(1, label, "?", "Toys"), (2, None, None, "Toys"), (3, None, None, "Toys")],
+        "product_id long, temperature_sensitivity string, rainfall_sensitivity string, category string")
+    found = modeling.product_sensitivity_classifier(daily, products)
+    report = {r.label: tuple(r)[2:] for r in modeling.sensitivity_label_fill_report(found, products).collect()}
+    assert report == {
+        "temperature_sensitivity": (3, 1, 2, 0) if label else (3, 0, 0, 3),
+        "rainfall_sensitivity": (3, 1, 0, 2),
+    }
+
+
 def test_clusters_separate_response_groups(spark):
     rows = []
     for sid in range(1, 13):
