@@ -188,17 +188,21 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, **options) -
     pieces = token_pieces(docs, tokenizer_dir, capacity, **options)
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(
-        "task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    before = per_task.select(
+        "task", F.struct("length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n")).alias("before")
+    )
+    # One row for each task: lists take a fraction of the room that a row for each length would.
+    offsets = before.groupBy("task").agg(F.collect_list("before").alias("b")).select(
+        "task", F.col("b.length").alias("lengths"), F.col("b.n").alias("before")
     )
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = docs.sparkSession.createDataFrame(
         best_fit(counts, capacity),
         "length long, first_rank long, n long, first_sequence long, offset long",
     )
-    rank = F.col("before") + F.col("task_rank")
+    rank = F.element_at("before", F.array_position("lengths", F.col("length")).cast("int")) + F.col("task_rank")
     # Kept small where possible, so that the ids stay where they are.
-    placed = pieces.join(broadcast_if_small(offsets), ["task", "length"]).withColumn("rank", rank)
+    placed = pieces.join(broadcast_if_small(offsets), "task").withColumn("rank", rank)
     return (
         placed.join(
             # A few runs for each length at most, whatever the number of documents.
@@ -208,5 +212,5 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, **options) -
             & (F.col("rank") < F.col("first_rank") + F.col("n")),
         )
         .withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
-        .drop("task", "task_rank", "before", "rank", "run_length", "first_rank", "n", "first_sequence")
+        .drop("task", "task_rank", "lengths", "before", "rank", "run_length", "first_rank", "n", "first_sequence")
     )
