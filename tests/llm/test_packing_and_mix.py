@@ -80,6 +80,26 @@ def test_last_stage_gives_whole_sequences(spark, tokenizer):
     assert max(map(len, sequences.values())) == 1024
 
 
+def test_all_stages_together(spark, data_dir, scratch):
+    """The pipeline keeps good texts once each, up to near copies, and packs them whole."""
+    table = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    copies = table.limit(20).withColumn("doc_id", table.doc_id + 10_000_000)
+    table.unionByName(copies).write.parquet(f"{scratch}/documents.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/labels.parquet").write.parquet(f"{scratch}/labels.parquet")
+    texts = {r.doc_id: r.text for r in table.collect()}
+    sequences, starts = defaultdict(list), defaultdict(Counter)
+    for r in corpus_pipeline.run(spark, scratch).collect():
+        assert r.doc_id in texts and len(r.ids) == r.length
+        sequences[r.sequence_id].append((r.offset, r.length))
+        starts[r.doc_id][r.start] += 1
+    for places in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(places)])
+        assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 1024
+    assert len(starts) > len(texts) / 4
+    assert len({" ".join(texts[i].split()) for i in starts}) == len(starts)
+    assert all(len(set(times.values())) == 1 for times in starts.values())  # every piece as often as the text
+
+
 def test_best_fit_is_as_good_as_one_by_one():
     rng = np.random.default_rng(2)
     lengths = rng.integers(1, 101, 3000)
