@@ -84,12 +84,15 @@ def weather_request_plan(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_request_plan(Extracts(spark, root).city_locations)
 
 
-def weather_collect_daily(spark: SparkSession, root: str) -> DataFrame:
-    """One weather record per city and day from the stored responses."""
-    out = fresh_dir(spark, "weather-days")
+def weather_collect_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One weather record per city and day from the stored responses.
+
+    ``out`` is the folder of the daily files, a new one by default.  A later run with
+    the same folder writes only the days whose records changed.
+    """
+    out = out or fresh_dir(spark, "weather-days")
     records = stored(_chain(spark, root).weather, "weather")
-    sinks.weather_json_sink(records, f"{out}/raw")
-    sinks.weather_days_compact(records, f"{out}/daily")
+    sinks.weather_days_sink(records, f"{out}/raw", f"{out}/daily")
     return records
 
 

@@ -45,8 +45,7 @@ def read_extract(spark: SparkSession, root: str, name: str, file_format: str = "
     """Read the extract ``name`` stored as ``{root}/{name}.parquet`` or ``{root}/{name}.csv``.
 
     ``file_format`` is ``parquet``, ``csv`` (headers are the column names) or
-    ``shop csv`` (the shop system's headers; quoted fields may hold line breaks, so
-    a large extract should come as a folder of several files).
+    ``shop csv`` (the shop system's headers; quoted fields may hold line breaks).
     """
     if file_format == "shop csv":
         types = schemas.EXTRACTS[name]
@@ -58,6 +57,19 @@ def read_extract(spark: SparkSession, root: str, name: str, file_format: str = "
     return conform(df, schemas.EXTRACTS[name])
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a line of the CSV may be part of a longer row.
+
+    A line stands for itself when its quotes close and enclose whole fields.  Lines
+    are read by many tasks, and the search ends soon after the first hit.
+    """
+    fields = F.regexp_replace("value", '"[^"]*"', "\u0001")
+    open_quote = fields.contains('"')
+    stray_quote = fields.rlike("[^,\u0001]\u0001|\u0001[^,\u0001]")
+    blank = (F.col("value") != "") & (F.trim("value") == "")
+    return not spark.read.text(path).where(open_quote | stray_quote | blank).isEmpty()
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -69,8 +81,10 @@ def csv_scan(
     ``columns`` maps each header to ``(column name, type)``.  Fields are read as
     text, so a reordered header or extra columns do not shift values; doubled
     quotes inside quoted fields are unescaped.  ``multiline`` allows line breaks
-    inside quoted fields, at the cost of reading each file in one task.
+    inside quoted fields.  Only where there are any is each file read by one task;
+    otherwise large files are split among tasks.
     """
+    multiline = multiline and has_broken_lines(spark, path)
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from retailwx import schemas
 from retailwx.functions.expressions import slug
+from retailwx.session import stored
 
 # Text is written as it is: by default the CSV writer trims it.
 CSV_OPTIONS = {
@@ -132,6 +133,43 @@ def weather_days_compact(weather: DataFrame, out: str) -> None:
     )
 
 
+def _day_marks(records: DataFrame, name: str) -> DataFrame:
+    """Per day a mark that depends on its records and not on their order."""
+    fields = schemas.WEATHER_COLUMNS[1:]
+    # Null metrics count too: a hash alone would skip them.
+    row = F.xxhash64(*fields, *[F.col(c).isNull() for c in fields]).cast("decimal(38,0)")
+    return records.groupBy("date").agg(F.struct(F.count("*"), F.sum(row)).alias(name))
+
+
+def weather_changed_days(weather: DataFrame, root: str) -> DataFrame:
+    """The records of those days that ``root`` lacks or holds with other values.
+
+    ``root`` is a folder written by ``weather_json_sink``.  Only marks of days are
+    compared, so the records meet one small row for each day.
+    """
+    spark = weather.sparkSession
+    try:
+        before = spark.read.schema(WEATHER_DDL).json(root)
+    except AnalysisException:  # nothing was written yet
+        return weather
+    same = _day_marks(weather, "now").join(_day_marks(before, "then"), "date").where("now = then")
+    return weather.join(same.select("date"), "date", "left_anti").select(*weather.columns)
+
+
+def weather_days_sink(weather: DataFrame, raw: str, daily: str) -> DataFrame:
+    """Write the days that changed since the last run to ``raw`` (JSON) and ``daily`` (CSV).
+
+    The JSON records go last, as they mark a day as done: a run that stopped halfway
+    is made up for by the next one.  Days without a record now keep their files.
+    Returns the records written.
+    """
+    changed = stored(weather_changed_days(weather, raw), "changed-days")
+    if not changed.isEmpty():
+        weather_days_compact(changed, daily)
+        weather_json_sink(changed, raw)
+    return changed
+
+
 def weather_json_scan(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """The JSON records of one day, or no rows when the day has none."""
     path = f"{root}/date={day.isoformat()}"

@@ -2,11 +2,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailwx.sources import sinks
-from retailwx.sources.extracts import csv_scan
+from retailwx.sources.extracts import csv_scan, has_broken_lines
 from tests.helpers import WEATHER_DDL, rows_of
 
 COLUMNS = {
@@ -32,6 +33,29 @@ def test_csv_scan_picks_columns_by_header(spark, scratch):
     assert rows_of(csv_scan(spark, b, COLUMNS)) == first
 
 
+@pytest.mark.parametrize("name, broken", [
+    ('"The ""Big"" Shop, Ltd"', False), ('""', False), ("Plain", False), ('"Two\nlines"', True),
+    ('"Two ""\n"" lines"', True), ('5" pipes', True),
+])
+def test_only_rows_over_several_lines_keep_a_file_whole(spark, scratch, name, broken):
+    # made-up store names; each file is larger than one split
+    with open(f"{scratch}/stores.csv", "w") as f:
+        f.write("Store ID,Store Name,Number of Employees\n")
+        f.writelines(f"{i},Corner,{i}\n" for i in range(1, 3000))
+        f.write(f"3000,{name},7\n")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        assert has_broken_lines(spark, scratch) == broken
+        rows = csv_scan(spark, scratch, COLUMNS, multiline=True).withColumn("task", F.spark_partition_id())
+        assert (rows.select("task").distinct().count() == 1) == broken
+        whole = spark.read.csv(scratch, header=True, escape='"', multiLine=True)
+        assert rows_of(rows.drop("task"), ["store_id", "store_name"]) == rows_of(
+            whole.select(F.col("Store ID").cast("long").alias("store_id"), F.col("Store Name").alias("store_name")))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_report_csv_keeps_header_when_empty_and_sorts(spark, scratch):
     df = spark.createDataFrame([("b", True), ("a", None), ("a", False)], "k string, f boolean")
     sinks.report_csv_sink(df, f"{scratch}/r", [F.asc_nulls_last("k"), F.asc_nulls_last("f")])
@@ -69,3 +93,24 @@ def test_weather_json_per_city_day_and_rerun_replaces_only_that_day(spark, scrat
     assert not sinks.weather_daily_compact(spark, root, f"{scratch}/daily", dt.date(2024, 1, 5))
     assert rows_of(sinks.weather_daily_csv_scan(spark, f"{scratch}/daily", d1)) == \
         rows_of(sinks.weather_json_scan(spark, root, d1))
+
+
+def test_a_rerun_writes_only_the_days_that_changed(spark, scratch):
+    d1, d2, d3 = (dt.date(2024, 1, d) for d in (1, 2, 3))
+    raw, daily = f"{scratch}/raw", f"{scratch}/daily"
+    rows = [(d1, "Alder Bay", "East", 20.5, None, 0.0, 0.0), (d1, "Birch", None, None, 1.1, 0.1, 3.0),
+            (d2, "Alder Bay", "East", 21.0, 11.0, 0.0, 0.0), (d2, "Birch", None, 1.0, None, None, None)]
+
+    def write(rows):
+        return rows_of(sinks.weather_days_sink(spark.createDataFrame(rows, WEATHER_DDL), raw, daily))
+
+    assert write(rows) == sorted(rows, key=str)
+    assert write(rows[::-1]) == []
+    moved = [*rows[:3], (d2, "Birch", None, None, 1.0, None, None), (d3, "Birch", None, 1.0, 1.0, 1.0, 1.0)]
+    assert write(moved) == sorted(moved[2:], key=str)
+    assert write(moved[:2]) == []  # days that are not given stay
+    for day in (d1, d2, d3):
+        expected = sorted((r for r in moved if r[0] == day), key=str)
+        assert rows_of(sinks.weather_json_scan(spark, raw, day)) == expected
+        assert rows_of(sinks.weather_daily_csv_scan(spark, daily, day)) == expected
+    assert write([]) == []
