@@ -23,6 +23,7 @@ from retailwx.operators import (
     stats,
     stores,
     trends,
+    visits,
     weather,
 )
 from retailwx.operators import fact as fact_ops
@@ -291,6 +292,11 @@ def alert_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return feeds.alert_event_counts(feeds.alerts_flatten(Extracts(spark, root).alert_responses))
 
 
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each alert event began and ended in its area."""
+    return feeds.alert_episodes(Extracts(spark, root).alert_responses)
+
+
 def forecast_resolve(spark: SparkSession, root: str) -> DataFrame:
     """Each stored point resolved to its forecast."""
     return _chain(spark, root).resolved_points
@@ -327,6 +333,11 @@ def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.weather_coverage_gaps(c.x.weather_responses, c.x.city_locations, c.weather)
 
 
+def weather_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that fetch the missing weather days again, one per city and gap."""
+    return weather.weather_backfill_plan(weather_coverage_gaps(spark, root), Extracts(spark, root).city_locations)
+
+
 def weather_fetch_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per city, how the stored weather calls fared."""
     c = _chain(spark, root)
@@ -394,6 +405,25 @@ def rain_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
     return trends.rain_basket_pairs(c.transactions, c.stores, c.weather, c.small_dims)
 
 
+def customer_weather_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who prefer rainy or dry days."""
+    c = _chain(spark, root)
+    return visits.customer_weather_segments(c.transactions, c.stores, c.weather, c.small_dims)
+
+
+def store_hourly_visits_by_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per hour of each store's average rainy and dry day."""
+    c = _chain(spark, root)
+    return visits.store_hourly_visits_by_rain(c.x.till_lines, c.transactions, c.stores, c.weather, c.small_dims)
+
+
+def unusual_store_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store-days whose sales are far from the store's usual ones in such weather."""
+    c = _chain(spark, root)
+    return visits.unusual_store_days(
+        stored(c.store_daily, "store-days"), weather.weather_by_store(c.weather, c.stores, c.small_dims["stores"]))
+
+
 def reported_sales_restatement(
     spark: SparkSession, root: str, first_load: dt.datetime = dt.datetime(2025, 4, 1),
     second_load: dt.datetime = dt.datetime(2025, 7, 1),

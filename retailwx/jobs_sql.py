@@ -776,3 +776,98 @@ SELECT region, date, sales_before, sales_after, (sales_after - sales_before)::DE
        had_rain_before, had_rain_after
 FROM both_loads WHERE date < DATE '2025-04-01'
  AND (sales_before <> sales_after OR had_rain_before IS DISTINCT FROM had_rain_after)"""
+
+_GAPS = WEATHER_COVERAGE_GAPS.removeprefix(_ALL + "\n")
+WEATHER_BACKFILL_PLAN = _with(f""",
+gaps AS ({_GAPS}),
+runs AS (
+  SELECT city, min(date) AS start_date, max(date) AS end_date, count(*) AS days
+  FROM (SELECT city, date, date - row_number() OVER (PARTITION BY city ORDER BY date)::INTEGER AS run FROM gaps)
+  GROUP BY city, run)
+SELECT r.*, l.latitude, l.longitude,
+       'https://api.open-meteo.com/v1/forecast?latitude=' || CAST(latitude AS VARCHAR)
+       || '&longitude=' || CAST(longitude AS VARCHAR)
+       || '&daily=temperature_2m_max,temperature_2m_min,rain_sum,precipitation_hours&timezone='
+       || timezone || '&start_date=' || strftime(start_date, '%Y-%m-%d')
+       || '&end_date=' || strftime(end_date, '%Y-%m-%d') AS url
+FROM runs r JOIN city_locations l ON r.city = l.city""")
+
+ALERT_EPISODES = _ALERT_ITEMS + """,
+counting AS (
+  SELECT area_code, response_id, fetched_at,
+         row_number() OVER area AS n, lead(fetched_at) OVER area AS next_fetch
+  FROM alert_responses
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'features')
+  WINDOW area AS (PARTITION BY area_code ORDER BY fetched_at, response_id)),
+active AS (
+  SELECT response_id, event, max(CASE severity WHEN 'Extreme' THEN 4 WHEN 'Severe' THEN 3
+                                 WHEN 'Moderate' THEN 2 WHEN 'Minor' THEN 1 ELSE 0 END) AS worst
+  FROM flat GROUP BY response_id, event),
+placed AS (
+  SELECT c.*, a.event, a.worst, n - row_number() OVER (PARTITION BY area_code, event ORDER BY n) AS run
+  FROM counting c JOIN active a ON c.response_id = a.response_id)
+SELECT area_code, event, arg_min(response_id, n)::BIGINT AS first_response_id, min(fetched_at) AS first_seen,
+       max(fetched_at) AS last_seen, max(struct_pack(n := n, t := next_fetch)).t AS ended_at, count(*) AS responses,
+       ['Unknown', 'Minor', 'Moderate', 'Severe', 'Extreme'][max(worst) + 1] AS worst_severity
+FROM placed GROUP BY area_code, event, run"""
+
+_DAY_RAIN = """,
+selling_days AS (SELECT DISTINCT store_id, date, is_rainy FROM fact WHERE is_rainy IS NOT NULL)"""
+CUSTOMER_WEATHER_SEGMENTS = _with(_DAY_RAIN + """,
+shares AS (SELECT store_id, avg(is_rainy::INTEGER) AS share FROM selling_days GROUP BY store_id),
+counted AS (
+  SELECT customer_id, count(*) AS visits, count(*) FILTER (WHERE is_rainy) AS rainy_visits,
+         sum(share) AS expected_rainy_visits, sqrt(sum(share * (1 - share))) AS spread
+  FROM (SELECT DISTINCT customer_id, store_id, date FROM transactions) v
+  JOIN selling_days USING (store_id, date) JOIN shares USING (store_id)
+  GROUP BY customer_id),
+scored AS (
+  SELECT *, CASE WHEN spread > 0 THEN (rainy_visits - expected_rainy_visits) / spread END AS z FROM counted)
+SELECT customer_id, visits, rainy_visits, expected_rainy_visits, z,
+       CASE WHEN visits < 10 THEN 'too few visits' WHEN z > 1.96 THEN 'rainy days'
+            WHEN z < -1.96 THEN 'dry days' ELSE 'any weather' END AS segment
+FROM scored""")
+
+STORE_HOURLY_VISITS_BY_RAIN = _with(_DAY_RAIN + """,
+timed AS (
+  SELECT invoice_id, store_id, try_strptime(replace(sale_time, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS t
+  FROM till_lines
+  WHERE regexp_full_match(sale_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')),
+hours AS (
+  SELECT invoice_id AS transaction_id, store_id, t::DATE AS date, hour(min(t))::INTEGER AS hour
+  FROM timed WHERE t IS NOT NULL GROUP BY ALL)
+SELECT v.store_id, d.is_rainy, hour, count(*) AS visits, any_value(n) AS days,
+       count(*) / any_value(n) AS visits_per_day
+FROM (SELECT DISTINCT transaction_id, store_id, date FROM transactions) v
+LEFT JOIN hours h ON h.transaction_id = v.transaction_id AND h.store_id = v.store_id AND h.date = v.date
+JOIN selling_days d ON d.store_id = v.store_id AND d.date = v.date
+JOIN (SELECT store_id, is_rainy, count(*) AS n FROM selling_days GROUP BY ALL) c
+  ON c.store_id = d.store_id AND c.is_rainy = d.is_rainy
+GROUP BY v.store_id, d.is_rainy, hour""")
+
+# Amounts in cents; sums of the middle two values stand for twice a median.
+UNUSUAL_STORE_DAYS = _with(""",
+days AS (
+  SELECT s.store_id, w.date, CASE WHEN w.rain_sum > 0 THEN TRUE ELSE FALSE END AS is_rainy, d.daily_sales,
+         (d.daily_sales * 100)::BIGINT AS cents
+  FROM weather w JOIN stores s ON w.city = s.location
+  JOIN (SELECT store_id, min(date) AS first_date FROM store_daily GROUP BY store_id) f ON f.store_id = s.store_id
+  LEFT JOIN store_daily d ON d.store_id = s.store_id AND d.date = w.date
+  WHERE w.date BETWEEN first_date AND (SELECT max(date) FROM store_daily)),
+compared AS (
+  SELECT a.store_id, a.date, a.is_rainy, a.daily_sales, a.cents, count(*) AS every, count(b.cents) AS n,
+         list_sort(list(b.cents) FILTER (WHERE b.cents IS NOT NULL)) AS v
+  FROM days a JOIN days b ON a.store_id = b.store_id AND a.is_rainy = b.is_rainy
+    AND b.date BETWEEN a.date - 90 AND a.date - 1
+  GROUP BY ALL HAVING count(b.cents) >= 10),
+middle AS (SELECT *, v[(n + 1) // 2] + v[n // 2 + 1] AS twice FROM compared),
+off AS (SELECT *, list_sort(list_transform(v, lambda x: abs(2 * x - twice))) AS o FROM middle),
+judged AS (SELECT *, o[(n + 1) // 2] + o[n // 2 + 1] AS four FROM off)
+SELECT * FROM (
+  SELECT store_id, date, is_rainy, coalesce(daily_sales, 0)::DECIMAL(18,2) AS daily_sales, n AS comparison_days,
+         twice / 200 AS expected_sales, four / 400 AS spread,
+         CASE WHEN cents IS NULL THEN CASE WHEN 10 * (every - n) <= every THEN 'no sales' END
+              WHEN 4 * cents - 2 * twice > 5 * four THEN 'high'
+              WHEN 2 * twice - 4 * cents > 5 * four THEN 'low' END AS kind
+  FROM judged)
+WHERE kind IS NOT NULL""")

@@ -7,10 +7,11 @@ with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailwx import schemas
+from retailwx.functions.ordering import number_rows
 
 # Texts of the alert and forecast digests.
 ALERT_DEFAULTS = {
@@ -50,6 +51,57 @@ def alerts_flatten(responses: DataFrame) -> DataFrame:
     )
 
 
+# From mild to worst; any other severity counts as the first.
+SEVERITIES = ["Unknown", "Minor", "Moderate", "Severe", "Extreme"]
+_BLOCK = 10_000
+
+
+def _joined_runs(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Runs ``first, last, worst`` within ``keys``, joined where one begins right after another."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    new = F.coalesce(F.col("first") > F.lag("last").over(order) + 1, F.lit(True))
+    return (
+        parts.withColumn("_new", new.cast("long")).withColumn("_run", F.sum("_new").over(order))
+        .groupBy(*keys, "_run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("worst").alias("worst"))
+        .drop("_run")
+    )
+
+
+def alert_episodes(responses: DataFrame) -> DataFrame:
+    """When each event began and ended in an area, and how severe it became.
+
+    An event goes on while every further response of the area with a list of alerts
+    names it; responses without one say nothing.  Responses are numbered over all
+    areas, and runs are found in blocks of numbers first and then joined, so that an
+    area with very many responses is shared by several tasks.
+    """
+    listed = F.array_contains(F.json_object_keys("body"), F.lit("features"))
+    places = number_rows(
+        responses.where(listed).select("area_code", "fetched_at", "response_id"),
+        ["area_code", "fetched_at", "response_id"], "place",
+    )
+    severity = F.greatest(F.array_position(F.lit(SEVERITIES), F.col("severity")), F.lit(1))
+    active = alerts_flatten(responses).groupBy("response_id", "event").agg(F.max(severity).alias("worst"))
+    seen = places.join(active, "response_id").select(
+        "area_code", "event", F.floor(F.col("place") / _BLOCK).alias("_block"),
+        F.col("place").alias("first"), F.col("place").alias("last"), "worst",
+    )
+    runs = _joined_runs(_joined_runs(seen, ["area_code", "event", "_block"]), ["area_code", "event"])
+
+    begun = places.select(F.col("place").alias("first"), F.col("response_id").alias("first_response_id"),
+                          F.col("fetched_at").alias("first_seen"))
+    ended = places.select(F.col("place").alias("last"), F.col("fetched_at").alias("last_seen"))
+    after = places.select((F.col("place") - 1).alias("last"), F.col("area_code").alias("_area"),
+                          F.col("fetched_at").alias("_next"))
+    return runs.join(begun, "first").join(ended, "last").join(after, "last", "left").select(
+        "area_code", "event", "first_response_id", "first_seen", "last_seen",
+        F.when(F.col("_area").eqNullSafe(F.col("area_code")), F.col("_next")).alias("ended_at"),
+        (F.col("last") - F.col("first") + 1).cast("long").alias("responses"),
+        F.element_at(F.lit(SEVERITIES), F.col("worst").cast("int")).alias("worst_severity"),
+    )
+
+
 def alert_digest_text(body: Column) -> Column:
     """Digest of one alert response body."""
     features = F.from_json(body, schemas.ALERTS_BODY).getField("features")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailwx import schemas
@@ -33,6 +33,17 @@ METRICS = {
 }
 
 
+def _request_url(base_url: str, start: F.Column, end: F.Column) -> F.Column:
+    """Address of a location's daily weather from ``start`` to ``end``."""
+    return F.concat(
+        F.lit(base_url), F.lit("?latitude="), F.col("latitude").cast("string"),
+        F.lit("&longitude="), F.col("longitude").cast("string"),
+        F.lit(f"&daily={DAILY_METRICS}&timezone="), F.col("timezone"),
+        F.lit("&start_date="), F.date_format(start, "yyyy-MM-dd"),
+        F.lit("&end_date="), F.date_format(end, "yyyy-MM-dd"),
+    )
+
+
 def weather_request_plan(
     locations: DataFrame,
     start: dt.date = DEFAULT_START,
@@ -46,13 +57,7 @@ def weather_request_plan(
     days = F.when(
         F.lit(start) <= F.lit(end), F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))
     ).otherwise(F.array().cast("array<date>"))
-    day_text = F.date_format("date", "yyyy-MM-dd")
-    url = F.concat(
-        F.lit(base_url), F.lit("?latitude="), F.col("latitude").cast("string"),
-        F.lit("&longitude="), F.col("longitude").cast("string"),
-        F.lit(f"&daily={DAILY_METRICS}&timezone="), F.col("timezone"),
-        F.lit("&start_date="), day_text, F.lit("&end_date="), day_text,
-    )
+    url = _request_url(base_url, F.col("date"), F.col("date"))
     return (
         locations.select("city", "region", "latitude", "longitude", "timezone",
                          F.explode(days).alias("date"))
@@ -61,6 +66,23 @@ def weather_request_plan(
     )
 
 
+def weather_backfill_plan(gaps: DataFrame, locations: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """One request per city and unbroken run of days in ``gaps`` (``city, date``).
+
+    A date less its running number in the city is the same throughout a run.
+    """
+    number = F.row_number().over(Window.partitionBy("city").orderBy("date"))
+    runs = (
+        gaps.select("city", "date").distinct().withColumn("_run", F.date_sub("date", number))
+        .groupBy("city", "_run")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days"))
+    )
+    return runs.join(locations, "city").select(
+        "city", "start_date", "end_date", "days", "latitude", "longitude",
+        _request_url(base_url, F.col("start_date"), F.col("end_date")).alias("url"),
+    )
+
+
 def decode_daily_body(body: F.Column) -> F.Column:
     """Struct of the four metrics: the first element of each daily array, NaN as null."""
     parsed = F.from_json(body, schemas.DAILY_BODY)
