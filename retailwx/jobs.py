@@ -25,9 +25,11 @@ from retailwx.operators import (
     trends,
     visits,
     weather,
+    weather_repair,
 )
 from retailwx.operators import fact as fact_ops
 from retailwx.operators import regions as regions_ops
+from retailwx.operators import stores as store_ops
 from retailwx.plans import runs
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.plans.incremental import FactStore
@@ -127,6 +129,17 @@ def sales_weather_fact(spark: SparkSession, root: str) -> DataFrame:
     return fact
 
 
+def repaired_weather_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with weather also for misspelt cities and missing days, and its reports."""
+    c, warehouse = _chain(spark, root), fresh_dir(spark, "repaired-fact")
+    repaired = weather_repair.repaired_weather_fact(
+        stored(c.fact, "fact"), stored(c.weather, "weather"), c.x.city_locations, c.small_locations)
+    sinks.table_overwrite(repaired, f"{warehouse}/sales_weather_fact")
+    fact = sinks.table_scan(spark, f"{warehouse}/sales_weather_fact", repaired.schema)
+    runs.write_reports(fact, f"{warehouse}/reports")
+    return fact
+
+
 def sales_by_region_weather(spark: SparkSession, root: str) -> DataFrame:
     """Report 1: sales by region and rain flag."""
     return _report(spark, "sales_by_region_weather", reports.sales_by_region_weather(_chain(spark, root).fact), runs.REPORT_ORDER["sales_by_region_weather"])
@@ -444,6 +457,12 @@ def reported_sales_restatement(
         region_daily(first_load), region_daily(second_load), first_load.date())
 
 
+def category_temperature_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """The temperature at which each category's sales shift most."""
+    fact = stored(_chain(spark, root).fact, "fact")
+    return trends.category_temperature_threshold(fact, store_ops.store_daily_sales(fact))
+
+
 def weather_spell_sales(spark: SparkSession, root: str) -> DataFrame:
     """Store sales by day of a rainy or dry spell."""
     c = _chain(spark, root)

@@ -871,3 +871,60 @@ SELECT * FROM (
               WHEN 2 * twice - 4 * cents > 5 * four THEN 'low' END AS kind
   FROM judged)
 WHERE kind IS NOT NULL""")
+
+REPAIRED_WEATHER_FACT = _with(""",
+usable AS (SELECT * FROM weather WHERE temperature_max IS NOT NULL AND rain_sum IS NOT NULL),
+needed AS (SELECT DISTINCT date, location FROM fact),
+homes AS (
+  SELECT location, coalesce(
+      (SELECT min(city) FROM city_locations WHERE city = location),
+      (SELECT min(city) FROM city_locations WHERE """ + _NORM.format(c="city") + " = " + _NORM.format(c="location") + """))
+    AS home
+  FROM (SELECT DISTINCT location FROM fact)),
+choices AS (
+  SELECT n.date, n.location, 'own' AS source, 0 AS km, u.* EXCLUDE (date)
+  FROM needed n JOIN usable u ON u.date = n.date AND u.city = n.location
+  UNION ALL
+  SELECT n.date, n.location, CASE WHEN u.city = h.home THEN 'respelt' ELSE 'nearest' END,
+         2 * 6371 * asin(sqrt(power(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude))
+           * cos(radians(b.latitude)) * power(sin(radians(b.longitude - a.longitude) / 2), 2))), u.* EXCLUDE (date)
+  FROM needed n JOIN homes h ON h.location = n.location JOIN city_locations a ON a.city = h.home
+  JOIN usable u ON u.date = n.date JOIN city_locations b ON b.city = u.city),
+chosen AS (
+  SELECT * FROM choices
+  QUALIFY row_number() OVER (PARTITION BY date, location
+    ORDER BY CASE source WHEN 'own' THEN 0 WHEN 'respelt' THEN 1 ELSE 2 END, km, city) = 1)
+SELECT f.* EXCLUDE (temperature_max, temperature_min, rain_sum, precipitation_hours, is_rainy),
+       CASE WHEN source IS NULL THEN f.temperature_max ELSE c.temperature_max END AS temperature_max,
+       CASE WHEN source IS NULL THEN f.temperature_min ELSE c.temperature_min END AS temperature_min,
+       CASE WHEN source IS NULL THEN f.rain_sum ELSE c.rain_sum END AS rain_sum,
+       CASE WHEN source IS NULL THEN f.precipitation_hours ELSE c.precipitation_hours END AS precipitation_hours,
+       CASE WHEN source IS NULL THEN f.is_rainy ELSE c.rain_sum > 0 END AS is_rainy,
+       source AS weather_source, km AS distance_km
+FROM fact f LEFT JOIN chosen c ON c.date = f.date AND c.location = f.location""")
+
+# Squared differences of each side come from variances over all its store-days.
+CATEGORY_TEMPERATURE_THRESHOLD = _with(""",
+days AS (SELECT store_id, date, temperature_max AS t FROM store_daily WHERE temperature_max IS NOT NULL),
+amounts AS (
+  SELECT category, store_id, date, sum(total_sales) AS amount FROM fact WHERE category IS NOT NULL GROUP BY ALL),
+filled AS (
+  SELECT k.category, d.*, coalesce(a.amount, 0)::DOUBLE AS amount
+  FROM (SELECT DISTINCT category, store_id FROM amounts) k JOIN days d ON d.store_id = k.store_id
+  LEFT JOIN amounts a ON a.category = k.category AND a.store_id = d.store_id AND a.date = d.date),
+scaled AS (
+  SELECT *, amount / mean AS x FROM (SELECT *, avg(amount) OVER (PARTITION BY category, store_id) AS mean FROM filled)
+  WHERE mean > 0),
+sides AS (
+  SELECT DISTINCT category, t, count(*) OVER (PARTITION BY category) AS n,
+         count(*) OVER cooler AS n0, avg(x) OVER cooler AS x0, var_pop(x) OVER cooler AS v0,
+         count(*) OVER warmer AS n1, avg(x) OVER warmer AS x1, var_pop(x) OVER warmer AS v1
+  FROM scaled
+  WINDOW cooler AS (PARTITION BY category ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+         warmer AS (PARTITION BY category ORDER BY t RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+errors AS (
+  SELECT *, n0 * v0 + n1 * v1 AS error, min(n0 * v0 + n1 * v1) OVER (PARTITION BY category) AS smallest
+  FROM sides WHERE 10 * least(n0, n1) >= n)
+SELECT category, n AS store_days, t AS threshold, x0 AS cooler_index, x1 AS warmer_index
+FROM errors WHERE error <= smallest * (1 + 1e-9)
+QUALIFY row_number() OVER (PARTITION BY category ORDER BY t) = 1""")

@@ -25,7 +25,7 @@ def normalised_city(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def _city_lookup(cities: DataFrame, small: bool | None) -> tuple[DataFrame, DataFrame]:
+def city_lookup(cities: DataFrame, small: bool | None) -> tuple[DataFrame, DataFrame]:
     """Exact city names and the normalised form of each, ready to join."""
     names = cities.select(F.col("city").alias("_city")).filter(F.col("_city").isNotNull()).distinct()
     exact = broadcast_if_small(names.select("_city", F.lit(True).alias("_exact")), small)
@@ -45,7 +45,7 @@ def unmatched_sales_diagnosis(
         F.count(F.lit(1)).alias("unmatched_rows"),
         F.sum("total_sales").cast("decimal(18,2)").alias("unmatched_sales"),
     )
-    exact, near = _city_lookup(weather, small)
+    exact, near = city_lookup(weather, small)
     joined = (
         unmatched.join(exact, F.col("location") == F.col("_city"), "left")
         .join(near, normalised_city(F.col("location")) == F.col("_norm"), "left")
@@ -65,7 +65,7 @@ def store_city_match_audit(
     stores: DataFrame, locations: DataFrame, small: bool | None = None
 ) -> DataFrame:
     """Stores whose city matches no weather location exactly, with a suggestion."""
-    exact, near = _city_lookup(locations, small)
+    exact, near = city_lookup(locations, small)
     joined = (
         stores.select("store_id", "location")
         .join(exact, F.col("location") == F.col("_city"), "left")

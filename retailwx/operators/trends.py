@@ -162,6 +162,50 @@ def weather_spell_sales(store_daily: DataFrame, weather: DataFrame) -> DataFrame
     )
 
 
+def category_temperature_threshold(fact: DataFrame, store_daily: DataFrame, least_percent: int = 10) -> DataFrame:
+    """The day temperature at which each category's sales shift most.
+
+    A store-day's index is the category's amount against the store's mean over all its
+    days.  The threshold splits the days so that indexes differ least from the mean of
+    their side.  Days without a sale have index 0, so a count stands for them, and
+    categories are compared on one row for each temperature.
+    """
+    days = stored(
+        store_daily.where("temperature_max IS NOT NULL").groupBy("store_id", F.col("temperature_max").alias("t"))
+        .agg(F.count("*").alias("n")), "store-temperatures",
+    )
+    amounts = stored(
+        fact.where("category IS NOT NULL AND temperature_max IS NOT NULL")
+        .groupBy("category", "store_id", "date", F.col("temperature_max").alias("t"))
+        .agg(F.sum("total_sales").alias("amount")), "category-days",
+    )
+    means = (
+        amounts.groupBy("category", "store_id").agg(F.sum("amount").alias("total")).where("total > 0")
+        .join(days.groupBy("store_id").agg(F.sum("n").alias("days")), "store_id")
+        .select("category", "store_id", (F.col("total").cast("double") / F.col("days")).alias("mean"))
+    )
+    index = F.col("amount").cast("double") / F.col("mean")
+    sums = amounts.join(means, ["category", "store_id"]).groupBy("category", "t").agg(
+        F.sum(index).alias("x"), F.sum(index * index).alias("xx"))
+    curve = means.join(days, "store_id").groupBy("category", "t").agg(F.sum("n").alias("n")).join(
+        sums, ["category", "t"], "left").fillna(0.0, ["x", "xx"])
+
+    every = Window.partitionBy("category")
+    below = every.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    split = curve.select(
+        "category", "t", F.sum("n").over(below).alias("n0"), F.sum("x").over(below).alias("x0"),
+        *[F.sum(c).over(every).alias(f"{c}s") for c in ("n", "x", "xx")],
+    ).withColumn("n1", F.col("ns") - F.col("n0")).withColumn("x1", F.col("xs") - F.col("x0"))
+    least = F.least("n0", "n1") * 100 >= F.col("ns") * least_percent
+    error = F.col("xxs") - F.col("x0") * F.col("x0") / F.col("n0") - F.col("x1") * F.col("x1") / F.col("n1")
+    allowed = split.where((F.col("n0") > 0) & least).withColumn("error", error)
+    best = allowed.withColumn("smallest", F.min("error").over(every)).where("error <= smallest + abs(smallest) * 1e-9")
+    return best.groupBy("category").agg(F.min_by(F.struct(
+        F.col("ns").alias("store_days"), F.col("t").alias("threshold"),
+        (F.col("x0") / F.col("n0")).alias("cooler_index"), (F.col("x1") / F.col("n1")).alias("warmer_index"),
+    ), "t").alias("b")).select("category", "b.*")
+
+
 def yearly_sales_change_rain_share(store_daily: DataFrame) -> DataFrame:
     """Each region's monthly sales change against the year before, split by cause.
 
