@@ -86,13 +86,24 @@ def store_hourly_visits_by_rain(
     ).select("store_id", "is_rainy", "hour", "visits", "days", (F.col("visits") / F.col("days")).alias("visits_per_day"))
 
 
-def _median(values: Column) -> Column:
-    """Exact median of an array of decimals: half the sum of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
+def _median(ordered: Column) -> Column:
+    """Exact median of a sorted array of decimals: half the sum of the middle two."""
+    n = F.size(ordered)
     middle = F.get(ordered, ((n - 1) / 2).cast("int")) + F.get(ordered, (n / 2).cast("int"))
     return middle * F.lit(0.5).cast("decimal(2,1)")
 
 
+def _median_and_spread(values: Column) -> Column:
+    """Array of one struct: the median of ``values`` and their median distance from it."""
+    return F.transform(
+        F.transform(F.array(F.sort_array(values)), lambda v: F.struct(v.alias("v"), _median(v).alias("m"))),
+        lambda x: F.struct(
+            x["m"].alias("_expected"),
+            _median(F.sort_array(F.transform(x["v"], lambda s: F.abs(s - x["m"])))).alias("_spread"),
+        ),
+    )
+
+
 def unusual_store_days(
     store_daily: DataFrame, store_weather: DataFrame, days_back: int = 90, least_days: int = 10,
     spreads: int = 5, silent_percent: int = 10,
@@ -117,9 +128,8 @@ def unusual_store_days(
         "store_id", "date", "is_rainy", "daily_sales", F.collect_list("daily_sales").over(recent).alias("_sales"),
         F.count("*").over(recent).alias("_all"),
     ).where(F.size("_sales") >= least_days)
-    compared = compared.withColumn("_expected", _median(F.col("_sales"))).withColumn(
-        "_spread", _median(F.transform("_sales", lambda s: F.abs(s - F.col("_expected"))))
-    )
+    # As rows of their own the medians are computed once, however often they are read.
+    compared = compared.select("*", F.inline(_median_and_spread(F.col("_sales"))))
     silent = F.col("_all") - F.size("_sales")
     distance = F.col("daily_sales") - F.col("_expected")
     kind = (
