@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from retailwx.operators import feeds, visits, weather
-from tests.helpers import till
+from retailwx import schemas
+from retailwx.operators import feeds, trends, visits, weather, weather_repair
+from tests.helpers import WEATHER_DDL, till
 
 DAYS = [dt.date(2024, 3, 1) + dt.timedelta(i) for i in range(40)]
 SALES = "transaction_id string, customer_id long, store_id long, date date"
@@ -83,3 +84,37 @@ def test_backfill_asks_once_for_each_gap(spark):
     assert [r[:4] for r in got] == [("A", DAYS[0], DAYS[2], 3), ("A", DAYS[5], DAYS[5], 1),
                                     ("A", DAYS[7], DAYS[8], 2), ("B", DAYS[3], DAYS[3], 1)]
     assert got[0][-1].endswith("&start_date=2024-03-01&end_date=2024-03-03")
+
+
+def test_weather_comes_from_the_store_city_or_the_nearest(spark):
+    places = spark.createDataFrame([("Oak", 0.0, 0.0), ("Elm", 0.0, 1.0), ("Fir", 0.0, 3.0)],
+                                   "city string, latitude double, longitude double")
+    records = spark.createDataFrame([
+        (DAYS[0], "Oak", None, 10.0, 1.0, 2.0, 1.0), (DAYS[1], "Oak", None, None, 1.0, 0.0, 1.0),
+        (DAYS[1], "Elm", None, 11.0, None, 0.0, None), (DAYS[1], "Fir", None, 12.0, 1.0, 3.0, 1.0),
+        (DAYS[2], "Elsewhere", None, 13.0, 1.0, 3.0, 1.0)], WEATHER_DDL)
+    needed = [(d, c) for c in ("Oak", " oak", "Unheard", "Elsewhere") for d in DAYS[:3]] + [(DAYS[0], None)]
+    blank = dict.fromkeys(schemas.FACT_COLUMNS)
+    kinds = {"date": "date", "is_rainy": "boolean"} | dict.fromkeys(weather.METRICS, "double")
+    ddl = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in schemas.FACT_COLUMNS)
+    fact = spark.createDataFrame([tuple((blank | {"date": d, "location": c}).values()) for d, c in needed], ddl)
+    rows = weather_repair.repaired_weather_fact(fact, records, places).collect()
+    assert len(rows) == len(needed)
+    found = {(r["location"], r["date"]): (r["temperature_max"], r["is_rainy"], r["weather_source"], r["distance_km"])
+             for r in rows if r["weather_source"]}
+    degree = pytest.approx(111.195, abs=0.001)
+    assert found == {
+        ("Oak", DAYS[0]): (10.0, True, "own", 0), (" oak", DAYS[0]): (10.0, True, "respelt", 0),
+        ("Oak", DAYS[1]): (11.0, False, "nearest", degree), (" oak", DAYS[1]): (11.0, False, "nearest", degree),
+        ("Elsewhere", DAYS[2]): (13.0, True, "own", 0)}
+
+
+def test_threshold_lies_where_sales_jump(spark):
+    days = spark.createDataFrame([(1, d, float(i)) for i, d in enumerate(DAYS)] + [(1, dt.date(2025, 1, 1), None)],
+                                 "store_id long, date date, temperature_max double")
+    # ice sells from 25 degrees on, soup is bought back more than sold
+    sold = [("ice", 1, d, float(i), Decimal(8)) for i, d in enumerate(DAYS) if i >= 25] + [("soup", 1, DAYS[0], 0.0, Decimal(-1))]
+    fact = spark.createDataFrame(sold, "category string, store_id long, date date, temperature_max double, total_sales decimal(18,2)")
+    got = trends.category_temperature_threshold(fact, days).collect()
+    assert [tuple(r) for r in got] == [("ice", 40, 25.0, 0.0, pytest.approx(40 / 15))]
+    assert trends.category_temperature_threshold(fact, days, least_percent=40).first()["threshold"] == 24.0
