@@ -2,7 +2,7 @@
 
 Elements and telling names rule out menus, forms and the like.  What is left on a page can
 still hold text of the template, in containers whose names tell nothing.  The words of the
-template are those that occur equally often on every page of the host.
+template are those that recur alike and in order on the pages of the host.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,6 +53,9 @@ PLACE_WORDS = frozenset(
 # Elements whose names describe the page or the article, not something beside it.
 PAGE_ELEMENTS = frozenset("html body main article".split())
 
+# How often the words between those of the template are searched for nested parts of it.
+DEPTH = 2
+
 Path = tuple[str, ...]
 
 
@@ -171,52 +175,137 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1))
 
 
-def host_templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
-    """The words of each host's template: ``host, template``.
-
-    A token is a word with the containers around it.  Its occurrence vector holds its
-    count on every page of the host.  Each page has two random numbers, and a token's sums
-    of count times number stand for the vector: tokens with equal sums form an equivalence
-    class.  The classes of tokens that occur once on every page, or twice, and so on, are
-    the template.  Text in articles is never part of it, since articles may share passages.
+def roles(words: Iterable[int], template: Container[int], depth: int) -> Iterator[tuple[int, int]]:
+    """The role of each word of a page, and the role of the template's word before it.
 
-    What recurs can't be told from fewer than ``least_pages`` pages.
+    The same word can belong to a notice and to the article.  A word that is not in the
+    template by itself is therefore told apart by the template's word before it, then by
+    the word of the nested part before it, and so on down to ``depth``.
+    """
+    above = [0] * (depth + 1)
+    for word in words:
+        role, level = word, 0
+        while level < depth and role not in template:
+            role = (above[level] * 6364136223846793005 + role + 2**63) % 2**64 - 2**63
+            level += 1
+        yield role, above[depth - 1] if depth else 0
+        if role in template:
+            above[level:] = [role] + [0] * (depth - level)
+
+
+def _page_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each page outside its articles, since articles may share passages."""
+    for batch in batches:
+        words = [
+            [t for line in page_lines(page or "") if not line.in_article for t in tokens_of(line)]
+            for page in batch.column("html").to_pylist()
+        ]
+        columns = [*(batch.column(n) for n in ("host", "a", "b")), pa.array(words, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "a", "b", "words"])
+
+
+def _recurring(pages: DataFrame, hosts: DataFrame, depth: int, least_pages: int, least_words: int) -> DataFrame:
+    """Words that share their occurrences with the template or with a part of it: ``host, role, part``.
+
+    A word's occurrence vector holds its count on every page of the host.  Each page has two
+    random numbers, and a word's sums of count times number stand for the vector: words with
+    equal sums form an equivalence class.  Words that come equally often on every page are
+    the template.  Between two of its words there can be parts that only some pages have, or
+    that a page repeats: classes of several words on most pages.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, int | None], list[int]] = defaultdict(lambda: [0, 0, 0])
-            for host, page, a, b in zip(*(batch.column(n).to_pylist() for n in ("host", "html", "a", "b"))):
-                found = Counter(t for line in page_lines(page or "") if not line.in_article for t in tokens_of(line))
-                for token, times in [(None, 1), *found.items()]:
-                    total = sums[host, token]
-                    total[0] += times
-                    total[1] += times * a
-                    total[2] += times * b
-            columns = [[k[0] for k in sums], [k[1] for k in sums], *zip(*sums.values())] if sums else [[]] * 5
-            kinds = [pa.string(), *[pa.int64()] * 4]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, kinds)], ["host", "token", "times", "a", "b"]
-            )
+            sums: dict[tuple[str, int, int], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+            for host, a, b, words, known in zip(*(c.to_pylist() for c in batch.columns)):
+                template = frozenset(known or ())
+                found = Counter(r for r in roles(words, template, depth) if r[0] not in template)
+                for (role, above), times in found.items():
+                    total = sums[host, role, above]
+                    for i, value in enumerate((1, times, times * a, times * b)):
+                        total[i] += value
+            rows = [(*key, *total) for key, total in sums.items()]
+            yield _batch(rows, "host role above seen times a b")
+
+    whole = F.col("times") % F.col("pages") == 0
+    each = F.expr("times div pages")
+    everywhere = whole & (F.col("a") == each * F.col("all_a")) & (F.col("b") == each * F.col("all_b"))
+    nested = F.lit(depth > 0) & (2 * F.col("seen") > F.col("pages")) & (F.size("class") >= least_words)
+    return (
+        pages.mapInArrow(count, "host string, role long, above long, seen long, times long, a long, b long")
+        .groupBy("host", "role", "above").agg(*[F.sum(c).alias(c) for c in ("seen", "times", "a", "b")])
+        .where(F.col("seen") >= least_pages)
+        .groupBy("host", "above", "seen", "times", "a", "b").agg(F.collect_list("role").alias("class"))
+        .join(hosts, "host").where(everywhere | nested)
+        .select("host", F.explode("class").alias("role"),
+                F.when(everywhere, F.lit(0)).otherwise(F.xxhash64("above", "a", "b")).alias("part"))
+    )
+
 
+def _in_order(pages: DataFrame, depth: int) -> DataFrame:
+    """``host, role`` of the recurring words that keep their place among those of their part.
+
+    Words of a template come in one order.  A word of the articles that happens to recur
+    as often has other neighbours on other pages.
+    """
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = set()
+            for host, words, known, found in zip(*(batch.column(n).to_pylist() for n in ("host", "words", "known", "found"))):
+                parts = {f["role"]: f["part"] for f in found}
+                last: dict[int, int] = {}
+                before, after = defaultdict(set), defaultdict(set)
+                for role, _ in roles(words, frozenset(known or ()), depth):
+                    if role in parts:
+                        previous = last.get(parts[role], 0)
+                        before[role].add(previous)
+                        after[previous].add(role)
+                        last[parts[role]] = role
+                rows.update((host, r, sum(before[r]) % 2**62, sum(after[r]) % 2**62) for r in before)
+            yield _batch(list(rows), "host role before after")
+
+    same = [F.min(c) == F.max(c) for c in ("before", "after")]
+    return (
+        pages.mapInArrow(neighbours, "host string, role long, before long, after long")
+        .groupBy("host", "role").agg((same[0] | same[1]).alias("ordered")).where("ordered").select("host", "role")
+    )
+
+
+def _batch(rows: list[tuple], names: str) -> pa.RecordBatch:
+    """Rows of a host and whole numbers."""
+    columns = zip(*rows) if rows else [[]] * len(names.split())
+    kinds = [pa.string(), *[pa.int64()] * (len(names.split()) - 1)]
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names.split())
+
+
+def host_templates(pages: DataFrame, least_pages: int = 3, least_words: int = 3) -> DataFrame:
+    """The words of each host's template: ``host, template``.
+
+    Words that recur alike and in order are found first over whole pages, then between the
+    words found before, since a word can have one role in the template and others beside it.
+    What recurs can't be told from fewer than ``least_pages`` pages.
+    """
     # Below 2^31, so that sums over four billion pages fit.
     numbers = [F.pmod(F.xxhash64(F.lit(i), "page_id", "url"), F.lit(2**31 - 1)).alias(n) for i, n in enumerate("ab")]
-    tokens = stored(
+    words = stored(
         pages.select(host_of(F.col("url")).alias("host"), "html", *numbers)
-        .mapInArrow(count, "host string, token long, times long, a long, b long")
-        .groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("times", "a", "b")]),
-        "page-tokens",
-    )
-    whole = tokens.where(f"token IS NULL AND times >= {least_pages}").select(
-        "host", F.col("times").alias("pages"), F.col("a").alias("all_a"), F.col("b").alias("all_b")
-    )
-    # A word that comes k times on every page has k times the sums of the page itself.
-    each = F.expr("times div pages")
-    recurs = (F.col("times") % F.col("pages") == 0) & (F.col("a") == each * F.col("all_a")) & (F.col("b") == each * F.col("all_b"))
-    return (
-        tokens.where("token IS NOT NULL").join(whole, "host").where(recurs)
-        .groupBy("host").agg(F.array_sort(F.collect_list("token")).alias("template"))
+        .mapInArrow(_page_words, "host string, a long, b long, words array<long>"),
+        "page-words",
     )
+    hosts = words.groupBy("host").agg(
+        F.count("*").alias("pages"), F.sum("a").alias("all_a"), F.sum("b").alias("all_b")
+    ).where(F.col("pages") >= least_pages)
+    words = words.where(F.size("words") > 0)
+    found = pages.sparkSession.createDataFrame([], "host string, role long")
+    for depth in range(DEPTH + 1):
+        template = found.groupBy("host").agg(F.array_sort(F.collect_list("role")).alias("known"))
+        known = words.join(broadcast_if_small(template, max_rows=50_000), "host", "left").select("host", "a", "b", "words", "known")
+        recurring = stored(_recurring(known, hosts, depth, least_pages, least_words), "recurring-words")
+        parts = recurring.groupBy("host").agg(F.collect_list(F.struct("role", "part")).alias("found"))
+        ordered = _in_order(known.join(broadcast_if_small(parts, max_rows=50_000), "host"), depth)
+        found = stored(found.unionByName(ordered), "template-words")
+    return found.groupBy("host").agg(F.array_sort(F.collect_list("role")).alias("template"))
 
 
 def main_text(page: str | None, template: Iterable[int] = ()) -> str:
@@ -225,7 +314,11 @@ def main_text(page: str | None, template: Iterable[int] = ()) -> str:
     Where nothing else is left, as on copies of one page, the template doesn't count.
     """
     lines, known = page_lines(page or ""), frozenset(template)
-    own = [line for line in lines if line.in_article or not known.issuperset(tokens_of(line))] if known else lines
+    own = lines
+    if known:
+        words = [[] if line.in_article else tokens_of(line) for line in lines]
+        found = (role in known for role, _ in roles(chain.from_iterable(words), known, DEPTH))
+        own = [line for line, held in zip(lines, words) if not all([next(found) for _ in held]) or line.in_article]
     return " ".join(line.text for line in own or lines)
 
 

@@ -125,6 +125,25 @@ def test_text_of_the_template(spark, around):
     assert extracted(spark, pages) == want
 
 
+def test_words_of_the_template_that_articles_use_too(spark):
+    """Made-up pages whose articles repeat words of the notice, in the same container."""
+    page = "<body><div><p>We use cookies to make this site better.</p><p>Day {i}: {more}</p></div></body>"
+    mores = [" ".join(["this site"] * (i % 3) + ["to make"] * (i % 2) + [f"word{i}"]) for i in range(8)]
+    pages = [page.replace("{i}", str(i)).replace("{more}", more) for i, more in enumerate(mores)]
+    assert extracted(spark, pages) == [f"Day {i}: {more}" for i, more in enumerate(mores)]
+
+
+def test_parts_of_the_template_on_some_pages(spark):
+    """Made-up pages, most with a notice, and with a varying number of entries under the article."""
+    def page(i):
+        notice = "<p>Orders placed today ship tomorrow</p>" * (i % 4 > 0)
+        entries = f"<p>Written by a guest</p><p>Guest{i}</p>" * (i % 3 + 1)
+        return f"<body><div>Welcome</div><div>{notice}<p>Story {i}</p></div><div>{entries}</div></body>"
+
+    want = [" ".join([f"Story {i}"] + [f"Guest{i}"] * (i % 3 + 1)) for i in range(8)]
+    assert extracted(spark, [page(i) for i in range(8)]) == want
+
+
 def test_passages_that_articles_share_stay(spark):
     page = "<body><article><p>Words {i}</p><p>This text is free to copy.</p></article></body>"
     want = [f"Words {i} This text is free to copy." for i in range(6)]
