@@ -8,7 +8,7 @@ product, and keeps the first row per invoice and product.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retailwx import schemas
 from retailwx.functions.expressions import exact_sum, money, sale_date, sale_timestamp
-from retailwx.session import is_small, size_flag
+from retailwx.session import is_small, size_flag, tasks_for
 
 MERGE_KEYS = ["invoice_id", "sale_time", "store_id", "product_id", "customer_id"]
 
@@ -162,25 +162,28 @@ def transactions_conform(lines: DataFrame) -> DataFrame:
     )
 
 
-def invoice_line_merge(lines: DataFrame, cluster_by_invoice_product: bool = False) -> DataFrame:
+def invoice_line_merge(
+    lines: DataFrame, cluster_by_invoice_product: bool = False, also_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per invoice, raw sale time text, store, product and customer.
 
     Quantities and line totals are summed over every merged line (exact repeats
     included); nulls are skipped and an all-null sum is 0.  With
     ``cluster_by_invoice_product`` the lines are first hash-partitioned by
     invoice and product, so that the merge and a later first-wins choice per
-    invoice and product share one shuffle.
+    invoice and product share one shuffle.  Columns ``also_by`` that follow from
+    the invoice are kept.
     """
     kept = drop_null_keys(lines)
     if cluster_by_invoice_product:
-        kept = kept.repartition("invoice_id", "product_id")
-    return kept.groupBy(*MERGE_KEYS).agg(
+        kept = kept.repartition(*tasks_for(lines), "invoice_id", "product_id")
+    return kept.groupBy(*also_by, *MERGE_KEYS).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
         F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)")).alias("total_amount"),
         F.count(F.lit(1)).alias("line_count"),
     ).select(
         F.col("invoice_id").alias("transaction_id"), "sale_time", "store_id", "product_id",
-        "customer_id", "quantity", "total_amount", "line_count",
+        "customer_id", "quantity", "total_amount", "line_count", *also_by,
     )
 
 

@@ -25,21 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailwx import schemas
-from retailwx.operators import ingest
 from retailwx.operators import weather as weather_ops
 from retailwx.operators.fact import sales_weather_fact
-from retailwx.session import ensure_checkpoint_dir
-from retailwx.sources.batches import BatchTable, bucket_of, values_of
+from retailwx.plans.invoices import InvoiceSums, winners
+from retailwx.session import ensure_checkpoint_dir, size_flag, tasks_for
+from retailwx.sources.batches import BatchTable, values_of
 from retailwx.sources.sinks import WEATHER_DDL
 
 FACT_KEY = ["date", "store_id", "product_id"]
-INVOICE_KEY = ["transaction_id", "product_id"]
-MERGED_KEY = ["transaction_id", "sale_time", "store_id", "product_id", "customer_id"]
-
-MERGED_DDL = (
-    "transaction_id string, sale_time string, store_id long, product_id long, customer_id long, "
-    "quantity long, total_amount decimal(18,2), bucket int"
-)
 DAILY_DDL = (
     "date date, store_id long, product_id long, quantity long, total_sales decimal(18,2), "
     "transactions long"
@@ -51,19 +44,18 @@ FACT_DDL = (
     "is_rainy boolean"
 )
 
-def _winners(merged: DataFrame, stores: DataFrame, products: DataFrame,
-             small_dims: bool | Mapping[str, bool] | None) -> DataFrame:
-    labelled = ingest.label_merged(merged, stores, products, small_dims)
-    ranked = ingest.rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
-    return ingest.as_transactions(ranked.filter(F.col("_rank") == 1))
-
 
-def _contributions(winners: DataFrame, sign: int) -> DataFrame:
-    return winners.groupBy(*FACT_KEY).agg(
-        (F.sum("quantity") * sign).cast("long").alias("quantity"),
-        (F.sum("total_amount") * sign).cast("decimal(18,2)").alias("total_sales"),
-        (F.count(F.lit(1)) * sign).cast("long").alias("transactions"),
-    )
+def _sales_change(now: DataFrame, before: DataFrame) -> DataFrame:
+    """What daily sales gain from transactions ``now`` in place of those ``before``, by date."""
+    signed = now.withColumn("n", F.lit(1)).unionByName(before.withColumns({
+        "quantity": -F.col("quantity"), "total_amount": (-F.col("total_amount")).cast("decimal(18,2)"), "n": F.lit(-1),
+    }))
+    dealt = signed.select(*FACT_KEY, "quantity", "total_amount", "n").repartitionByRange(*tasks_for(signed), *FACT_KEY)
+    return dealt.groupBy(*FACT_KEY).agg(
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.sum("total_amount").cast("decimal(18,2)").alias("total_sales"),
+        F.sum("n").cast("long").alias("transactions"),
+    ).where("quantity != 0 OR total_sales != 0 OR transactions != 0")
 
 
 class FactStore:
@@ -87,8 +79,8 @@ class FactStore:
         self.stores = stores
         self.products = products
         self.small_dims = small_dims
-        self.buckets = buckets
-        self._merged = self._table("merged", MERGED_DDL, ["bucket"])
+        self._invoices = InvoiceSums(spark, f"{self.warehouse}/merged", stores, products, small_dims, buckets)
+        self._merged = self._invoices.table
         self._daily = self._table("daily", DAILY_DDL, ["date"])
         self._weather = self._table("weather", WEATHER_DDL)
         self._fact = self._table("sales_weather_fact", FACT_DDL, ["date"])
@@ -100,12 +92,6 @@ class FactStore:
     def fact(self) -> DataFrame:
         return self._fact.newest_by_date().where(F.col("store_id").isNotNull())
 
-    def _in_buckets(self, lines: DataFrame) -> DataFrame:
-        return ingest.invoice_line_merge(lines).withColumn("bucket", bucket_of("transaction_id", self.buckets))
-
-    def _winners(self, merged: DataFrame) -> DataFrame:
-        return _winners(merged, self.stores, self.products, self.small_dims)
-
     def _write_fact(self, batch: int, dates: list | None = None) -> None:
         """Make the fact of ``dates`` (of all dates by default) anew from the state.
 
@@ -114,7 +100,8 @@ class FactStore:
         changes = self._daily.read(before=batch + 1)
         if dates is not None:
             changes = changes.where(F.col("date").isin(dates))
-        transactions = changes.groupBy(*FACT_KEY).agg(
+        # Dealt out by date once, for the sums and for the files.
+        transactions = changes.repartitionByRange(*tasks_for(changes), *FACT_KEY).groupBy(*FACT_KEY).agg(
             F.sum("quantity").cast("long").alias("quantity"),
             F.sum("total_sales").cast("decimal(18,2)").alias("total_amount"),
             F.sum("transactions").alias("n"),
@@ -124,34 +111,23 @@ class FactStore:
         if dates is not None:
             seen = self.spark.createDataFrame([(d,) for d in dates], "date date")
             rows = rows.unionByName(seen, allowMissingColumns=True)
-        self._fact.write(rows, batch)
+        arranged = all(size_flag(self.small_dims, n) for n in ("stores", "products", "weather"))
+        self._fact.write(rows, batch, arranged)
+
+    def _add_lines(self, lines: DataFrame, batch: int) -> None:
+        self._invoices.add(lines, batch)
+        now, before = self._invoices.decided(batch)
+        self._daily.write(_sales_change(winners(now), winners(before)), batch, arranged=True)
 
     def build(self, lines: DataFrame, weather: DataFrame) -> None:
         """Full build of the state and the fact from ``lines`` and ``weather``."""
-        self._merged.write(self._in_buckets(lines), 0)
-        self._daily.write(_contributions(self._winners(self._merged.read(before=1)), 1), 0)
+        self._add_lines(lines, 0)
         self._weather.write(weather, 0)
         self._write_fact(0)
 
     def merge_lines(self, new_lines: DataFrame, batch: int) -> None:
         """Merge a batch of till lines that arrived after the build into the state and fact."""
-        self._merged.write(self._in_buckets(new_lines), batch)
-        merged = self._merged.read(before=batch + 1)
-        touched = merged.where(F.col("batch") == batch).select(*INVOICE_KEY, "bucket").distinct()
-        parts = (
-            merged.where(F.col("bucket").isin(values_of(touched, "bucket")))
-            .join(touched, [*INVOICE_KEY, "bucket"], "left_semi").checkpoint()
-        )
-
-        def sums(parts: DataFrame) -> DataFrame:
-            return parts.groupBy(*MERGED_KEY).agg(
-                F.sum("quantity").cast("long").alias("quantity"),
-                F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
-            )
-
-        before = self._winners(sums(parts.where(F.col("batch") < batch)))
-        change = _contributions(self._winners(sums(parts)), 1).unionByName(_contributions(before, -1))
-        self._daily.write(change, batch)
+        self._add_lines(new_lines, batch)
         dates = values_of(self._daily.read().where(F.col("batch") == batch), "date")
         if dates:
             self._write_fact(batch, dates)

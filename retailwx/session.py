@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 # Larger sides are left to the planner, which shuffles both sides by key.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 << 20
+# Till lines that one task merges, ranks and sums in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -71,6 +73,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> list[int]:
+    """Number of tasks to deal ``df`` out to, as a list to put before the keys of a repartition.
+
+    The number grows with the rows, so that the memory of a task does not.  The list is
+    empty where one task for each core holds few enough rows; Spark then adapts the number.
+    """
+    tasks = df.count() // rows_per_task + 1
+    return [tasks] if tasks > df.sparkSession.sparkContext.defaultParallelism else []
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """Rough size of a row: eight bytes for each column, and its texts and nested values."""
     size = F.lit(8 * len(df.columns)).cast("long")

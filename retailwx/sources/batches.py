@@ -25,10 +25,13 @@ class BatchTable:
         self.schema = schema
         self.parts = parts or []
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the batch of this number, in place of an earlier attempt at it."""
+    def write(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
+        """Store ``rows`` as the batch of this number, in place of an earlier attempt at it.
+
+        Rows that are ``arranged`` lie together by ``parts`` already and are written as they come.
+        """
         rows = rows.select(*self.schema.fieldNames())
-        if self.parts:
+        if self.parts and not arranged:
             # About one file for each part, several for a large one.
             rows = rows.repartitionByRange(*self.parts, *[c for c in rows.columns if c not in self.parts][:2])
         rows.write.mode("overwrite").partitionBy(*self.parts).parquet(f"{self.path}/{BATCH}={batch}")

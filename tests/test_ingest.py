@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from retailwx.operators import ingest
+from retailwx.session import tasks_for
 from tests.helpers import catalog, rows_of, shops, till
 
 
@@ -128,3 +129,9 @@ def test_conform_filters_and_generic_null_keys(spark):
                                   "k string, f boolean")
     assert [tuple(r) for r in reports.report_sort(flags, ["k", "f"]).collect()] == [
         ("a", False), ("a", True), ("a", None), (None, True)]
+
+
+def test_tasks_grow_with_the_lines(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(10 * cores), rows_per_task=10 * cores) == []
+    assert tasks_for(spark.range(100 * cores), rows_per_task=10) == [10 * cores + 1]
