@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 
 from retailwx import schemas
 from retailwx.functions.expressions import exact_sum, sale_date
-from retailwx.operators import feeds, ingest
+from retailwx.operators import feeds
 from retailwx.operators import weather as weather_ops
+from retailwx.plans.invoices import MERGED_KEY, InvoiceSums, winners
 from retailwx.session import ensure_checkpoint_dir
-from retailwx.sources.batches import BatchTable, bucket_of, values_of
+from retailwx.sources.batches import BatchTable
 
-MERGED_KEY = ["transaction_id", "sale_time", "store_id", "product_id", "customer_id"]
 INVOICE_KEY = ["transaction_id", "product_id"]
 
 MERGED_SCHEMA = T.StructType([
@@ -93,8 +93,8 @@ class TransactionsStream:
     """Keeps the transactions table and its quarantine current as till lines arrive.
 
     Each micro-batch stores the sums of its lines per invoice, time text, store, product
-    and customer.  The invoice-products it touched are then decided anew from all sums
-    stored for them, so late lines both add to sums and can replace an earlier winner.
+    and customer.  Invoice-products that earlier batches have too are decided anew from all
+    sums stored for them, so late lines both add to sums and can replace an earlier winner.
     The result equals the batch load for any arrival order, and Spark keeps no state
     between batches.
     """
@@ -103,12 +103,7 @@ class TransactionsStream:
                  small_dims: bool | Mapping[str, bool] | None = None, buckets: int = 64):
         ensure_checkpoint_dir(spark)
         self.spark = spark
-        self.stores = stores
-        self.products = products
-        self.small_dims = small_dims
-        self.buckets = buckets
-        in_buckets = T.StructType([*MERGED_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
-        self._sums = BatchTable(spark, f"{out}/merged", in_buckets, ["bucket"])
+        self._sums = InvoiceSums(spark, f"{out}/merged", stores, products, small_dims, buckets)
         self._transactions = BatchTable(spark, f"{out}/transactions", TRANSACTIONS_SCHEMA)
         self._quarantine = BatchTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
@@ -119,22 +114,10 @@ class TransactionsStream:
         return self._quarantine.newest_by_key(MERGED_KEY)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged = ingest.invoice_line_merge(batch).withColumn("bucket", bucket_of("transaction_id", self.buckets))
-        self._sums.write(merged, batch_id)
-        stored = self._sums.read(before=batch_id + 1)
-        touched = stored.where(F.col("batch") == batch_id).select(*INVOICE_KEY, "bucket").distinct()
-        rows = (
-            stored.where(F.col("bucket").isin(values_of(touched, "bucket")))
-            .join(touched, [*INVOICE_KEY, "bucket"], "left_semi")
-            .groupBy(*MERGED_KEY).agg(
-                F.sum("quantity").cast("long").alias("quantity"),
-                F.sum("total_amount").cast("decimal(18,2)").alias("total_amount"),
-            )
-        )
-        labelled = ingest.label_merged(rows, self.stores, self.products, self.small_dims).checkpoint()
-        ranked = ingest.rank_within_invoice_product(labelled.filter(F.col("reason").isNull()))
-        self._transactions.write(ingest.as_transactions(ranked.filter(F.col("_rank") == 1)), batch_id)
-        self._quarantine.write(labelled.filter(F.col("reason").isNotNull()), batch_id)
+        self._sums.add(batch, batch_id)
+        rows, _ = self._sums.decided(batch_id)
+        self._transactions.write(winners(rows), batch_id)
+        self._quarantine.write(rows.filter(F.col("reason").isNotNull()), batch_id)
 
     def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
         lines = file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch)
