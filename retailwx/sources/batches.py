@@ -54,7 +54,8 @@ class BatchTable:
         """For each ``date`` the rows of the newest batch that has any."""
         rows = self.read(before)
         newest = rows.groupBy("date").agg(F.max(BATCH).alias(BATCH))
-        return rows.join(newest, ["date", BATCH]).select(*self.schema.fieldNames())
+        # One row for each date, so the rows need not be shuffled to meet it.
+        return rows.join(F.broadcast(newest), ["date", BATCH]).select(*self.schema.fieldNames())
 
     def next_batch(self) -> int:
         last = self.read().agg(F.max(BATCH)).first()[0]
