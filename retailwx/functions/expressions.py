@@ -94,11 +94,8 @@ def sale_timestamp(text: Column) -> Column:
 
     Any other text, and impossible dates or times, give null.
     """
-    shape = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$")
-    normal = F.when(
-        F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))
-    ).otherwise(F.replace(text, F.lit("T"), F.lit(" ")))
-    return F.when(shape, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss")))
+    shape = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
+    return F.when(shape, text.try_cast("timestamp"))
 
 
 def sale_date(text: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,16 +73,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def tasks_for(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> list[int]:
+def tasks_for(df: DataFrame, rows_per_task: int = ROWS_PER_TASK, rows: int | None = None) -> list[int]:
     """Number of tasks to deal ``df`` out to, as a list to put before the keys of a repartition.
 
     The number grows with the rows, so that the memory of a task does not.  The list is
     empty where one task for each core holds few enough rows; Spark then adapts the number.
+    ``rows`` is their number where the caller knows it; otherwise they are counted.
     """
-    tasks = df.count() // rows_per_task + 1
+    tasks = (df.count() if rows is None else rows) // rows_per_task + 1
     return [tasks] if tasks > df.sparkSession.sparkContext.defaultParallelism else []
 
 
+def dealt(df: DataFrame, tasks: Sequence[int], *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as ``tasks`` (see ``tasks_for``) says.
+
+    A later grouping by these keys keeps to them.  Where ``tasks`` is empty ``df`` stays as it is.
+    """
+    return df.repartition(*tasks, *keys) if tasks else df
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """Rough size of a row: eight bytes for each column, and its texts and nested values."""
     size = F.lit(8 * len(df.columns)).cast("long")

@@ -20,8 +20,8 @@ from retailwx.functions.expressions import exact_sum, sale_date
 from retailwx.operators import feeds
 from retailwx.operators import weather as weather_ops
 from retailwx.plans.invoices import MERGED_KEY, InvoiceSums, winners
-from retailwx.session import ensure_checkpoint_dir
-from retailwx.sources.batches import BatchTable
+from retailwx.session import dealt, ensure_checkpoint_dir, tasks_for
+from retailwx.sources.batches import BatchTable, values_of
 
 INVOICE_KEY = ["transaction_id", "product_id"]
 
@@ -131,38 +131,48 @@ class DailySalesStream:
     and it was ingested before midnight at the start of sale date + 1 + L days.
     Exact repeats count once.  Too-late lines go to a side output.
 
-    Every micro-batch stores its lines by sale date and then makes the sales and
-    the too-late lines of the dates it touched anew from all lines stored for
-    them.  Files may therefore arrive in any order, a replayed batch changes
-    nothing, and Spark keeps no state between batches.
+    Every micro-batch stores its different lines by sale date and then makes the
+    sales and the too-late lines of the dates it touched anew from all lines stored
+    for them.  Lines are compared again only on dates that other batches have too.
+    Files may therefore arrive in any order, a replayed batch changes nothing, and
+    Spark keeps no state between batches.
     """
 
     def __init__(self, spark: SparkSession, out: str, lateness_days: int = 7):
         ensure_checkpoint_dir(spark)
         self.spark = spark
-        self.out = out.rstrip("/")
+        out = out.rstrip("/")
         self.lateness_days = lateness_days
         dated = T.StructType(_schema_of(schemas.TILL_LINES).fields + [T.StructField("date", T.DateType())])
-        self._line_schema = dated
-        self._sales = BatchTable(spark, f"{self.out}/daily_sales", DAILY_SALES_SCHEMA)
-        self._late = BatchTable(spark, f"{self.out}/too_late", dated)
+        self._lines = BatchTable(spark, f"{out}/lines", dated, ["date"])
+        self._sales = BatchTable(spark, f"{out}/daily_sales", DAILY_SALES_SCHEMA)
+        self._late = BatchTable(spark, f"{out}/too_late", dated)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        own = f"{self.out}/lines/batch={batch_id}"
-        batch.distinct().repartition("date", F.pmod(F.xxhash64("invoice_id"), F.lit(8))) \
-            .write.mode("overwrite").partitionBy("date").parquet(own)
-        dates = [r[0] for r in self.spark.read.schema(self._line_schema).parquet(own)
-                 .select("date").distinct().collect()]
+        dated = batch.withColumn("date", sale_date(F.col("sale_time"))).filter(
+            F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+        )
+        # Equal lines share date and invoice, so dealing them out once serves the comparison and the files.
+        in_order = dated.repartitionByRange(*tasks_for(batch), "date", "invoice_id")
+        self._lines.write(in_order.distinct(), batch_id, arranged=True)
+        stored = self._lines.read()
+        own = F.col("batch") == batch_id
+        dates = values_of(stored.where(own), "date")
         if not dates:
             return
-        lines = (
-            self.spark.read.schema(self._line_schema).parquet(f"{self.out}/lines")
-            .filter(F.col("date").isin(dates)).select(*self._line_schema.fieldNames()).distinct()
-        )
+        stored = stored.where(F.col("date").isin(dates))
+        tasks = tasks_for(stored)
+        lines = stored.where(own).drop("batch")
+        shared = values_of(stored.where(~own), "date")
+        if shared:
+            again = stored.where(F.col("date").isin(shared)).drop("batch")
+            lines = lines.where(~F.col("date").isin(shared)).unionByName(
+                again.repartition(*tasks, "date", "invoice_id").distinct())
         deadline = F.date_add(F.col("date"), 1 + self.lateness_days).cast("timestamp_ntz")
         # a line without an arrival time cannot be shown to be on time
         on_time = F.coalesce(F.col("ingested_at") < deadline, F.lit(False))
-        sums = lines.filter(on_time).groupBy("date", "store_id", "product_id").agg(
+        key = ["date", "store_id", "product_id"]
+        sums = dealt(lines.filter(on_time), tasks, *key).groupBy(*key).agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
             F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)"))
             .alias("total_sales"),
@@ -173,11 +183,7 @@ class DailySalesStream:
 
     def run(self, source: str, checkpoint: str, files_per_batch: int = 1) -> None:
         lines = file_stream(self.spark, source, schemas.TILL_LINES, files_per_batch)
-        dated = lines.withColumn("date", sale_date(F.col("sale_time"))).filter(
-            F.col("date").isNotNull() & F.col("store_id").isNotNull()
-            & F.col("product_id").isNotNull()
-        )
-        _run(dated.writeStream.outputMode("append").foreachBatch(self._apply), checkpoint)
+        _run(lines.writeStream.outputMode("append").foreachBatch(self._apply), checkpoint)
 
     def sales(self) -> DataFrame:
         return self._sales.newest_by_date()
