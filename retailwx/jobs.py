@@ -117,7 +117,8 @@ def daily_store_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily quantity and sales per store and product."""
     from retailwx.operators.fact import daily_store_product_sales as daily
 
-    return daily(_chain(spark, root).transactions)
+    c = _chain(spark, root)
+    return daily(c.transactions, c.tasks)
 
 
 def sales_weather_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -363,7 +364,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     c = _chain(spark, root)
     ranked = ingest.ranked_merge(c.x.till_lines, c.stores, c.products, c.small_dims)
     fact_rows = fact_ops.sales_weather_fact(
-        ingest.split_ranked(ranked).accepted, c.stores, c.products, c.weather, c.small_dims
+        ingest.split_ranked(ranked).accepted, c.stores, c.products, c.weather, c.small_dims, c.tasks
     )
     return quality.load_reconciliation(c.x.till_lines, ranked, fact_rows)
 
@@ -451,6 +452,7 @@ def reported_sales_restatement(
             ingest.transactions_load(lines, c.stores, c.products, c.small_dims), c.stores, c.products,
             weather.weather_collect_daily(responses, c.x.city_locations, c.small_locations), c.small_dims,
         )
+            c.tasks,
         return regions_ops.region_daily_sales(fact)
 
     return trends.reported_sales_restatement(

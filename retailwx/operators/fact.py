@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailwx import schemas
 from retailwx.functions.expressions import rain_flag
-from retailwx.session import broadcast_if_small, size_flag
+from retailwx.session import broadcast_if_small, dealt, size_flag
 
 
-def daily_store_product_sales(transactions: DataFrame) -> DataFrame:
+def daily_store_product_sales(transactions: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
     """Quantity and sales per date, store and product.
 
-    Aggregated before any join so that the joins see one row per grain; the
-    sums are combined map-side, which absorbs hot stores and products.
+    Aggregated before any join so that the joins see one row per grain.  ``tasks``
+    (see ``tasks_for``) keeps the groups of a task few however many there are.
     """
-    return transactions.groupBy("date", "store_id", "product_id").agg(
+    key = ["date", "store_id", "product_id"]
+    return dealt(transactions, tasks, *key).groupBy(*key).agg(
         F.sum("quantity").cast("long").alias("quantity"),
         F.sum("total_amount").cast("decimal(18,2)").alias("total_sales"),
     )
@@ -30,6 +31,7 @@ def sales_weather_fact(
     products: DataFrame,
     weather: DataFrame,
     small_dims: bool | Mapping[str, bool] | None = None,
+    tasks: Sequence[int] = (),
 ) -> DataFrame:
     """One row per date, store and product sold, with the store city's weather.
 
@@ -40,9 +42,9 @@ def sales_weather_fact(
     size check allows; products are broadcast under the same check.
     ``small_dims`` is the caller's size decision, one for all three or one per
     dimension (``stores``, ``products``, ``weather``); when None each side is
-    counted.
+    counted.  ``tasks`` is the number of tasks for the daily sums.
     """
-    daily = daily_store_product_sales(transactions)
+    daily = daily_store_product_sales(transactions, tasks)
     store_dim = broadcast_if_small(stores.select(
         "store_id", "location", "region", F.col("size").alias("store_size")
     ), size_flag(small_dims, "stores"))

@@ -22,7 +22,7 @@ from retailwx.operators import (
     stores,
     weather,
 )
-from retailwx.session import ensure_checkpoint_dir, fits_all
+from retailwx.session import ensure_checkpoint_dir, fits_all, tasks_for
 from retailwx.sources.extracts import Extracts
 
 
@@ -74,6 +74,11 @@ class SalesWeatherChain:
     def small_locations(self) -> bool:
         return self._sizes[3]
 
+    @cached_property
+    def tasks(self) -> list[int]:
+        """Number of tasks for groups of transactions, of which there are at most as many as till lines."""
+        return tasks_for(self.x.till_lines)
+
     # loads
     @cached_property
     def stores_parts(self) -> ingest.Load:
@@ -120,7 +125,7 @@ class SalesWeatherChain:
         instead of each recomputing the sales load.
         """
         plan = fact.sales_weather_fact(
-            self.transactions, self.stores, self.products, self.weather, self.small_dims
+            self.transactions, self.stores, self.products, self.weather, self.small_dims, self.tasks
         )
         return plan.checkpoint() if self.reuse_fact else plan
 

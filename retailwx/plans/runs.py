@@ -23,7 +23,7 @@ from retailwx.operators import weather as weather_ops
 from retailwx.operators.ingest import Load, TransactionsLoad, ranked_merge, split_ranked
 from retailwx.plans.chain import SalesWeatherChain
 from retailwx.plans.weather_table import WeatherTable
-from retailwx.session import stored
+from retailwx.session import stored, tasks_for
 from retailwx.sources import sinks
 
 REGION_IMPACT_DDL = (
@@ -183,7 +183,7 @@ def build_fact(spark: SparkSession, warehouse: str, weather: DataFrame,
     stores = sinks.table_scan(spark, f"{warehouse}/stores")
     products = sinks.table_scan(spark, f"{warehouse}/products")
     transactions = sinks.table_scan(spark, f"{warehouse}/transactions")
-    fact = sales_weather_fact(transactions, stores, products, weather, small_dims)
+    fact = sales_weather_fact(transactions, stores, products, weather, small_dims, tasks_for(transactions))
     sinks.table_overwrite(fact.select(*schemas.FACT_COLUMNS), f"{warehouse}/sales_weather_fact")
     return sinks.table_scan(spark, f"{warehouse}/sales_weather_fact").select(
         *schemas.FACT_COLUMNS

@@ -30,6 +30,12 @@ def shop(spark):
                                   "date date, city string, rain_sum double"))
 
 
+def test_daily_sums_use_the_tasks(sales):
+    dealt = daily_store_product_sales(sales, [23])
+    assert dealt.rdd.getNumPartitions() == 23
+    assert rows_of(dealt) == rows_of(daily_store_product_sales(sales))
+
+
 def test_newest_rows_of_dates_are_found_without_a_shuffle_of_all_rows(spark, scratch):
     table = BatchTable(spark, f"{scratch}/t", T.StructType.fromDDL("date date, v long"))
     for batch, days in enumerate([(0, 1), (1, 2)]):
