@@ -422,7 +422,7 @@ def rain_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
 def customer_weather_segments(spark: SparkSession, root: str) -> DataFrame:
     """Customers who prefer rainy or dry days."""
     c = _chain(spark, root)
-    return visits.customer_weather_segments(c.transactions, c.stores, c.weather, c.small_dims)
+    return visits.customer_weather_segments(c.transactions, c.stores, c.weather, c.small_dims, tasks=c.tasks)
 
 
 def store_hourly_visits_by_rain(spark: SparkSession, root: str) -> DataFrame:

@@ -5,17 +5,18 @@ A visit is one invoice, or one customer's day, at a store; what was bought does
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailwx.functions.expressions import rain_flag, sale_date
-from retailwx.session import broadcast_if_small, size_flag, stored
+from retailwx.session import broadcast_if_small, dealt, is_small, size_flag, stored
 
 
 def selling_days(
-    visits: DataFrame, stores: DataFrame, weather: DataFrame, small: bool | Mapping[str, bool] | None = None
+    visits: DataFrame, stores: DataFrame, weather: DataFrame, small: bool | Mapping[str, bool] | None = None,
+    tasks: Sequence[int] = (),
 ) -> DataFrame:
     """``store_id, date, is_rainy`` of each store's days with a visit and a weather record."""
     places = broadcast_if_small(stores.select("store_id", "location"), size_flag(small, "stores"))
@@ -23,23 +24,33 @@ def selling_days(
         weather.select("date", F.col("city").alias("location"), rain_flag(F.col("rain_sum")).alias("is_rainy")),
         size_flag(small, "weather"),
     )
-    days = visits.select("store_id", "date").distinct().join(places, "store_id").join(flags, ["date", "location"])
+    days = dealt(visits.select("store_id", "date"), tasks, "store_id", "date").distinct().join(places, "store_id").join(flags, ["date", "location"])
     return stored(days.select("store_id", "date", "is_rainy"), "selling-days")
 
 
+def _on_days(visits: DataFrame, days: DataFrame, tasks: Sequence[int]) -> DataFrame:
+    """``visits`` with the columns of their store's day."""
+    if is_small(days, None):
+        return visits.join(F.broadcast(days), ["store_id", "date"])
+    return dealt(visits, tasks, "store_id", "date").join(days, ["store_id", "date"])
+
+
 def customer_weather_segments(
     transactions: DataFrame, stores: DataFrame, weather: DataFrame,
     small: bool | Mapping[str, bool] | None = None, least_visits: int = 10, limit: float = 1.96,
+    tasks: Sequence[int] = (),
 ) -> DataFrame:
     """Whether each customer shops on rainy days more often than the stores' weather suggests.
 
     If weather did not matter, a visit would be rainy with the store's share of rainy
-    days; ``z`` is the distance from that in standard deviations.
+    days; ``z`` is the distance from that in standard deviations.  ``tasks`` (see
+    ``tasks_for``) is the number of tasks for groups of transactions.
     """
-    visits = stored(transactions.select("customer_id", "store_id", "date").distinct(), "customer-days")
-    days = selling_days(visits, stores, weather, small)
+    key = ["customer_id", "store_id", "date"]
+    visits = stored(dealt(transactions.select(*key), tasks, *key).distinct(), "customer-days")
+    days = selling_days(visits, stores, weather, small, tasks)
     shares = days.groupBy("store_id").agg((F.count_if("is_rainy") / F.count("*")).alias("share"))
-    days = broadcast_if_small(days.join(F.broadcast(shares) if size_flag(small, "stores") else shares, "store_id"))
+    days = days.join(F.broadcast(shares) if size_flag(small, "stores") else shares, "store_id")
     spread = F.sqrt("_variance")
     z = F.when(spread > 0, (F.col("rainy_visits") - F.col("expected_rainy_visits")) / spread)
     segment = (
@@ -47,7 +58,7 @@ def customer_weather_segments(
         .when(F.col("z") > limit, "rainy days").when(F.col("z") < -limit, "dry days").otherwise("any weather")
     )
     return (
-        visits.join(days, ["store_id", "date"]).groupBy("customer_id")
+        dealt(_on_days(visits, days, tasks), tasks, "customer_id").groupBy("customer_id")
         .agg(
             F.count("*").alias("visits"), F.count_if("is_rainy").alias("rainy_visits"),
             F.sum("share").alias("expected_rainy_visits"),

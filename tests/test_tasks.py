@@ -36,6 +36,12 @@ def test_daily_sums_use_the_tasks(sales):
     assert rows_of(dealt) == rows_of(daily_store_product_sales(sales))
 
 
+def test_customers_use_the_tasks(sales, shop):
+    dealt = visits.customer_weather_segments(sales, *shop, tasks=[23])
+    assert dealt.rdd.getNumPartitions() == 23
+    assert rows_of(dealt) == rows_of(visits.customer_weather_segments(sales, *shop))
+
+
 def test_newest_rows_of_dates_are_found_without_a_shuffle_of_all_rows(spark, scratch):
     table = BatchTable(spark, f"{scratch}/t", T.StructType.fromDDL("date date, v long"))
     for batch, days in enumerate([(0, 1), (1, 2)]):
