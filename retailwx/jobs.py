@@ -428,7 +428,8 @@ def customer_weather_segments(spark: SparkSession, root: str) -> DataFrame:
 def store_hourly_visits_by_rain(spark: SparkSession, root: str) -> DataFrame:
     """Visits per hour of each store's average rainy and dry day."""
     c = _chain(spark, root)
-    return visits.store_hourly_visits_by_rain(c.x.till_lines, c.transactions, c.stores, c.weather, c.small_dims)
+    return visits.store_hourly_visits_by_rain(
+        c.x.till_lines, c.transactions, c.stores, c.weather, c.small_dims, c.tasks)
 
 
 def unusual_store_days(spark: SparkSession, root: str) -> DataFrame:

@@ -70,26 +70,28 @@ def customer_weather_segments(
 
 def store_hourly_visits_by_rain(
     lines: DataFrame, transactions: DataFrame, stores: DataFrame, weather: DataFrame,
-    small: bool | Mapping[str, bool] | None = None,
+    small: bool | Mapping[str, bool] | None = None, tasks: Sequence[int] = (),
 ) -> DataFrame:
     """Invoices for each hour of a store's average rainy and dry day.
 
     The hour is that of the invoice's first line with a time; invoices without one
-    have a null hour.  Days without a visit in an hour count as 0.
+    have a null hour.  Days without a visit in an hour count as 0.  ``tasks`` (see
+    ``tasks_for``) is the number of tasks for groups of transactions.
     """
-    visits = stored(transactions.select("transaction_id", "store_id", "date").distinct(), "invoices")
-    days = selling_days(visits, stores, weather, small)
+    key = ["transaction_id", "store_id", "date"]
+    visits = stored(dealt(transactions.select(*key), tasks, *key).distinct(), "invoices")
+    days = selling_days(visits, stores, weather, small, tasks)
     # Read from the text, so that no time zone can move it.
     hour = F.substring("sale_time", 12, 2).try_cast("int")
-    hours = (
+    timed = (
         lines.where(F.length("sale_time") > 10)
         .select(F.col("invoice_id").alias("transaction_id"), "store_id", sale_date(F.col("sale_time")).alias("date"),
                 hour.alias("hour"))
-        .where("date IS NOT NULL").groupBy("transaction_id", "store_id", "date").agg(F.min("hour").alias("hour"))
+        .where("date IS NOT NULL")
     )
+    hours = dealt(timed, tasks, *key).groupBy(*key).agg(F.min("hour").alias("hour"))
     counted = (
-        visits.join(hours, ["transaction_id", "store_id", "date"], "left")
-        .join(broadcast_if_small(days), ["store_id", "date"])
+        _on_days(dealt(visits, tasks, *key).join(hours, key, "left"), days, tasks)
         .groupBy("store_id", "is_rainy", "hour").agg(F.count("*").alias("visits"))
     )
     return counted.join(

@@ -42,6 +42,13 @@ def test_customers_use_the_tasks(sales, shop):
     assert rows_of(dealt) == rows_of(visits.customer_weather_segments(sales, *shop))
 
 
+def test_hours_are_the_same_for_any_number_of_tasks(spark, sales, shop):
+    lines = till(spark, [(r.transaction_id, f"{r.date} {r.customer_id:02d}:00:00", r.store_id, r.product_id, 1, 1, 2.0)
+                         for r in sales.collect()])
+    few, many = (rows_of(visits.store_hourly_visits_by_rain(lines, sales, *shop, tasks=t)) for t in ([], [23]))
+    assert few == many and len(few) > 6
+
+
 def test_newest_rows_of_dates_are_found_without_a_shuffle_of_all_rows(spark, scratch):
     table = BatchTable(spark, f"{scratch}/t", T.StructType.fromDDL("date date, v long"))
     for batch, days in enumerate([(0, 1), (1, 2)]):
