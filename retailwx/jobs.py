@@ -416,7 +416,7 @@ def product_rain_significance(spark: SparkSession, root: str) -> DataFrame:
 def rain_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Products bought together on rainy and on dry days."""
     c = _chain(spark, root)
-    return trends.rain_basket_pairs(c.transactions, c.stores, c.weather, c.small_dims)
+    return trends.rain_basket_pairs(c.transactions, c.stores, c.weather, c.small_dims, c.tasks)
 
 
 def customer_weather_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -452,8 +452,8 @@ def reported_sales_restatement(
         fact = fact_ops.sales_weather_fact(
             ingest.transactions_load(lines, c.stores, c.products, c.small_dims), c.stores, c.products,
             weather.weather_collect_daily(responses, c.x.city_locations, c.small_locations), c.small_dims,
-        )
             c.tasks,
+        )
         return regions_ops.region_daily_sales(fact)
 
     return trends.reported_sales_restatement(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailwx.functions.expressions import rain_flag, report_band
 from retailwx.functions.ordering import number_rows
-from retailwx.session import broadcast_if_small, size_flag, stored
+from retailwx.session import broadcast_if_small, dealt, size_flag, stored, tasks_for
 
 
 def two_sided_p(z: Column) -> Column:
@@ -62,12 +62,13 @@ def product_rain_significance(
 
 def rain_basket_pairs(
     transactions: DataFrame, stores: DataFrame, weather: DataFrame,
-    small: bool | Mapping[str, bool] | None = None,
+    small: bool | Mapping[str, bool] | None = None, tasks: Sequence[int] = (),
 ) -> DataFrame:
     """Products bought together on rainy and on dry days, with the lift of each pair.
 
     A basket is one invoice of a store and day, which holds few products, so its
-    pairs are listed inside the row.  Baskets are gathered and stored once.
+    pairs are listed inside the row.  Baskets are gathered and stored once.  ``tasks``
+    (see ``tasks_for``) is the number of tasks for groups of transactions.
     """
     places = broadcast_if_small(stores.select("store_id", "location"), size_flag(small, "stores"))
     flags = broadcast_if_small(
@@ -75,7 +76,7 @@ def rain_basket_pairs(
         size_flag(small, "weather"),
     )
     baskets = stored(
-        transactions.groupBy("transaction_id", "store_id", "date")
+        dealt(transactions, tasks, "transaction_id", "store_id", "date").groupBy("transaction_id", "store_id", "date")
         .agg(F.array_sort(F.collect_set("product_id")).alias("products"))
         .join(places, "store_id").join(flags, ["date", "location"]).select("is_rainy", "products"),
         "baskets",
@@ -84,17 +85,19 @@ def rain_basket_pairs(
     def counts(rainy: str, dry: str) -> list[Column]:
         return [F.count_if("is_rainy").alias(rainy), F.count_if(~F.col("is_rainy")).alias(dry)]
 
-    everything = baskets.agg(*counts("rainy", "dry")).first()
+    products = F.col("products")
+    size = F.size(products).cast("long")
+    everything = baskets.agg(*counts("rainy", "dry"), F.sum(size * (size - 1) / 2).cast("long").alias("pairs")).first()
     single = baskets.select("is_rainy", F.explode("products").alias("product")).groupBy("product").agg(
         *counts("rainy", "dry"))
-    products = F.col("products")
+    single = broadcast_if_small(stored(single, "basket-products"))
     pairs = F.flatten(F.transform(products, lambda a, i: F.transform(
         F.slice(products, i + 2, F.size(products)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    together = (
-        baskets.where(F.size("products") > 1).select("is_rainy", F.explode(pairs).alias("pair"))
-        .groupBy(F.col("pair.a").alias("product_a"), F.col("pair.b").alias("product_b"))
-        .agg(*counts("rainy_baskets", "dry_baskets"))
-    )
+    listed = baskets.where(F.size("products") > 1).select("is_rainy", F.explode(pairs).alias("pair")).select(
+        "is_rainy", F.col("pair.a").alias("product_a"), F.col("pair.b").alias("product_b"))
+    together = dealt(
+        listed, tasks_for(listed, rows=everything["pairs"] or 0), "product_a", "product_b"
+    ).groupBy("product_a", "product_b").agg(*counts("rainy_baskets", "dry_baskets"))
 
     def side(name: str) -> DataFrame:
         return single.select(F.col("product").alias(f"product_{name}"), F.col("rainy").alias(f"_rainy_{name}"),

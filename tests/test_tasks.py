@@ -49,6 +49,14 @@ def test_hours_are_the_same_for_any_number_of_tasks(spark, sales, shop):
     assert few == many and len(few) > 6
 
 
+def test_pairs_are_the_same_for_any_number_of_tasks(sales, shop, monkeypatch):
+    few = rows_of(trends.rain_basket_pairs(sales, *shop))
+    monkeypatch.setattr(trends, "tasks_for", lambda df, rows: [rows])
+    dealt = trends.rain_basket_pairs(sales, *shop, tasks=[23])
+    assert dealt.rdd.getNumPartitions() == 60  # one for each pair found in a basket
+    assert rows_of(dealt) == few
+
+
 def test_newest_rows_of_dates_are_found_without_a_shuffle_of_all_rows(spark, scratch):
     table = BatchTable(spark, f"{scratch}/t", T.StructType.fromDDL("date date, v long"))
     for batch, days in enumerate([(0, 1), (1, 2)]):
