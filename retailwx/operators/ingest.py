@@ -163,20 +163,21 @@ def transactions_conform(lines: DataFrame) -> DataFrame:
 
 
 def invoice_line_merge(
-    lines: DataFrame, cluster_by_invoice_product: bool = False, also_by: Sequence[str] = ()
+    lines: DataFrame, cluster_by_invoice_product: bool = False, also_by: Sequence[str] = (),
+    tasks: Sequence[int] = (),
 ) -> DataFrame:
     """One row per invoice, raw sale time text, store, product and customer.
 
     Quantities and line totals are summed over every merged line (exact repeats
     included); nulls are skipped and an all-null sum is 0.  With
     ``cluster_by_invoice_product`` the lines are first hash-partitioned by
-    invoice and product, so that the merge and a later first-wins choice per
-    invoice and product share one shuffle.  Columns ``also_by`` that follow from
-    the invoice are kept.
+    invoice and product into ``tasks`` (see ``tasks_for``), so that the merge and a
+    later first-wins choice per invoice and product share one shuffle.  Columns
+    ``also_by`` that follow from the invoice are kept.
     """
     kept = drop_null_keys(lines)
     if cluster_by_invoice_product:
-        kept = kept.repartition(*tasks_for(lines), "invoice_id", "product_id")
+        kept = kept.repartition(*tasks, "invoice_id", "product_id")
     return kept.groupBy(*also_by, *MERGE_KEYS).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
         F.coalesce(exact_sum(F.col("line_total")), F.lit(0).cast("decimal(18,2)")).alias("total_amount"),
@@ -192,6 +193,7 @@ def label_merged(
     stores: DataFrame,
     products: DataFrame,
     small_dims: bool | Mapping[str, bool] | None = None,
+    tasks: Sequence[int] = (),
 ) -> DataFrame:
     """Merged rows with a set-aside ``reason`` (null for acceptable rows) and ``sale_ts``.
 
@@ -201,8 +203,9 @@ def label_merged(
     ``small_dims`` is the caller's size decision, one for both lists or one per
     dimension (``stores``, ``products``).  When a list is too large to
     broadcast, its join shuffles by that id, and the result is hash-partitioned
-    again by invoice and product: ranking must never run in partitions keyed by
-    product alone, where a popular product would gather a large share of rows.
+    again by invoice and product into ``tasks`` (see ``tasks_for``): ranking must
+    never run in partitions keyed by product alone, where a popular product would
+    gather a large share of rows.
     """
     store_ids = stores.select("store_id").withColumn("_store_ok", F.lit(True))
     product_ids = products.select("product_id").withColumn("_product_ok", F.lit(True))
@@ -226,7 +229,7 @@ def label_merged(
         .drop("_store_ok", "_product_ok")
     )
     if not (small_stores and small_products):
-        labelled = labelled.repartition("transaction_id", "product_id")
+        labelled = labelled.repartition(*tasks, "transaction_id", "product_id")
     return labelled
 
 
@@ -263,8 +266,9 @@ def ranked_merge(
     acceptable rows and null for set-aside rows.  One hash exchange by invoice
     and product serves the merge, the labels (broadcast joins) and the ranking.
     """
-    merged = invoice_line_merge(lines, cluster_by_invoice_product=True)
-    labelled = label_merged(merged, stores, products, small_dims)
+    tasks = tasks_for(lines)
+    merged = invoice_line_merge(lines, cluster_by_invoice_product=True, tasks=tasks)
+    labelled = label_merged(merged, stores, products, small_dims, tasks)
     ok = F.col("reason").isNull()
     w = Window.partitionBy("transaction_id", "product_id", ok).orderBy(
         "sale_time", "store_id", "customer_id"

@@ -6,7 +6,7 @@ only invoice-products that an earlier batch has too are summed and decided again
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,18 +47,19 @@ class InvoiceSums:
         }
         self.buckets = buckets
 
-    def _decide(self, merged: DataFrame) -> DataFrame:
-        labelled = ingest.label_merged(merged, self.stores, self.products, self.small)
+    def _decide(self, merged: DataFrame, tasks: Sequence[int] = ()) -> DataFrame:
+        labelled = ingest.label_merged(merged, self.stores, self.products, self.small, tasks)
         ok = F.col("reason").isNull()
         order = Window.partitionBy("bucket", "transaction_id", "product_id", ok).orderBy("sale_time", "store_id", "customer_id")
         return labelled.withColumn("wins", ok & (F.row_number().over(order) == 1))
 
     def add(self, lines: DataFrame, batch: int) -> None:
         """Store the sums of a batch.  Its lines are dealt out once, in the order of the buckets."""
+        tasks = tasks_for(lines)
         in_buckets = lines.withColumn("bucket", bucket_of("invoice_id", self.buckets)).repartitionByRange(
-            *tasks_for(lines), "bucket", "invoice_id", "product_id")
+            *tasks, "bucket", "invoice_id", "product_id")
         merged = ingest.invoice_line_merge(in_buckets, also_by=["bucket"])
-        self.table.write(self._decide(merged), batch, arranged=all(self.small.values()))
+        self.table.write(self._decide(merged, tasks), batch, arranged=all(self.small.values()))
 
     def decided(self, batch: int) -> tuple[DataFrame, DataFrame]:
         """Rows of the invoice-products that a batch touched: with the batch, and as they were before it.

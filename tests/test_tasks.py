@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from retailwx.operators import trends, visits
-from retailwx.operators.fact import daily_store_product_sales
+from retailwx.operators import ingest, reports, trends, visits
+from retailwx.operators.fact import daily_store_product_sales, sales_weather_fact
 from retailwx.sources.batches import BatchTable
-from tests.helpers import rows_of, till
+from tests.helpers import WEATHER_DDL, catalog, rows_of, shops, till
 
 DAY = dt.date(2024, 3, 1)
 
@@ -36,6 +36,29 @@ def test_daily_sums_use_the_tasks(sales):
     assert rows_of(dealt) == rows_of(daily_store_product_sales(sales))
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_weather_profile_uses_the_tasks(spark, sales, monkeypatch, small):
+    """From till lines to the profile, whether or not stores and products are small enough to broadcast."""
+    lines = till(spark, [(r.transaction_id, f"{r.date} 10:00:00", r.store_id, r.product_id, 1, 1, 2.0)
+                         for r in sales.collect()])
+    stores = ingest.stores_load(shops(spark, [(i, "S", "Here", "North", 7, "1") for i in (1, 2)])).accepted
+    products = ingest.products_load(catalog(spark, [(i, "P", "C", 1.0, "High", "High") for i in range(6)])).accepted
+    weather = spark.createDataFrame(
+        [(DAY + dt.timedelta(i), "Here", "x", 20.0 + i, 10.0, float(i % 2), 1.0) for i in range(5)], WEATHER_DDL)
+
+    def profile(tasks):
+        monkeypatch.setattr(ingest, "tasks_for", lambda df: tasks)
+        ranked = ingest.ranked_merge(lines, stores, products, small)
+        fact = sales_weather_fact(ingest.split_ranked(ranked).accepted, stores, products, weather, True, tasks)
+        parts = [df.rdd.getNumPartitions() for df in (ranked, fact)]
+        return parts, tuple(reports.weather_coverage_profile(fact).first())
+
+    parts, dealt = profile([23])
+    assert parts == [23, 23]
+    assert dealt[:4] == (36, 1, 2, 6)
+    assert dealt == pytest.approx(profile([])[1])
+
+
 def test_customers_use_the_tasks(sales, shop):
     dealt = visits.customer_weather_segments(sales, *shop, tasks=[23])
     assert dealt.rdd.getNumPartitions() == 23
