@@ -720,7 +720,8 @@ starts AS (
   FROM kinds WINDOW w AS (PARTITION BY city ORDER BY date)),
 spells AS (SELECT *, sum(new) OVER (PARTITION BY city ORDER BY date) AS spell FROM starts),
 places AS (SELECT *, count(*) OVER (PARTITION BY city, spell ORDER BY date) AS spell_day FROM spells)
-SELECT s.region, s.is_rainy, p.spell_day, count(*) AS store_days, avg(s.daily_sales::DOUBLE) AS average_daily_sales
+SELECT s.region, s.is_rainy, p.spell_day, count(*) AS store_days,
+       sum(s.daily_sales)::DOUBLE / count(*) AS average_daily_sales
 FROM store_daily s JOIN places p ON p.city = s.location AND p.date = s.date
 WHERE s.region IS NOT NULL AND s.is_rainy IS NOT NULL GROUP BY ALL""")
 

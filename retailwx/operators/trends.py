@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailwx.functions.expressions import rain_flag, report_band
+from retailwx.functions.expressions import mean_of_money, rain_flag, report_band
 from retailwx.functions.ordering import number_rows
 from retailwx.session import broadcast_if_small, dealt, size_flag, stored, tasks_for
 
@@ -161,7 +161,7 @@ def weather_spell_sales(store_daily: DataFrame, weather: DataFrame) -> DataFrame
         store_daily.where("region IS NOT NULL AND is_rainy IS NOT NULL")
         .join(weather_spells(weather), ["date", "location"])
         .groupBy("region", "is_rainy", "spell_day")
-        .agg(F.count("*").alias("store_days"), F.avg(F.col("daily_sales").cast("double")).alias("average_daily_sales"))
+        .agg(F.count("*").alias("store_days"), mean_of_money(F.col("daily_sales")).alias("average_daily_sales"))
     )
 
 
